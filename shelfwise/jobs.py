@@ -16,9 +16,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import alerts, audits, exports, history, invoices, sales, stock
+from shelfwise.operators import alerts, audits, exports, history, invoices, orders, sales, stock
+from shelfwise.plans import admission, posting, requests
 from shelfwise.session import new_run_dir
-from shelfwise.sources import load
+from shelfwise.sources import load, loading
+from shelfwise.streaming import jobs as streams
 
 HISTORY_END = dt.date(2026, 6, 30)
 REPORT_DAY = dt.date(2026, 7, 1)
@@ -325,3 +327,139 @@ def nightly_audit(spark: SparkSession, root: str, as_of=REPORT_DAY,
     path = f"{out_root or new_run_dir(spark, 'violations')}/run_date={as_of}"
     found.write.mode("errorifexists").parquet(path)
     return spark.read.schema(found.schema).parquet(path)
+
+
+# ---------------------------------------------------------------- sale requests
+
+def validate_order_requests(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Checked sale requests with defaults; invalid ones are written to a quarantine."""
+    checked = orders.validate_order_requests(load(spark, root).order_requests)
+    path = quarantine_dir or new_run_dir(spark, "order-quarantine")
+    checked.where(~checked["is_valid"]).write.mode("errorifexists").parquet(path)
+    return checked
+
+
+def quote_lines(spark: SparkSession, root: str, as_of=REPORT_DAY) -> DataFrame:
+    """Price of every requested line against current stock."""
+    t = load(spark, root)
+    return orders.quote_lines(t.order_requests, t.medicine_batches, as_of)
+
+
+def cart_totals(spark: SparkSession, root: str, as_of=REPORT_DAY) -> DataFrame:
+    """Preview total of every requested order."""
+    t = load(spark, root)
+    return orders.cart_totals(t.order_requests, t.medicine_batches, as_of)
+
+
+def allocate_fefo(spark: SparkSession, root: str, as_of=REPORT_DAY) -> DataFrame:
+    """First-expiry-first-out draws of unpinned lines."""
+    t = load(spark, root)
+    return orders.allocate_fefo(t.order_requests, t.medicine_batches, as_of)
+
+
+def allocate_pinned(spark: SparkSession, root: str, as_of=REPORT_DAY) -> DataFrame:
+    """Draws of lines that name a batch."""
+    t = load(spark, root)
+    return orders.allocate_pinned(t.order_requests, t.medicine_batches, as_of)
+
+
+def admit_orders(spark: SparkSession, root: str, as_of=REPORT_DAY) -> DataFrame:
+    """Which sale requests would be accepted, without writing."""
+    t = load(spark, root)
+    return admission.admit_orders(spark, t.order_requests, t.medicines, t.medicine_batches,
+                                  t.staff, as_of)
+
+
+def post_orders(spark: SparkSession, root: str, as_of=REPORT_DAY, run_dir: str | None = None) -> DataFrame:
+    """Post all sale requests as one run and return one outcome per order."""
+    t = load(spark, root)
+    run = posting.post(spark, t, t.order_requests, as_of)
+    written = posting.commit_run(spark, run, run_dir or new_run_dir(spark, "post-orders"),
+                                 {"as_of": str(as_of)})
+    return written["outcomes"]
+
+
+def post_orders_daily(spark: SparkSession, root: str, run_root: str | None = None) -> DataFrame:
+    """Replay sale requests day by day, each judged on its own day; resumable."""
+    t = load(spark, root)
+    return posting.post_by_day(spark, t, t.order_requests,
+                               run_root or new_run_dir(spark, "post-orders-daily"))
+
+
+# ---------------------------------------------------------------- change requests
+
+def _commit_tables(spark: SparkSession, tables: dict[str, DataFrame], outcomes: DataFrame,
+                   run_dir: str) -> DataFrame:
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{run_dir}/{name}")
+    outcomes.write.mode("errorifexists").parquet(f"{run_dir}/outcomes")
+    spark.createDataFrame([("committed",)], "v string").coalesce(1).write.text(
+        f"{run_dir}/{posting.COMMIT_MARKER}")
+    return spark.read.parquet(f"{run_dir}/outcomes")
+
+
+def validate_batch_requests(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Checked batch requests; invalid ones are written to a quarantine with their reasons."""
+    checked = requests.validate_batch_requests(load(spark, root).batch_requests)
+    path = quarantine_dir or new_run_dir(spark, "batch-quarantine")
+    checked.where(~checked["is_valid"]).write.mode("errorifexists").parquet(path)
+    return checked
+
+
+def apply_batch_requests(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Apply receipts and batch edits; write new batches and movements; return outcomes."""
+    t = load(spark, root)
+    tables, outcomes = requests.apply_batch_requests(t, t.batch_requests)
+    tables = {"medicine_batches": tables["medicine_batches"],
+              "stock_movements": t.stock_movements.unionByName(tables["new_movements"])}
+    return _commit_tables(spark, tables, outcomes, run_dir or new_run_dir(spark, "batch-requests"))
+
+
+def apply_medicine_requests(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Apply catalogue changes; write the new catalogue, batches and ledger; return outcomes."""
+    t = load(spark, root)
+    tables, outcomes = requests.apply_medicine_requests(t, t.medicine_requests)
+    return _commit_tables(spark, tables, outcomes, run_dir or new_run_dir(spark, "medicine-requests"))
+
+
+def apply_staff_requests(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Apply staff changes; write the new staff table; return outcomes."""
+    t = load(spark, root)
+    tables, outcomes = requests.apply_staff_requests(t, t.staff_requests)
+    return _commit_tables(spark, tables, outcomes, run_dir or new_run_dir(spark, "staff-requests"))
+
+
+# ---------------------------------------------------------------- loading
+
+def load_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Typed copies of the six stored tables plus a quarantine; row counts per table."""
+    return loading.load_tables(spark, root, out_dir or new_run_dir(spark, "typed-load"))
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_stock(spark: SparkSession, root: str, out_dir: str | None = None,
+                 checkpoint_dir: str | None = None) -> DataFrame:
+    """Drain the ledger stream and return the live balance of every batch."""
+    out_dir = out_dir or new_run_dir(spark, "stream-stock")
+    streams.drain(streams.start_stream_stock(spark, root, out_dir,
+                                             checkpoint_dir or f"{out_dir}-checkpoint"))
+    return streams.published_stock(spark, out_dir)
+
+
+def stream_sales(spark: SparkSession, root: str, grain: str = "hour", lateness: str = "1 hour",
+                 out_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
+    """Drain the bills stream and return the windowed sales totals."""
+    out_dir = out_dir or new_run_dir(spark, "stream-sales")
+    streams.drain(streams.start_stream_sales(spark, root, out_dir,
+                                             checkpoint_dir or f"{out_dir}-checkpoint", grain, lateness))
+    return streams.published_sales(spark, out_dir)
+
+
+def stream_post_orders(spark: SparkSession, root: str, runs_dir: str | None = None,
+                       checkpoint_dir: str | None = None) -> DataFrame:
+    """Drain the order stream, posting each new order once; return all outcomes."""
+    runs_dir = runs_dir or new_run_dir(spark, "stream-orders")
+    streams.drain(streams.start_stream_post_orders(spark, root, runs_dir,
+                                                   checkpoint_dir or f"{runs_dir}-checkpoint"))
+    return streams.posted_outcomes(spark, root, runs_dir)

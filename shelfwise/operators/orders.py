@@ -19,10 +19,12 @@ from shelfwise.operators.sequence import overlap_join, running_sum
 from shelfwise.operators.stock import distinct_orders, order_lines, sellable_batches
 
 DEFAULT_ORDER_USER = 2
-LINE_ORDER = ["ordered_at", "order_id", "line_no"]
+# Lines are taken in the order their orders are processed: by the sequencing time
+# ``seq_at`` (when the order was placed, or when it arrived), then order id and line number.
+LINE_ORDER = ["seq_at", "order_id", "line_no"]
 
 
-def sequence_chunk(ts: str = "ordered_at") -> Column:
+def sequence_chunk(ts: str = "seq_at") -> Column:
     """The hour of a timestamp: the coarse chunk used for two-level running sums."""
     return F.date_trunc("hour", F.col(ts))
 
@@ -154,7 +156,7 @@ def allocate_fefo(orders: DataFrame, batches: DataFrame, as_of) -> DataFrame:
     """Unpinned lines drawn first-expiry-first-out, cumulatively; partial fills allowed."""
     lines = (order_lines(orders)
              .where((F.col("quantity") > 0) & ~is_pinned())
-             .select("order_id", "ordered_at", "line_no", "medicine_id", "quantity"))
+             .select("order_id", "seq_at", "line_no", "medicine_id", "quantity"))
     sup = supply(batches, as_of).select("medicine_id", "batch_id", "price", "supply_before",
                                         "supply_after")
     return (fefo_draws(lines, sup)

@@ -25,21 +25,28 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], value
 
     Rows are taken in ``order`` (which must be a total order within a key and must sort
     by ``chunk`` first). ``inclusive`` counts the current row.
+
+    The rows are shuffled once, by (keys, chunk). Each (keys, chunk) group gets its own
+    running sums and total; only the small table of chunk totals is shuffled again, by
+    ``keys``, to turn totals into offsets.
     """
     tmp = {name: f"_v_{name}" for name in values}
     d = df.withColumn("_chunk", chunk)
     for name, expr in values.items():
         d = d.withColumn(tmp[name], F.coalesce(expr, F.lit(0)))
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    d = d.select("*", *[F.sum(tmp[n]).over(inside).alias(f"_in_{n}") for n in values])
     totals = d.groupBy(*keys, "_chunk").agg(*[F.sum(tmp[n]).alias(f"_t_{n}") for n in values])
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_chunk", *[
         F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in values])
-    frame = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     d = d.join(offsets, [*keys, "_chunk"])
     for n in values:
-        d = d.withColumn(n, (F.col(f"_o_{n}") + F.coalesce(F.sum(tmp[n]).over(frame), F.lit(0))))
-    return d.drop("_chunk", *tmp.values(), *[f"_o_{n}" for n in values])
+        run = F.col(f"_o_{n}") + F.col(f"_in_{n}")
+        d = d.withColumn(n, run if inclusive else run - F.col(tmp[n]))
+    return d.drop("_chunk", *tmp.values(), *[f"_o_{n}" for n in values],
+                  *[f"_in_{n}" for n in values])
 
 
 def assign_ids(df: DataFrame, order: list[Column | str], chunk: Column, start: Column | int,

@@ -129,8 +129,9 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
 def order_lines(orders: DataFrame) -> DataFrame:
     """Lines of distinct orders, numbered ``line_no`` from 1 in array order."""
     return (distinct_orders(orders)
-            .select("order_id", "ordered_at", F.posexplode("lines").alias("pos", "line"))
-            .select("order_id", "ordered_at", (F.col("pos") + 1).cast("int").alias("line_no"),
+            .select("order_id", F.col("ordered_at").alias("seq_at"),
+                    F.posexplode("lines").alias("pos", "line"))
+            .select("order_id", "seq_at", (F.col("pos") + 1).cast("int").alias("line_no"),
                     F.col("line.medicine_id").alias("medicine_id"),
                     F.col("line.quantity").alias("quantity"),
                     F.col("line.batch_id").alias("batch_id")))

@@ -1,6 +1,6 @@
 """Whole-order admission of sale requests in arrival sequence, without a per-order loop.
 
-Orders are taken in (ordered_at, order_id) order. An order is accepted only if every line
+Orders are taken in (ordered_at, order_id) order (or by arrival time, for a stream). An order is accepted only if every line
 can be filled from what earlier *accepted* orders left, and a rejected order consumes
 nothing, so a later, smaller order may still succeed.
 
@@ -30,7 +30,10 @@ Reasons are then derived for every rejected order against the final accepted set
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+import time
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.orders import DEFAULT_ORDER_USER, LINE_ORDER, is_pinned, sequence_chunk, supply
@@ -40,6 +43,8 @@ from shelfwise.session import stage
 
 MAX_ROUNDS = 10_000
 
+log = logging.getLogger(__name__)
+
 ACCEPTED, REJECTED, UNDECIDED = "accepted", "rejected", "undecided"
 
 
@@ -48,9 +53,13 @@ class AdmissionDidNotSettle(RuntimeError):
 
 
 def prepare(orders: DataFrame, medicines: DataFrame, batches: DataFrame, staff: DataFrame,
-            as_of) -> tuple[DataFrame, DataFrame]:
-    """Order headers with static checks, and their lines with supply facts and own-order sums."""
+            as_of, sequence: str = "ordered_at") -> tuple[DataFrame, DataFrame]:
+    """Order headers with static checks, and their lines with supply facts.
+
+    ``sequence`` names the timestamp that orders are processed by (``seq_at``).
+    """
     base = (distinct_orders(orders)
+            .withColumn("seq_at", F.col(sequence))
             .withColumn("_lines", F.coalesce("lines", F.array()))
             .withColumn("user", F.coalesce("created_by", F.lit(DEFAULT_ORDER_USER)).cast("bigint"))
             .join(F.broadcast(staff.select(F.col("user_id").alias("user"),
@@ -60,12 +69,12 @@ def prepare(orders: DataFrame, medicines: DataFrame, batches: DataFrame, staff:
             .withColumn("bad_quantity", F.exists(
                 "_lines", lambda x: x["quantity"].isNull() | (x["quantity"] <= 0)))
             .withColumn("user_known", F.coalesce("user_known", F.lit(False))))
-    heads = base.select("order_id", "ordered_at", "received_at", "customer_name",
+    heads = base.select("order_id", "seq_at", "ordered_at", "received_at", "customer_name",
                         "customer_email", "customer_phone", "user", "discount",
                         "payment_method", "empty_cart", "bad_quantity", "user_known")
     lines = (base.where(~F.col("empty_cart") & ~F.col("bad_quantity"))
-             .select("order_id", "ordered_at", F.posexplode("_lines").alias("pos", "line"))
-             .select("order_id", "ordered_at", (F.col("pos") + 1).cast("int").alias("line_no"),
+             .select("order_id", "seq_at", F.posexplode("_lines").alias("pos", "line"))
+             .select("order_id", "seq_at", (F.col("pos") + 1).cast("int").alias("line_no"),
                      F.col("line.medicine_id").alias("medicine_id"),
                      F.col("line.quantity").alias("q"), F.col("line.batch_id").alias("batch_id")))
 
@@ -122,7 +131,7 @@ def demand_stream(lines: DataFrame) -> DataFrame:
     facts = ["R", "r_b", "R_le", "own_f", "own_p", "own_pb", "own_pk", "pinned",
              "available_medicine", "usable"]
     base = lines.withColumn("usable", F.col("available_medicine") & F.col("pin_ok"))
-    keep = ["order_id", "ordered_at", "line_no", "fq", "pq", "rank"]
+    keep = ["order_id", "seq_at", "line_no", "fq", "pq", "rank"]
     m = base.select(*keep, F.lit("m").alias("kind"), F.col("medicine_id").alias("k1"),
                     F.lit(0).alias("k2"), *facts)
     nulls = [F.lit(None).cast(lines.schema[c].dataType if c in lines.columns else "boolean").alias(c)
@@ -175,12 +184,14 @@ def fit_flags(stream: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches: DataFrame,
-          staff: DataFrame, as_of, max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame, DataFrame]:
+          staff: DataFrame, as_of, max_rounds: int = MAX_ROUNDS,
+          sequence: str = "ordered_at") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decide every distinct order. Returns (decisions, order headers, prepared lines).
 
     ``decisions`` has order_id, status (accepted or rejected) and reason.
     """
-    heads, lines = prepare(orders, medicines, batches, staff, as_of)
+    started = time.monotonic()
+    heads, lines = prepare(orders, medicines, batches, staff, as_of, sequence)
     lines = stage(_own_sums(lines), "admission-lines")
     heads = stage(heads, "admission-orders")
 
@@ -196,7 +207,9 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
                         "admission-stream")
 
     rounds = 0
-    while status.where(F.col("status") == UNDECIDED).limit(1).count() > 0:
+    undecided = status.where(F.col("status") == UNDECIDED).count()
+    log.info("admission prepared: %d candidates, %.1fs", undecided, time.monotonic() - started)
+    while undecided > 0:
         rounds += 1
         if rounds > max_rounds:
             raise AdmissionDidNotSettle(f"orders still undecided after {max_rounds} rounds")
@@ -206,14 +219,22 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
         fits = fit_flags(cand_stream, weights)
         verdict = fits.groupBy("order_id").agg(F.bool_and("fit_a").alias("ok_a"),
                                                F.bool_and("fit_u").alias("ok_u"))
+        progress = Observation(f"admission-round-{rounds}")
         status = (status.join(verdict, "order_id", "left")
                   .select("order_id", F.when(F.col("status") != UNDECIDED, F.col("status"))
                           .when(~F.col("ok_a"), F.lit(REJECTED))
                           .when(F.col("ok_u"), F.lit(ACCEPTED))
-                          .otherwise(F.lit(UNDECIDED)).alias("status")))
+                          .otherwise(F.lit(UNDECIDED)).alias("status"))
+                  .observe(progress, F.count(F.when(F.col("status") == UNDECIDED, 1)).alias("n")))
+        started = time.monotonic()
         status = stage(status, f"admission-status-{rounds}")
+        undecided = progress.get["n"]
+        log.info("admission round %d: %d undecided, %.1fs", rounds, undecided,
+                 time.monotonic() - started)
 
+    started = time.monotonic()
     decisions = stage(_with_reasons(status, heads, lines), "admission-decisions")
+    log.info("admission reasons: %.1fs", time.monotonic() - started)
     return decisions, heads, lines
 
 

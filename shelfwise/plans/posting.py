@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import MONEY, WALK_IN, money
 from shelfwise.operators.orders import fefo_draws, supply
 from shelfwise.operators.sequence import assign_ids, running_sum
+from shelfwise.operators.stock import distinct_orders
 from shelfwise.plans.admission import ACCEPTED, admit
 from shelfwise.session import stage
 from shelfwise.sources.tables import STORED_SCHEMAS
@@ -55,12 +57,12 @@ def draws_for(accepted_lines: DataFrame, batches: DataFrame, as_of) -> DataFrame
     cap = (cap.withColumn("supply_before", F.col("supply_after") - F.col("cap"))
            .select("medicine_id", "batch_id", "price", "supply_before", "supply_after", "rank"))
     fefo = fefo_draws(accepted_lines.where(~F.col("pinned"))
-                      .select("order_id", "ordered_at", "line_no", "medicine_id",
+                      .select("order_id", "seq_at", "line_no", "medicine_id",
                               F.col("q").alias("quantity")), cap)
-    fefo = fefo.select("order_id", "ordered_at", "line_no", "medicine_id", "batch_id", "rank",
+    fefo = fefo.select("order_id", "seq_at", "line_no", "medicine_id", "batch_id", "rank",
                        F.col("overlap").alias("quantity"), F.col("price").alias("unit_price"))
     pin = (pinned.join(sup.select("batch_id", "price"), "batch_id")
-           .select("order_id", "ordered_at", "line_no", "medicine_id", "batch_id", "rank",
+           .select("order_id", "seq_at", "line_no", "medicine_id", "batch_id", "rank",
                    F.col("q").alias("quantity"), F.col("price").alias("unit_price")))
     return (fefo.unionByName(pin)
             .withColumn("line_total", (F.col("quantity") * F.col("unit_price")).cast(MONEY)))
@@ -70,12 +72,15 @@ def _max_id(df: DataFrame, col: str) -> DataFrame:
     return df.agg(F.coalesce(F.max(col), F.lit(0)).alias("m"))
 
 
-def post(spark: SparkSession, t, orders: DataFrame, as_of, chunk: str = "day") -> PostedRun:
+def post(spark: SparkSession, t, orders: DataFrame, as_of, chunk: str = "day",
+         sequence: str = "ordered_at") -> PostedRun:
     """Admit and draw ``orders`` against the stored tables ``t``; build the new rows.
 
+    Orders are processed by ``sequence`` (their order time, or their arrival time).
     Nothing is written here; see :func:`commit_run`.
     """
-    decisions, heads, lines = admit(spark, orders, t.medicines, t.medicine_batches, t.staff, as_of)
+    decisions, heads, lines = admit(spark, orders, t.medicines, t.medicine_batches, t.staff, as_of,
+                                    sequence=sequence)
     accepted = decisions.where(F.col("status") == ACCEPTED).select("order_id")
     acc_lines = lines.join(accepted, "order_id", "left_semi")
     draws = stage(draws_for(acc_lines, t.medicine_batches, as_of), "posting-draws")
@@ -90,8 +95,8 @@ def post(spark: SparkSession, t, orders: DataFrame, as_of, chunk: str = "day") -
 
     # Bill ids continue after the stored ones, in posting order.
     start = _max_id(t.bills, "bill_id").scalar()
-    order_seq = ["ordered_at", "order_id"]
-    acc = assign_ids(acc, order_seq, F.date_trunc(chunk, F.col("ordered_at")), start, "bill_id")
+    order_seq = ["seq_at", "order_id"]
+    acc = assign_ids(acc, order_seq, F.date_trunc(chunk, F.col("seq_at")), start, "bill_id")
 
     # Bill numbers: INV-yyyyMMddHHmmss, then -2, -3, ... after stored or earlier bills in that second.
     acc = acc.withColumn("_base", F.concat(F.lit("INV-"), F.date_format("created_at", "yyyyMMddHHmmss")))
@@ -117,8 +122,8 @@ def post(spark: SparkSession, t, orders: DataFrame, as_of, chunk: str = "day") -
     mv_start = _max_id(t.stock_movements, "movement_id").scalar()
     lines_out = draws.join(acc.select("order_id", "bill_id", F.col("user").alias("created_by"),
                                       "created_at"), "order_id")
-    line_seq = ["ordered_at", "order_id", "line_no", "rank"]
-    lines_out = assign_ids(lines_out, line_seq, F.date_trunc(chunk, F.col("ordered_at")), item_start,
+    line_seq = ["seq_at", "order_id", "line_no", "rank"]
+    lines_out = assign_ids(lines_out, line_seq, F.date_trunc(chunk, F.col("seq_at")), item_start,
                            "bill_item_id")
     lines_out = lines_out.withColumn("movement_id", F.col("bill_item_id") - F.lit(item_start) + mv_start)
     items = lines_out.select("bill_item_id", "bill_id", "medicine_id", "batch_id", "quantity",
@@ -167,3 +172,40 @@ def with_run(t, written: dict[str, DataFrame]):
         bill_items=t.bill_items.unionByName(written["bill_items"]),
         stock_movements=t.stock_movements.unionByName(written["stock_movements"]),
         medicine_batches=written["medicine_batches"])
+
+
+def _day_value(v) -> dt.date:
+    return v if isinstance(v, dt.date) and not isinstance(v, dt.datetime) else (
+        v.date() if isinstance(v, dt.datetime) else dt.date.fromisoformat(str(v)))
+
+
+def post_by_day(spark: SparkSession, t, orders: DataFrame, run_root: str,
+                day_column: str = "ordered_at") -> DataFrame:
+    """Replay orders one UTC day at a time, each day judged with ``as_of`` = that day.
+
+    Days run in date order; each day's run reads the balances the previous day wrote.
+    Every day is committed to ``run_root/day=YYYY-MM-DD`` before the next one starts, and
+    a day that is already committed is read back instead of recomputed, so a stopped
+    replay resumes from the last completed day. Returns the outcomes of all days.
+    """
+    dated = distinct_orders(orders).withColumn("_day", F.to_date(F.col(day_column)))
+    # The list of days is bounded by the calendar span of the feed, not by its size.
+    days = [_day_value(r["_day"]) for r in dated.select("_day").distinct().orderBy("_day").collect()]
+    outcomes = []
+    current = t
+    for day in days:
+        run_dir = f"{run_root.rstrip('/')}/day={day.isoformat()}"
+        if is_committed(spark, run_dir):
+            written = {n: spark.read.parquet(f"{run_dir}/{n}") for n in
+                       ("outcomes", "bills", "bill_items", "stock_movements", "medicine_batches")}
+        else:
+            todays = dated.where(F.col("_day") == F.lit(day)).drop("_day")
+            run = post(spark, current, todays, day, sequence=day_column)
+            written = commit_run(spark, run, run_dir, {"day": day.isoformat()})
+        current = with_run(current, written)
+        outcomes.append(written["outcomes"])
+    if not outcomes:
+        return spark.createDataFrame([], "order_id bigint, status string, reason string, "
+                                         "subtotal decimal(18,2), discount decimal(18,2), "
+                                         "total_amount decimal(18,2)")
+    return reduce(lambda a, b: a.unionByName(b), outcomes)
