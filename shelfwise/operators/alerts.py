@@ -66,3 +66,37 @@ def batch_status(batches: DataFrame, as_of, soon_days: int = 90) -> DataFrame:
               .when(exp <= F.date_add(day, soon_days), F.lit("orange"))
               .otherwise(F.lit("normal")))
     return batches.select("batch_id", status.alias("status"))
+
+
+# Reference SQL (DuckDB, tables as views) used by the tests; ``{as_of}``/``{days}`` are filled in.
+_DATED_SQL = """
+WITH b AS (SELECT batch_id, medicine_id, quantity_available,
+                  CASE WHEN regexp_full_match(expiry_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                       THEN try_cast(expiry_date AS DATE) END AS expiry_date
+           FROM medicine_batches WHERE quantity_available > 0),
+d AS (SELECT b.batch_id, b.medicine_id, m.name, m.strength, b.quantity_available, b.expiry_date,
+             CAST(b.expiry_date - DATE '{as_of}' AS INTEGER) AS days_left
+      FROM b JOIN medicines m USING (medicine_id) WHERE b.expiry_date IS NOT NULL)
+"""
+
+EXPIRING_BATCHES_SQL = _DATED_SQL + "SELECT * FROM d WHERE days_left BETWEEN 0 AND {days}"
+
+EXPIRED_BATCHES_SQL = _DATED_SQL + "SELECT * FROM d WHERE days_left < 0"
+
+ALL_EXPIRY_ALERTS_SQL = _DATED_SQL + """
+SELECT *, CASE WHEN days_left < 0 THEN 'expired' ELSE 'expiring' END AS alert_type,
+       CASE WHEN days_left < 0 THEN 'Expired' WHEN days_left = 0 THEN 'Expires Today'
+            ELSE CAST(days_left AS VARCHAR) || ' Days Left' END AS label,
+       CASE WHEN days_left <= 5 THEN 'red' WHEN days_left <= 30 THEN 'orange' ELSE 'normal' END AS severity
+FROM d WHERE days_left <= {days}
+"""
+
+BATCH_STATUS_SQL = """
+WITH b AS (SELECT batch_id, quantity_available,
+                  CASE WHEN regexp_full_match(expiry_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                       THEN try_cast(expiry_date AS DATE) END AS exp FROM medicine_batches)
+SELECT batch_id,
+       CASE WHEN quantity_available <= 0 OR exp IS NULL OR exp < DATE '{as_of}' THEN 'red'
+            WHEN exp <= DATE '{as_of}' + INTERVAL 90 DAY THEN 'orange' ELSE 'normal' END AS status
+FROM b
+"""

@@ -314,3 +314,81 @@ def all_audits(spark: SparkSession, t, raw: dict[str, DataFrame | None], as_of,
         audit_sale_movements(t.bill_items, t.stock_movements),
         audit_receipt_movements(t.medicine_batches, t.stock_movements),
     ])
+
+
+# Reference SQL (DuckDB, tables as views) used by the tests.
+_C = "CAST(round(CAST({x} AS DECIMAL(38,9)), 2) AS DECIMAL(18,2))"
+
+AUDIT_LEDGER_SQL = """
+WITH l AS (SELECT batch_id, SUM(quantity_change) AS ledger FROM stock_movements
+           WHERE batch_id IS NOT NULL GROUP BY batch_id)
+SELECT 'ledger' AS "check", 'medicine_batches' AS table_name, CAST(b.batch_id AS VARCHAR) AS row_key,
+       CAST(COALESCE(l.ledger, 0) AS VARCHAR) AS expected, CAST(b.quantity_available AS VARCHAR) AS actual
+FROM medicine_batches b LEFT JOIN l USING (batch_id)
+WHERE COALESCE(l.ledger, 0) <> b.quantity_available
+"""
+
+AUDIT_LINE_TOTALS_SQL = f"""
+WITH i AS (SELECT bill_item_id, CAST(quantity * {_C.format(x="unit_price")} AS DECIMAL(18,2)) AS e,
+                  {_C.format(x="line_total")} AS a FROM bill_items)
+SELECT 'line_total' AS "check", 'bill_items' AS table_name, CAST(bill_item_id AS VARCHAR) AS row_key,
+       CAST(e AS VARCHAR) AS expected, CAST(a AS VARCHAR) AS actual
+FROM i WHERE e IS DISTINCT FROM a
+"""
+
+AUDIT_DISCOUNTS_SQL = f"""
+SELECT 'discount' AS "check", 'bills' AS table_name, CAST(bill_id AS VARCHAR) AS row_key,
+       CAST({_C.format(x="subtotal")} AS VARCHAR) AS expected, CAST({_C.format(x="discount")} AS VARCHAR) AS actual
+FROM bills WHERE {_C.format(x="discount")} > {_C.format(x="subtotal")}
+"""
+
+AUDIT_BILL_TOTALS_SQL = f"""
+WITH l AS (SELECT bill_id, SUM({_C.format(x="line_total")}) AS lines FROM bill_items GROUP BY bill_id),
+b AS (SELECT bill_id, {_C.format(x="subtotal")} AS s, {_C.format(x="discount")} AS d,
+             {_C.format(x="total_amount")} AS t, CAST(COALESCE(l.lines, 0) AS DECIMAL(18,2)) AS lines
+      FROM bills LEFT JOIN l USING (bill_id))
+SELECT 'subtotal' AS "check", 'bills' AS table_name, CAST(bill_id AS VARCHAR) AS row_key,
+       CAST(lines AS VARCHAR) AS expected, CAST(s AS VARCHAR) AS actual FROM b WHERE s IS DISTINCT FROM lines
+UNION ALL
+SELECT 'total', 'bills', CAST(bill_id AS VARCHAR), CAST(CAST(s - d AS DECIMAL(18,2)) AS VARCHAR), CAST(t AS VARCHAR)
+FROM b WHERE t IS DISTINCT FROM CAST(s - d AS DECIMAL(18,2))
+"""
+
+AUDIT_RECEIPT_MOVEMENTS_SQL = """
+SELECT 'receipt_movement' AS "check", 'medicine_batches' AS table_name, CAST(batch_id AS VARCHAR) AS row_key,
+       'stock_added movement' AS expected, 'missing' AS actual
+FROM medicine_batches b
+WHERE NOT EXISTS (SELECT 1 FROM stock_movements s WHERE s.movement_type = 'stock_added'
+                  AND s.batch_id = b.batch_id AND s.medicine_id = b.medicine_id)
+"""
+
+AUDIT_SALE_MOVEMENTS_SQL = """
+SELECT 'sale_movement' AS "check", 'bill_items' AS table_name, CAST(bill_item_id AS VARCHAR) AS row_key,
+       'sale movement' AS expected, 'missing' AS actual
+FROM bill_items i
+WHERE NOT EXISTS (SELECT 1 FROM stock_movements s WHERE s.movement_type = 'sale'
+                  AND s.reference_id = i.bill_id AND s.medicine_id = i.medicine_id
+                  AND s.batch_id = i.batch_id AND s.quantity_change = -i.quantity)
+"""
+
+AUDIT_UNIQUE_SQL = " UNION ALL ".join(
+    f"SELECT 'unique' AS \"check\", '{t}' AS table_name, CAST({c} AS VARCHAR) AS row_key, '{c}' AS expected, "
+    f"CAST(COUNT(*) AS VARCHAR) AS actual FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING COUNT(*) > 1"
+    for t, c in UNIQUE_COLUMNS)
+
+AUDIT_ORPHANS_SQL = " UNION ALL ".join(
+    f"SELECT 'orphan' AS \"check\", '{child}' AS table_name, CAST(c.{FIRST_COLUMN[child]} AS VARCHAR) AS row_key, "
+    f"'{col}' AS expected, CAST(c.{col} AS VARCHAR) AS actual FROM {child} c "
+    f"WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = c.{col})"
+    for child, col, parent, key in RELATIONS)
+
+AUDIT_DOMAINS_SQL = """
+SELECT 'role' AS "check", 'staff' AS table_name, CAST(user_id AS VARCHAR) AS row_key, 'admin|desk' AS expected,
+       COALESCE(role, 'null') AS actual FROM staff WHERE role IS NULL OR role NOT IN ('admin', 'desk')
+UNION ALL
+SELECT 'active_flag', 'staff', CAST(user_id AS VARCHAR), '0|1', COALESCE(CAST(is_active AS VARCHAR), 'null')
+FROM staff WHERE is_active IS NULL OR is_active NOT IN (0, 1)
+UNION ALL
+SELECT 'active_flag', 'medicines', CAST(medicine_id AS VARCHAR), '0|1', COALESCE(CAST(is_active AS VARCHAR), 'null')
+FROM medicines WHERE is_active IS NULL OR is_active NOT IN (0, 1)
+"""

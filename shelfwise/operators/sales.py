@@ -176,3 +176,42 @@ def sales_report(spark: SparkSession, bills: DataFrame, bill_items: DataFrame,
         summary.scalar().alias("summary"), today.scalar().alias("today"),
         week.scalar().alias("week"), month.scalar().alias("month"),
         top.scalar().alias("top"))
+
+
+# Reference SQL (DuckDB, tables as views) used by the tests; parameters are filled in.
+_CENTS = "CAST(round(CAST(total_amount AS DECIMAL(38,9)), 2) AS DECIMAL(18,2))"
+
+SALES_SUMMARY_SQL = f"""
+SELECT CAST(COALESCE(SUM({_CENTS}), 0) AS DECIMAL(18,2)) AS total_sales, COUNT(*) AS total_bills,
+       CAST(COALESCE(round(SUM({_CENTS}) / NULLIF(COUNT(*), 0), 2), 0) AS DECIMAL(18,2)) AS avg_bill
+FROM bills WHERE CAST(created_at AS DATE) >= DATE '{{as_of}}' - INTERVAL 30 DAY
+"""
+
+HOURLY_SALES_SQL = f"""
+WITH h AS (SELECT CAST(range AS INTEGER) AS hour FROM range(24)),
+s AS (SELECT CAST(hour(created_at) AS INTEGER) AS hour, SUM({_CENTS}) AS sales, COUNT(*) AS bills
+      FROM bills WHERE CAST(created_at AS DATE) = DATE '{{as_of}}' GROUP BY 1)
+SELECT h.hour, lpad(CAST(h.hour AS VARCHAR), 2, '0') || ':00' AS label,
+       CAST(COALESCE(s.sales, 0) AS DECIMAL(18,2)) AS sales, CAST(COALESCE(s.bills, 0) AS BIGINT) AS bills
+FROM h LEFT JOIN s USING (hour)
+"""
+
+DAILY_SALES_SQL = f"""
+WITH d AS (SELECT CAST(range AS DATE) AS day FROM range(DATE '{{start}}', DATE '{{end}}' + INTERVAL 1 DAY, INTERVAL 1 DAY)),
+s AS (SELECT CAST(created_at AS DATE) AS day, SUM({_CENTS}) AS sales, COUNT(*) AS bills FROM bills GROUP BY 1)
+SELECT d.day, strftime(d.day, '%d %b') AS label, CAST(COALESCE(s.sales, 0) AS DECIMAL(18,2)) AS sales,
+       CAST(COALESCE(s.bills, 0) AS BIGINT) AS bills
+FROM d LEFT JOIN s USING (day)
+"""
+
+TOP_MEDICINES_SQL = """
+WITH w AS (SELECT bill_id FROM bills WHERE CAST(created_at AS DATE) >= DATE '{as_of}' - INTERVAL 30 DAY),
+u AS (SELECT i.medicine_id, SUM(i.quantity) AS qty FROM bill_items i JOIN w USING (bill_id) GROUP BY 1),
+r AS (SELECT u.medicine_id, m.name || ' ' || COALESCE(m.strength, '') AS medicine, CAST(u.qty AS BIGINT) AS qty,
+             CAST(row_number() OVER (ORDER BY u.qty DESC, u.medicine_id) AS INTEGER) AS rank
+      FROM u JOIN medicines m USING (medicine_id))
+SELECT rank, medicine_id, medicine, qty FROM r WHERE rank <= {k}
+"""
+
+ITEMS_SOLD_SQL = ("SELECT CAST(COALESCE(SUM(qty), 0) AS BIGINT) AS top_k_units FROM ("
+                  + TOP_MEDICINES_SQL + ")")

@@ -151,3 +151,80 @@ def pending_demand_shortfall(orders: DataFrame, medicines: DataFrame, batches: D
             .where(F.col("demand") > F.col("stock"))
             .select("medicine_id", F.col("demand").cast("bigint").alias("demand"), "stock",
                     (F.col("demand") - F.col("stock")).cast("bigint").alias("shortfall")))
+
+
+# Reference SQL (DuckDB, tables as views) used by the tests to check these operators.
+# ``{as_of}`` and the search terms are filled in by the caller.
+VALID_EXPIRY_SQL = ("CASE WHEN regexp_full_match(expiry_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                    "THEN try_cast(expiry_date AS DATE) END")
+
+STOCK_ON_HAND_SQL = f"""
+WITH b AS (SELECT medicine_id, quantity_available AS q, {VALID_EXPIRY_SQL} AS exp FROM medicine_batches)
+SELECT m.medicine_id,
+       CAST(COALESCE(SUM(CASE WHEN b.exp >= DATE '{{as_of}}' THEN b.q END), 0) AS BIGINT) AS total_stock,
+       MIN(CASE WHEN b.exp >= DATE '{{as_of}}' AND b.q > 0 THEN b.exp END) AS nearest_expiry
+FROM medicines m LEFT JOIN b ON b.medicine_id = m.medicine_id
+GROUP BY m.medicine_id
+"""
+
+LOW_STOCK_SQL = f"""
+WITH b AS (SELECT medicine_id, quantity_available AS q, {VALID_EXPIRY_SQL} AS exp FROM medicine_batches),
+s AS (SELECT medicine_id, SUM(q) AS total FROM b WHERE exp >= DATE '{{as_of}}' GROUP BY medicine_id)
+SELECT m.medicine_id, m.name, m.strength, m.reorder_level, CAST(COALESCE(s.total, 0) AS BIGINT) AS total_stock
+FROM medicines m LEFT JOIN s USING (medicine_id)
+WHERE m.is_active = 1 AND COALESCE(s.total, 0) <= m.reorder_level
+"""
+
+SEARCH_MEDICINES_SQL = f"""
+WITH b AS (SELECT medicine_id, quantity_available AS q, {VALID_EXPIRY_SQL} AS exp FROM medicine_batches),
+s AS (SELECT medicine_id, SUM(q) AS total, MIN(CASE WHEN q > 0 THEN exp END) AS nearest
+      FROM b WHERE exp >= DATE '{{as_of}}' GROUP BY medicine_id)
+SELECT m.medicine_id, m.name, m.strength, m.manufacturer, m.is_active,
+       CAST(COALESCE(s.total, 0) AS BIGINT) AS total_stock, s.nearest AS nearest_expiry
+FROM medicines m LEFT JOIN s USING (medicine_id)
+WHERE m.is_active = 1
+  AND lower(COALESCE(m.name, '') || ' ' || COALESCE(m.strength, '') || ' ' || COALESCE(m.manufacturer, ''))
+      LIKE lower('%' || '{{q}}' || '%')
+"""
+
+INVENTORY_VIEW_SQL = f"""
+WITH b AS (SELECT medicine_id, quantity_available AS q, {VALID_EXPIRY_SQL} AS exp FROM medicine_batches),
+s AS (SELECT medicine_id, SUM(q) AS total FROM b WHERE exp >= DATE '{{as_of}}' GROUP BY medicine_id)
+SELECT m.medicine_id, m.name, m.strength, m.manufacturer, m.reorder_level,
+       CAST(COALESCE(s.total, 0) AS BIGINT) AS total_stock, COALESCE(s.total, 0) <= m.reorder_level AS is_low_stock
+FROM medicines m LEFT JOIN s USING (medicine_id)
+WHERE m.is_active = 1 AND (contains(lower(m.name), lower('{{term}}'))
+      OR contains(lower(m.strength), lower('{{term}}')) OR contains(lower(m.manufacturer), lower('{{term}}')))
+"""
+
+BILLABLE_MEDICINES_SQL = f"""
+WITH b AS (SELECT medicine_id, quantity_available AS q, {VALID_EXPIRY_SQL} AS exp FROM medicine_batches),
+s AS (SELECT medicine_id, SUM(q) AS total, MIN(CASE WHEN q > 0 THEN exp END) AS nearest
+      FROM b WHERE exp >= DATE '{{as_of}}' GROUP BY medicine_id)
+SELECT m.medicine_id, m.name, m.strength, m.manufacturer, CAST(s.total AS BIGINT) AS total_stock,
+       s.nearest AS nearest_expiry
+FROM medicines m JOIN s USING (medicine_id)
+WHERE m.is_active = 1 AND s.total > 0
+"""
+
+LIST_BATCHES_SQL = f"""
+SELECT batch_id, medicine_id, batch_no, quantity_available,
+       CASE WHEN regexp_full_match(date_of_adding, '[0-9]{{{{4}}}}-[0-9]{{{{2}}}}-[0-9]{{{{2}}}}')
+            THEN try_cast(date_of_adding AS DATE) END AS date_of_adding,
+       {VALID_EXPIRY_SQL} AS expiry_date,
+       CAST(round(CAST(unit_price AS DECIMAL(38,9)), 2) AS DECIMAL(18,2)) AS unit_price, supplier
+FROM medicine_batches
+WHERE quantity_available > 0 AND {VALID_EXPIRY_SQL} >= DATE '{{as_of}}'
+"""
+
+PENDING_DEMAND_SHORTFALL_SQL = f"""
+WITH o AS (SELECT DISTINCT ON (order_id) order_id, lines FROM order_requests),
+l AS (SELECT order_id, unnest(lines, recursive := true) FROM o),
+d AS (SELECT medicine_id, SUM(quantity) AS demand FROM l WHERE quantity > 0 GROUP BY medicine_id),
+b AS (SELECT medicine_id, quantity_available AS q, {VALID_EXPIRY_SQL} AS exp FROM medicine_batches),
+s AS (SELECT medicine_id, SUM(q) AS stock FROM b WHERE q > 0 AND exp >= DATE '{{as_of}}' GROUP BY medicine_id)
+SELECT m.medicine_id, CAST(d.demand AS BIGINT) AS demand, CAST(COALESCE(s.stock, 0) AS BIGINT) AS stock,
+       CAST(d.demand - COALESCE(s.stock, 0) AS BIGINT) AS shortfall
+FROM medicines m JOIN d USING (medicine_id) LEFT JOIN s USING (medicine_id)
+WHERE m.is_active = 1 AND d.demand > COALESCE(s.stock, 0)
+"""
