@@ -104,7 +104,7 @@ def contains_literal(c, term: str) -> Column:
     """Case-insensitive literal substring test; nulls never match."""
     if not term:
         return F.lit(True)
-    return F.coalesce(F.lower(_col(c)).contains(term.lower()), F.lit(False))
+    return F.coalesce(F.lower(_col(c)).contains(F.lower(F.lit(term))), F.lit(False))
 
 
 def html_escape(c) -> Column:
@@ -121,5 +121,7 @@ def utc_date(ts) -> Column:
 
 
 def as_date(value) -> Column:
-    """A date literal from ``datetime.date`` or ISO text."""
+    """A date literal from ``datetime.date`` or ISO text; a Column is used as it is."""
+    if isinstance(value, Column):
+        return value
     return F.lit(str(value)).cast("date")

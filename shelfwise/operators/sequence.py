@@ -20,31 +20,37 @@ from pyspark.sql import functions as F
 
 
 def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], values: dict[str, Column],
-                chunk: Column, inclusive: bool = True) -> DataFrame:
+                chunk: Column, inclusive: bool = True, how: str = "sum") -> DataFrame:
     """Adds, for each ``name: expr`` in ``values``, the running sum of ``expr`` per ``keys``.
 
     Rows are taken in ``order`` (which must be a total order within a key and must sort
-    by ``chunk`` first). ``inclusive`` counts the current row.
+    by ``chunk`` first). ``inclusive`` counts the current row. ``how="max"`` gives the
+    running maximum instead (nulls ignored, null until the first value).
 
     The rows are shuffled once, by (keys, chunk). Each (keys, chunk) group gets its own
-    running sums and total; only the small table of chunk totals is shuffled again, by
+    running values and total; only the small table of chunk totals is shuffled again, by
     ``keys``, to turn totals into offsets.
     """
+    agg = F.sum if how == "sum" else F.max
     tmp = {name: f"_v_{name}" for name in values}
     d = df.withColumn("_chunk", chunk)
     for name, expr in values.items():
-        d = d.withColumn(tmp[name], F.coalesce(expr, F.lit(0)))
+        d = d.withColumn(tmp[name], F.coalesce(expr, F.lit(0)) if how == "sum" else expr)
     inside = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    d = d.select("*", *[F.sum(tmp[n]).over(inside).alias(f"_in_{n}") for n in values])
-    totals = d.groupBy(*keys, "_chunk").agg(*[F.sum(tmp[n]).alias(f"_t_{n}") for n in values])
+    d = d.select("*", *[agg(tmp[n]).over(inside).alias(f"_in_{n}") for n in values])
+    totals = d.groupBy(*keys, "_chunk").agg(*[agg(tmp[n]).alias(f"_t_{n}") for n in values])
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_chunk", *[
-        F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in values])
+        (F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)) if how == "sum"
+         else F.max(f"_t_{n}").over(before)).alias(f"_o_{n}") for n in values])
     d = d.join(offsets, [*keys, "_chunk"])
     for n in values:
-        run = F.col(f"_o_{n}") + F.col(f"_in_{n}")
-        d = d.withColumn(n, run if inclusive else run - F.col(tmp[n]))
+        if how == "sum":
+            run = F.col(f"_o_{n}") + F.col(f"_in_{n}")
+            d = d.withColumn(n, run if inclusive else run - F.col(tmp[n]))
+        else:
+            d = d.withColumn(n, F.greatest(F.col(f"_o_{n}"), F.col(f"_in_{n}")))
     return d.drop("_chunk", *tmp.values(), *[f"_o_{n}" for n in values],
                   *[f"_in_{n}" for n in values])
 

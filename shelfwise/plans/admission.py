@@ -32,11 +32,13 @@ from __future__ import annotations
 
 import logging
 import time
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.orders import DEFAULT_ORDER_USER, LINE_ORDER, is_pinned, sequence_chunk, supply
+from shelfwise.functions import as_date
+from shelfwise.operators.orders import DEFAULT_ORDER_USER, is_pinned, supply
 from shelfwise.operators.sequence import running_sum
 from shelfwise.operators.stock import distinct_orders
 from shelfwise.session import stage
@@ -53,13 +55,18 @@ class AdmissionDidNotSettle(RuntimeError):
 
 
 def prepare(orders: DataFrame, medicines: DataFrame, batches: DataFrame, staff: DataFrame,
-            as_of, sequence: str = "ordered_at") -> tuple[DataFrame, DataFrame]:
-    """Order headers with static checks, and their lines with supply facts.
+            as_of=None, sequence: str = "ordered_at") -> tuple[DataFrame, DataFrame, DataFrame, DataFrame | None]:
+    """Order headers with static checks, their lines with supply facts, the supply, and
+    (when each order is judged on its own day) the expiry points.
 
-    ``sequence`` names the timestamp that orders are processed by (``seq_at``).
+    ``sequence`` names the timestamp orders are processed by (``seq_at``). With ``as_of``
+    every order is judged on that day; with ``as_of=None`` each order is judged on the
+    UTC date of its ``seq_at`` (``day_at``), and batches expire as the days advance.
     """
+    per_day = as_of is None
     base = (distinct_orders(orders)
             .withColumn("seq_at", F.col(sequence))
+            .withColumn("day_at", F.to_date(F.col(sequence)) if per_day else as_date(as_of))
             .withColumn("_lines", F.coalesce("lines", F.array()))
             .withColumn("user", F.coalesce("created_by", F.lit(DEFAULT_ORDER_USER)).cast("bigint"))
             .join(F.broadcast(staff.select(F.col("user_id").alias("user"),
@@ -69,34 +76,46 @@ def prepare(orders: DataFrame, medicines: DataFrame, batches: DataFrame, staff:
             .withColumn("bad_quantity", F.exists(
                 "_lines", lambda x: x["quantity"].isNull() | (x["quantity"] <= 0)))
             .withColumn("user_known", F.coalesce("user_known", F.lit(False))))
-    heads = base.select("order_id", "seq_at", "ordered_at", "received_at", "customer_name",
+    heads = base.select("order_id", "seq_at", "day_at", "ordered_at", "received_at", "customer_name",
                         "customer_email", "customer_phone", "user", "discount",
                         "payment_method", "empty_cart", "bad_quantity", "user_known")
     lines = (base.where(~F.col("empty_cart") & ~F.col("bad_quantity"))
-             .select("order_id", "seq_at", F.posexplode("_lines").alias("pos", "line"))
-             .select("order_id", "seq_at", (F.col("pos") + 1).cast("int").alias("line_no"),
+             .select("order_id", "seq_at", "day_at", F.posexplode("_lines").alias("pos", "line"))
+             .select("order_id", "seq_at", "day_at", (F.col("pos") + 1).cast("int").alias("line_no"),
                      F.col("line.medicine_id").alias("medicine_id"),
                      F.col("line.quantity").alias("q"), F.col("line.batch_id").alias("batch_id")))
 
-    sup = supply(batches, as_of)
+    # Judged per day, every batch with a valid expiry on or after the first order day is
+    # supply; the fit test removes expired units as the days pass.
+    first_day = base.agg(F.min("day_at")).scalar() if per_day else as_of
+    sup = supply(batches, first_day)
     totals = sup.groupBy("medicine_id").agg(F.sum("available").alias("R"),
                                             F.count(F.lit(1)).alias("K"))
     active = medicines.where(F.col("is_active") == 1).select(
         "medicine_id", F.lit(True).alias("available_medicine")).distinct()
     pin_facts = sup.select("batch_id", F.col("medicine_id").alias("batch_medicine"), "rank",
-                           F.col("available").alias("r_b"), F.col("supply_after").alias("R_le"))
+                           F.col("available").alias("r_b"), F.col("supply_after").alias("R_le"),
+                           F.col("expiry").alias("batch_expiry"))
     lines = (lines
              .join(active, "medicine_id", "left")
              .join(totals, "medicine_id", "left")
              .join(pin_facts, "batch_id", "left")
              .withColumn("pinned", is_pinned())
              .withColumn("available_medicine", F.coalesce("available_medicine", F.lit(False)))
-             .withColumn("pin_ok", ~F.col("pinned") | F.col("batch_medicine").eqNullSafe(F.col("medicine_id")))
+             .withColumn("pin_ok", ~F.col("pinned") | (
+                 F.col("batch_medicine").eqNullSafe(F.col("medicine_id"))
+                 & F.coalesce(F.col("batch_expiry") >= F.col("day_at"), F.lit(False))))
              .withColumn("R", F.coalesce("R", F.lit(0)))
              .withColumn("K", F.coalesce("K", F.lit(0)))
              .withColumn("fq", F.when(~F.col("pinned"), F.col("q")).otherwise(F.lit(0)))
              .withColumn("pq", F.when(F.col("pinned"), F.col("q")).otherwise(F.lit(0))))
-    return heads, lines
+    points = None
+    if per_day:
+        # The day after each expiry date: batches ranked up to ``level`` are gone from then on.
+        points = (sup.groupBy("medicine_id", "expiry")
+                  .agg(F.max("rank").alias("level"), F.max("supply_after").alias("R_level"))
+                  .select("medicine_id", F.date_add("expiry", 1).alias("day_at"), "level", "R_level"))
+    return heads, lines, sup, points
 
 
 def _own_sums(lines: DataFrame) -> DataFrame:
@@ -118,7 +137,15 @@ def _own_sums(lines: DataFrame) -> DataFrame:
     return own.join(mine, ["order_id", "line_no"], "left")
 
 
-def demand_stream(lines: DataFrame) -> DataFrame:
+STREAM_ORDER = ["day_at", "seq_at", "order_id", "line_no"]
+POINT_TIME = "0001-01-01 00:00:00"
+
+
+def _stream_chunk():
+    return F.struct(F.col("day_at"), F.date_trunc("hour", F.col("seq_at")))
+
+
+def demand_stream(lines: DataFrame, points: DataFrame | None = None) -> DataFrame:
     """The rows whose running sums decide every fit test, under one generic key.
 
     ``kind`` m: every line, keyed by medicine (FEFO and pinned units so far).
@@ -126,72 +153,139 @@ def demand_stream(lines: DataFrame) -> DataFrame:
     ``kind`` k: each pinned line once per rank k at or above its batch's rank, keyed by
     (medicine, k), so the sum at k = its own rank is the pinned units on batches ranked
     at or below it.
+    Expiry points (when orders are judged per day) enter the m and k streams at the start
+    of their day with no units, so the sums there give the demand before that day.
     Static facts for the tests ride along on the ``m`` rows only.
     """
     facts = ["R", "r_b", "R_le", "own_f", "own_p", "own_pb", "own_pk", "pinned",
              "available_medicine", "usable"]
     base = lines.withColumn("usable", F.col("available_medicine") & F.col("pin_ok"))
-    keep = ["order_id", "seq_at", "line_no", "fq", "pq", "rank"]
+    keep = ["order_id", "seq_at", "day_at", "line_no", "fq", "pq", "rank"]
+    extra = [F.lit(False).alias("is_point"), F.lit(None).cast("bigint").alias("R_level")]
     m = base.select(*keep, F.lit("m").alias("kind"), F.col("medicine_id").alias("k1"),
-                    F.lit(0).alias("k2"), *facts)
-    nulls = [F.lit(None).cast(lines.schema[c].dataType if c in lines.columns else "boolean").alias(c)
-             for c in facts]
+                    F.lit(0).alias("k2"), *facts, *extra)
+    nulls = [F.lit(None).cast(base.schema[c].dataType).alias(c) for c in facts]
     pins = base.where(F.col("pinned") & F.col("rank").isNotNull())
     b = pins.select(*keep, F.lit("b").alias("kind"), F.col("batch_id").alias("k1"),
-                    F.lit(0).alias("k2"), *nulls)
+                    F.lit(0).alias("k2"), *nulls, *extra)
     k = pins.select(*keep, F.lit("k").alias("kind"), F.col("medicine_id").alias("k1"),
-                    F.explode(F.sequence(F.col("rank"), F.col("K").cast("int"))).alias("k2"), *nulls)
-    return m.unionByName(b).unionByName(k.withColumn("fq", F.lit(0).cast(k.schema["fq"].dataType)))
-
-
-def fit_flags(stream: DataFrame, weights: DataFrame) -> DataFrame:
+                    F.explode(F.sequence(F.col("rank"), F.col("K").cast("int"))).alias("k2"), *nulls,
+                    *extra)
+    out = m.unionByName(b).unionByName(k.withColumn("fq", F.lit(0).cast(k.schema["fq"].dataType)))
+    if points is not None:
+        p = points.select(F.lit(-1).cast("bigint").alias("order_id"),
+                          F.lit(POINT_TIME).cast("timestamp_ntz").alias("seq_at"), "day_at",
+                          F.lit(-1).alias("line_no"), F.lit(0).cast("bigint").alias("fq"),
+                          F.lit(0).cast("bigint").alias("pq"), F.lit(None).cast("int").alias("rank"),
+                          F.col("medicine_id").alias("k1"), "level", "R_level")
+        point_m = p.select(*keep, F.lit("m").alias("kind"), "k1", F.lit(0).alias("k2"), *nulls,
+                           F.lit(True).alias("is_point"), "R_level")
+        point_k = p.select(*keep, F.lit("k").alias("kind"), "k1", F.col("level").cast("int").alias("k2"),
+                           *nulls, F.lit(True).alias("is_point"), "R_level")
+        out = out.unionByName(point_m).unionByName(point_k)
+    return out
+
+
+def fit_flags(stream: DataFrame, weights: DataFrame, per_day: bool = False) -> DataFrame:
     """Per line: fits against the ``w_a`` orders, and against the ``w_u`` orders.
 
     ``weights`` has one row per order with 0/1 columns ``w_a`` and ``w_u``. The ``w_a``
     test adds the order's own earlier lines (its own weight is 0 there); the ``w_u`` test
-    counts them through the weight.
+    counts them through the weight. Also returns ``fa`` (FEFO units of ``w_a`` orders up
+    to the line) and ``lost_a`` (units lost to expiry by then), which place a line's
+    draw on its medicine's supply line.
     """
-    d = stream.join(weights, "order_id")
-    d = running_sum(d, ["kind", "k1", "k2"], LINE_ORDER, {
+    chunk = _stream_chunk()
+    d = (stream.join(weights, "order_id", "left")
+         .withColumn("w_a", F.coalesce("w_a", F.lit(0))).withColumn("w_u", F.coalesce("w_u", F.lit(0))))
+    d = running_sum(d, ["kind", "k1", "k2"], STREAM_ORDER, {
         "sa_f": F.col("fq") * F.col("w_a"), "su_f": F.col("fq") * F.col("w_u"),
-        "sa_p": F.col("pq") * F.col("w_a"), "su_p": F.col("pq") * F.col("w_u")},
-        sequence_chunk())
-    d = d.where((F.col("kind") != "k") | (F.col("k2") == F.col("rank")))
+        "sa_p": F.col("pq") * F.col("w_a"), "su_p": F.col("pq") * F.col("w_u")}, chunk)
+    d = d.where((F.col("kind") != "k") | (F.col("k2") == F.col("rank")) | F.col("is_point"))
+    rows = d.where(~F.col("is_point")).select(
+        "order_id", "line_no", "kind", "sa_f", "su_f", "sa_p", "su_p",
+        "R", "r_b", "R_le", "own_f", "own_p", "own_pb", "own_pk", "pinned", "available_medicine",
+        "usable", F.lit(None).cast("bigint").alias("la"), F.lit(None).cast("bigint").alias("lu"))
+    if per_day:
+        # Units lost to expiry by day d: the running maximum, over expiry points up to d,
+        # of (stock ranked up to the point's level) - (pinned units on those ranks before
+        # the point) - (FEFO units before the point).
+        pm = d.where(F.col("is_point") & (F.col("kind") == "m")).select(
+            F.col("k1").alias("medicine_id"), "day_at", "R_level",
+            F.col("sa_f").alias("pf_a"), F.col("su_f").alias("pf_u"))
+        pk = d.where(F.col("is_point") & (F.col("kind") == "k")).select(
+            F.col("k1").alias("medicine_id"), "day_at", F.col("sa_p").alias("pk_a"),
+            F.col("su_p").alias("pk_u"))
+        gains = (pm.join(pk, ["medicine_id", "day_at"])
+                 .select("medicine_id", "day_at", F.lit(POINT_TIME).cast("timestamp_ntz").alias("seq_at"),
+                         F.lit(-1).cast("bigint").alias("order_id"), F.lit(-1).alias("line_no"),
+                         (F.col("R_level") - F.col("pk_a") - F.col("pf_a")).alias("g_a"),
+                         (F.col("R_level") - F.col("pk_u") - F.col("pf_u")).alias("g_u")))
+        ops = d.where(~F.col("is_point") & (F.col("kind") == "m")).select(
+            F.col("k1").alias("medicine_id"), "day_at", "seq_at", "order_id", "line_no",
+            F.lit(None).cast("bigint").alias("g_a"), F.lit(None).cast("bigint").alias("g_u"))
+        lost = running_sum(ops.unionByName(gains), ["medicine_id"], STREAM_ORDER,
+                           {"la": F.col("g_a"), "lu": F.col("g_u")}, chunk, how="max")
+        lost = lost.where(F.col("order_id") >= 0).select(
+            "order_id", "line_no", F.lit("l").alias("kind"),
+            *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns
+              if c not in ("order_id", "line_no", "kind", "la", "lu")],
+            F.greatest(F.lit(0), F.coalesce("la", F.lit(0))).cast("bigint").alias("la"),
+            F.greatest(F.lit(0), F.coalesce("lu", F.lit(0))).cast("bigint").alias("lu"))
+        rows = rows.unionByName(lost.select(*rows.columns))
 
     def pick(kind, c):
         return F.max(F.when(F.col("kind") == kind, F.col(c)))
 
-    g = (d.repartition("order_id").groupBy("order_id", "line_no")
+    g = (rows.repartition("order_id").groupBy("order_id", "line_no")
          .agg(pick("m", "sa_f").alias("fa"), pick("m", "su_f").alias("fu"),
               pick("m", "sa_p").alias("pa"), pick("m", "su_p").alias("pu"),
               pick("b", "sa_p").alias("pba"), pick("b", "su_p").alias("pbu"),
               pick("k", "sa_p").alias("pka"), pick("k", "su_p").alias("pku"),
+              F.coalesce(F.max("la"), F.lit(0)).alias("lost_a"),
+              F.coalesce(F.max("lu"), F.lit(0)).alias("lost_u"),
               *[F.max(c).alias(c) for c in ("R", "r_b", "R_le", "own_f", "own_p", "own_pb",
                                             "own_pk")],
               *[F.bool_or(c).alias(c) for c in ("pinned", "available_medicine", "usable")]))
     own_f, own_p = F.col("own_f"), F.col("own_p")
     own_pb, own_pk = F.coalesce("own_pb", F.lit(0)), F.coalesce("own_pk", F.lit(0))
-    fefo_a = F.col("fa") + own_f + F.col("pa") + own_p <= F.col("R")
-    fefo_u = F.col("fu") + F.col("pu") <= F.col("R")
+    la, lu = F.col("lost_a"), F.col("lost_u")
+    fefo_a = F.col("fa") + own_f + la + F.col("pa") + own_p <= F.col("R")
+    fefo_u = F.col("fu") + lu + F.col("pu") <= F.col("R")
     pin_a = ((F.col("pba") + own_pb <= F.col("r_b"))
-             & (F.col("fa") + own_f + F.col("pka") + own_pk <= F.col("R_le")))
-    pin_u = (F.col("pbu") <= F.col("r_b")) & (F.col("fu") + F.col("pku") <= F.col("R_le"))
+             & (F.col("fa") + own_f + la + F.col("pka") + own_pk <= F.col("R_le")))
+    pin_u = (F.col("pbu") <= F.col("r_b")) & (F.col("fu") + lu + F.col("pku") <= F.col("R_le"))
     usable = F.col("usable")
     return g.select(
-        "order_id", "line_no", "available_medicine",
+        "order_id", "line_no", "available_medicine", "pinned", "fa", "lost_a",
         (usable & F.coalesce(F.when(F.col("pinned"), pin_a).otherwise(fefo_a), F.lit(False))).alias("fit_a"),
         (usable & F.coalesce(F.when(F.col("pinned"), pin_u).otherwise(fefo_u), F.lit(False))).alias("fit_u"))
 
 
+@dataclass
+class Admission:
+    """Decisions and the facts posting needs: order headers, prepared lines, the supply,
+    and per line the placement of its draw against the final accepted set."""
+
+    decisions: DataFrame
+    heads: DataFrame
+    lines: DataFrame
+    supply: DataFrame
+    placements: DataFrame
+
+
 def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches: DataFrame,
-          staff: DataFrame, as_of, max_rounds: int = MAX_ROUNDS,
-          sequence: str = "ordered_at") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Decide every distinct order. Returns (decisions, order headers, prepared lines).
+          staff: DataFrame, as_of=None, max_rounds: int = MAX_ROUNDS,
+          sequence: str = "ordered_at") -> Admission:
+    """Decide every distinct order.
 
-    ``decisions`` has order_id, status (accepted or rejected) and reason.
+    With ``as_of`` every order is judged on that day; with ``as_of=None`` each order is
+    judged on the UTC date of its ``sequence`` timestamp. ``decisions`` has order_id,
+    status (accepted or rejected) and reason.
     """
+    per_day = as_of is None
     started = time.monotonic()
-    heads, lines = prepare(orders, medicines, batches, staff, as_of, sequence)
+    heads, lines, sup, points = prepare(orders, medicines, batches, staff, as_of, sequence)
     lines = stage(_own_sums(lines), "admission-lines")
     heads = stage(heads, "admission-orders")
 
@@ -203,7 +297,7 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
                                          F.lit(REJECTED)).otherwise(F.lit(UNDECIDED)).alias("status")))
     status = stage(status, "admission-status")
     candidates = status.where(F.col("status") == UNDECIDED).select("order_id")
-    cand_stream = stage(demand_stream(lines.join(candidates, "order_id", "left_semi")),
+    cand_stream = stage(demand_stream(lines.join(candidates, "order_id", "left_semi"), points),
                         "admission-stream")
 
     rounds = 0
@@ -216,7 +310,7 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
         weights = status.select(
             "order_id", (F.col("status") == ACCEPTED).cast("int").alias("w_a"),
             (F.col("status") != REJECTED).cast("int").alias("w_u"))
-        fits = fit_flags(cand_stream, weights)
+        fits = fit_flags(cand_stream, weights, per_day)
         verdict = fits.groupBy("order_id").agg(F.bool_and("fit_a").alias("ok_a"),
                                                F.bool_and("fit_u").alias("ok_u"))
         progress = Observation(f"admission-round-{rounds}")
@@ -233,16 +327,16 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
                  time.monotonic() - started)
 
     started = time.monotonic()
-    decisions = stage(_with_reasons(status, heads, lines), "admission-decisions")
+    weights = status.select("order_id", (F.col("status") == ACCEPTED).cast("int").alias("w_a"),
+                            F.lit(0).alias("w_u"))
+    final = stage(fit_flags(demand_stream(lines, points), weights, per_day), "admission-final")
+    decisions = stage(_with_reasons(status, heads, final), "admission-decisions")
     log.info("admission reasons: %.1fs", time.monotonic() - started)
-    return decisions, heads, lines
+    return Admission(decisions, heads, lines, sup, final)
 
 
-def _with_reasons(status: DataFrame, heads: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_reasons(status: DataFrame, heads: DataFrame, fits: DataFrame) -> DataFrame:
     """Reason for each rejected order, judged against the final accepted set."""
-    weights = status.select("order_id", (F.col("status") == ACCEPTED).cast("int").alias("w_a"),
-                            F.lit(0).alias("w_u"))
-    fits = fit_flags(demand_stream(lines), weights)
     first_fail = (fits.where(~F.col("fit_a"))
                   .groupBy("order_id")
                   .agg(F.min_by(F.when(~F.col("available_medicine"), F.lit("medicine_unavailable"))
@@ -262,5 +356,4 @@ def _with_reasons(status: DataFrame, heads: DataFrame, lines: DataFrame) -> Data
 def admit_orders(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches: DataFrame,
                  staff: DataFrame, as_of) -> DataFrame:
     """Accepted or rejected, with a reason, for every distinct order; nothing is written."""
-    decisions, _, _ = admit(spark, orders, medicines, batches, staff, as_of)
-    return decisions
+    return admit(spark, orders, medicines, batches, staff, as_of).decisions

@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import MONEY, WALK_IN, money
-from shelfwise.operators.orders import fefo_draws, supply
-from shelfwise.operators.sequence import assign_ids, running_sum
+from shelfwise.operators.sequence import assign_ids, overlap_join, running_sum
 from shelfwise.operators.stock import distinct_orders
 from shelfwise.plans.admission import ACCEPTED, admit
 from shelfwise.session import stage
@@ -45,9 +44,14 @@ class PostedRun:
     batches: DataFrame
 
 
-def draws_for(accepted_lines: DataFrame, batches: DataFrame, as_of) -> DataFrame:
-    """Batch draws of accepted lines: pinned from their batch, the rest FEFO on what is left."""
-    sup = supply(batches, as_of)
+def draws_for(accepted_lines: DataFrame, sup: DataFrame, placements: DataFrame) -> DataFrame:
+    """Batch draws of accepted lines: pinned from their batch, the rest FEFO on what is left.
+
+    ``placements`` gives, per line, the FEFO units of accepted orders up to and including
+    it (``fa``) and the units lost to expiry by its day (``lost_a``); together they place
+    the line's draw at ``[fa + lost_a - q, fa + lost_a)`` on its medicine's supply line of
+    stock less pinned reservations.
+    """
     pinned = accepted_lines.where(F.col("pinned"))
     reserved = pinned.groupBy("batch_id").agg(F.sum("q").alias("reserved"))
     cap = (sup.join(reserved, "batch_id", "left")
@@ -56,9 +60,17 @@ def draws_for(accepted_lines: DataFrame, batches: DataFrame, as_of) -> DataFrame
                       F.date_trunc("month", F.col("expiry")))
     cap = (cap.withColumn("supply_before", F.col("supply_after") - F.col("cap"))
            .select("medicine_id", "batch_id", "price", "supply_before", "supply_after", "rank"))
-    fefo = fefo_draws(accepted_lines.where(~F.col("pinned"))
-                      .select("order_id", "seq_at", "line_no", "medicine_id",
-                              F.col("q").alias("quantity")), cap)
+    width = (cap.groupBy("medicine_id")
+             .agg(F.max("supply_after").alias("_total"), F.count(F.lit(1)).alias("_n"))
+             .select("medicine_id", F.greatest(F.lit(1), F.ceil(F.col("_total") / F.col("_n")))
+                     .cast("bigint").alias("_w")))
+    demand = (accepted_lines.where(~F.col("pinned"))
+              .join(placements.select("order_id", "line_no", "fa", "lost_a"), ["order_id", "line_no"])
+              .select("order_id", "seq_at", "line_no", "medicine_id", F.col("q").alias("quantity"),
+                      (F.col("fa") + F.col("lost_a")).alias("demand_after"))
+              .withColumn("demand_before", F.col("demand_after") - F.col("quantity")))
+    fefo = overlap_join(demand, cap, "medicine_id", ("demand_before", "demand_after"),
+                        ("supply_before", "supply_after"), width)
     fefo = fefo.select("order_id", "seq_at", "line_no", "medicine_id", "batch_id", "rank",
                        F.col("overlap").alias("quantity"), F.col("price").alias("unit_price"))
     pin = (pinned.join(sup.select("batch_id", "price"), "batch_id")
@@ -76,14 +88,15 @@ def post(spark: SparkSession, t, orders: DataFrame, as_of, chunk: str = "day",
          sequence: str = "ordered_at") -> PostedRun:
     """Admit and draw ``orders`` against the stored tables ``t``; build the new rows.
 
-    Orders are processed by ``sequence`` (their order time, or their arrival time).
-    Nothing is written here; see :func:`commit_run`.
+    Orders are processed by ``sequence`` (their order time, or their arrival time). With
+    ``as_of=None`` each order is judged on the UTC date of that timestamp, as a replay day
+    by day would judge it. Nothing is written here; see :func:`commit_run`.
     """
-    decisions, heads, lines = admit(spark, orders, t.medicines, t.medicine_batches, t.staff, as_of,
-                                    sequence=sequence)
+    adm = admit(spark, orders, t.medicines, t.medicine_batches, t.staff, as_of, sequence=sequence)
+    decisions, heads = adm.decisions, adm.heads
     accepted = decisions.where(F.col("status") == ACCEPTED).select("order_id")
-    acc_lines = lines.join(accepted, "order_id", "left_semi")
-    draws = stage(draws_for(acc_lines, t.medicine_batches, as_of), "posting-draws")
+    acc_lines = adm.lines.join(accepted, "order_id", "left_semi")
+    draws = stage(draws_for(acc_lines, adm.supply, adm.placements), "posting-draws")
 
     totals = draws.groupBy("order_id").agg(F.sum("line_total").alias("subtotal"))
     acc = (heads.join(totals, "order_id")

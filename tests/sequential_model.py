@@ -51,7 +51,10 @@ def post(orders, medicines, batches, staff, as_of, order_key=("ordered_at", "ord
     """Returns (outcomes by order_id, draws list, final balances by batch_id).
 
     ``balances`` may carry balances from an earlier run (batch_id -> quantity).
+    ``as_of`` may be a date, or a function of the order giving the day it is judged on.
     """
+    if callable(as_of):
+        return _post_by_day(orders, medicines, batches, staff, as_of, order_key)
     active = {m["medicine_id"] for m in medicines if m["is_active"] == 1}
     staff_ids = {s["user_id"] for s in staff}
     batches = [dict(b) for b in batches]
@@ -162,3 +165,18 @@ def allocate_pinned(orders, batches, as_of):
                     left[pin] -= take
                     out.append((o["order_id"], no, ln["medicine_id"], pin, take))
     return out
+
+
+def _post_by_day(orders, medicines, batches, staff, day_of, order_key):
+    """Each order judged on its own day, balances carried from order to order."""
+    batches = [dict(b) for b in batches]
+    outcomes, draws = {}, []
+    ordered = sorted(distinct_orders(orders), key=lambda o: tuple(o[k] for k in order_key))
+    for o in ordered:
+        balances = {b["batch_id"]: b["quantity_available"] for b in batches}
+        out, d, final = post([o], medicines, batches, staff, day_of(o), order_key, balances)
+        outcomes.update(out)
+        draws += d
+        for b in batches:
+            b["quantity_available"] = final[b["batch_id"]]
+    return outcomes, draws, {b["batch_id"]: b["quantity_available"] for b in batches}
