@@ -379,11 +379,18 @@ def post_orders(spark: SparkSession, root: str, as_of=REPORT_DAY, run_dir: str |
     return written["outcomes"]
 
 
-def post_orders_daily(spark: SparkSession, root: str, run_root: str | None = None) -> DataFrame:
-    """Replay sale requests day by day, each judged on its own day; resumable."""
-    t = load(spark, root)
-    return posting.post_by_day(spark, t, t.order_requests,
-                               run_root or new_run_dir(spark, "post-orders-daily"))
+def post_orders_daily(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Post sale requests as a day-by-day replay: each order is judged on the UTC date it
+    was placed, seeing the balances every earlier order left. All days are decided in one
+    pass; the run is written once, with bills, lines and movements partitioned by day.
+    A run folder that is already committed is read back instead of recomputed."""
+    t = load(spark, root)
+    run_dir = run_dir or new_run_dir(spark, "post-orders-daily")
+    if posting.is_committed(spark, run_dir):
+        return spark.read.parquet(f"{run_dir}/outcomes")
+    run = posting.post(spark, t, t.order_requests, None, sequence="ordered_at")
+    return posting.commit_run(spark, run, run_dir, {"judged": "per order day"},
+                              by_day=True)["outcomes"]
 
 
 # ---------------------------------------------------------------- change requests

@@ -158,16 +158,27 @@ def post(spark: SparkSession, t, orders: DataFrame, as_of, chunk: str = "day",
     return PostedRun(outcomes, bills, items, movements, batches)
 
 
-def commit_run(spark: SparkSession, run: PostedRun, run_dir: str, meta: dict | None = None) -> dict[str, DataFrame]:
-    """Write a run's outcomes and four datasets, then the commit marker, and read them back."""
+def commit_run(spark: SparkSession, run: PostedRun, run_dir: str, meta: dict | None = None,
+               by_day: bool = False, replace_partial: bool = False) -> dict[str, DataFrame]:
+    """Write a run's outcomes and four datasets, then the commit marker, and read them back.
+
+    With ``by_day`` the appended facts are partitioned by the UTC day of ``created_at``.
+    With ``replace_partial`` an uncommitted folder left by an interrupted attempt of the
+    same run is overwritten; otherwise an existing folder is an error.
+    """
+    mode = "overwrite" if replace_partial else "errorifexists"
     paths = {"outcomes": run.outcomes, "bills": run.bills, "bill_items": run.bill_items,
              "stock_movements": run.movements, "medicine_batches": run.batches}
     for name, df in paths.items():
-        df.write.mode("errorifexists").parquet(f"{run_dir}/{name}")
+        w = df.write.mode(mode)
+        if by_day and name in ("bills", "stock_movements"):
+            df = df.withColumn("day", F.to_date("created_at"))
+            w = df.write.mode(mode).partitionBy("day")
+        w.parquet(f"{run_dir}/{name}")
     marker = spark.createDataFrame([(json.dumps({"committed_at": dt.datetime.utcnow().isoformat(),
                                                  **(meta or {})}),)], "v string")
-    marker.coalesce(1).write.mode("errorifexists").text(f"{run_dir}/{COMMIT_MARKER}")
-    return {name: spark.read.parquet(f"{run_dir}/{name}") for name in paths}
+    marker.coalesce(1).write.mode(mode).text(f"{run_dir}/{COMMIT_MARKER}")
+    return {name: spark.read.parquet(f"{run_dir}/{name}").drop("day") for name in paths}
 
 
 def is_committed(spark: SparkSession, run_dir: str) -> bool:

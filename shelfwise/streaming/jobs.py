@@ -166,24 +166,14 @@ def committed_runs(spark: SparkSession, runs_dir: str) -> list[str]:
     return [p for _, p in sorted(found)]
 
 
-def _day_runs(spark: SparkSession, epoch_dir: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(epoch_dir)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    days = sorted(s.getPath().getName() for s in fs.listStatus(base)
-                  if s.getPath().getName().startswith("day="))
-    return [f"{epoch_dir}/{d}" for d in days if posting.is_committed(spark, f"{epoch_dir}/{d}")]
-
-
 def tables_after_runs(spark: SparkSession, base: Tables, runs_dir: str) -> tuple[Tables, list[DataFrame]]:
     """The stored tables with every committed run applied in order, and all outcomes."""
     current, outcomes = base, []
     for epoch_dir in committed_runs(spark, runs_dir):
-        for day_dir in _day_runs(spark, epoch_dir):
-            written = {n: spark.read.parquet(f"{day_dir}/{n}") for n in
-                       ("outcomes", "bills", "bill_items", "stock_movements", "medicine_batches")}
-            current = posting.with_run(current, written)
-            outcomes.append(written["outcomes"])
+        written = {n: spark.read.parquet(f"{epoch_dir}/{n}") for n in
+                   ("outcomes", "bills", "bill_items", "stock_movements", "medicine_batches")}
+        current = posting.with_run(current, written)
+        outcomes.append(written["outcomes"])
     return current, outcomes
 
 
@@ -192,9 +182,10 @@ def start_stream_post_orders(spark: SparkSession, root: str, runs_dir: str, chec
     """Start posting orders as they arrive.
 
     Each trigger keeps the first copy of every order id it has not posted before, then
-    posts them day by day of arrival, in (received_at, order_id) order, against the
-    tables left by all earlier triggers. A trigger's work lands in ``epoch=<id>`` and is
-    marked committed last; a retried trigger whose folder is committed is skipped.
+    posts them in (received_at, order_id) order, each judged on the UTC date it arrived,
+    against the tables left by all earlier triggers. A trigger's work lands in
+    ``epoch=<id>`` and is marked committed last; a retried trigger whose folder is
+    committed is skipped, and a half-written one is replaced.
     """
     base = Tables(spark, root)
 
@@ -208,9 +199,8 @@ def start_stream_post_orders(spark: SparkSession, root: str, runs_dir: str, chec
         if outcomes:
             seen = reduce(lambda a, b: a.unionByName(b), outcomes).select("order_id")
             fresh = fresh.join(seen, "order_id", "left_anti")
-        posting.post_by_day(spark, current, fresh, epoch_dir, day_column="received_at")
-        spark.createDataFrame([("committed",)], "v string").coalesce(1).write.mode("overwrite").text(
-            f"{epoch_dir}/{posting.COMMIT_MARKER}")
+        run = posting.post(spark, current, fresh, None, sequence="received_at")
+        posting.commit_run(spark, run, epoch_dir, {"epoch": epoch_id}, replace_partial=True)
 
     orders = source_stream(spark, root, "order_requests", max_files)
     writer = (orders.writeStream.option("checkpointLocation", checkpoint_dir)
