@@ -175,7 +175,7 @@ def commit_run(spark: SparkSession, run: PostedRun, run_dir: str, meta: dict | N
             df = df.withColumn("day", F.to_date("created_at"))
             w = df.write.mode(mode).partitionBy("day")
         w.parquet(f"{run_dir}/{name}")
-    marker = spark.createDataFrame([(json.dumps({"committed_at": dt.datetime.utcnow().isoformat(),
+    marker = spark.createDataFrame([(json.dumps({"committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
                                                  **(meta or {})}),)], "v string")
     marker.coalesce(1).write.mode(mode).text(f"{run_dir}/{COMMIT_MARKER}")
     return {name: spark.read.parquet(f"{run_dir}/{name}").drop("day") for name in paths}

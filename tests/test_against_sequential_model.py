@@ -84,3 +84,34 @@ def test_admission_settles_within_round_limit(spark):
     df = orders(spark, [(i, i, [(5, 4, None)], 0.0, 1) for i in range(1, 8)])
     with pytest.raises(admission.AdmissionDidNotSettle):
         admission.admit(spark, df, t.medicines, t.medicine_batches, t.staff, AS_OF, max_rounds=0)
+
+
+@pytest.mark.parametrize("sequence", ["ordered_at", "received_at"])
+def test_per_day_posting_matches_day_by_day_model(spark, real, sequence):
+    """Each order judged on its own day in one pass equals replaying orders one by one."""
+    t, raw = real
+    want, draws, balances = model.post(raw["order_requests"], raw["medicines"], raw["medicine_batches"],
+                                       raw["staff"], lambda o: o[sequence].date(),
+                                       order_key=(sequence, "order_id"))
+    run = posting.post(spark, t, t.order_requests, None, sequence=sequence)
+    got = {r.order_id: (r.status, r.reason, r.total_amount) for r in run.outcomes.collect()}
+    assert got == {k: (v["status"], v["reason"], v["total_amount"]) for k, v in want.items()}
+    assert {r.batch_id: r.quantity_available for r in run.batches.collect()} == balances
+    assert run.bill_items.count() == len(draws)
+
+
+def test_expired_batches_stop_serving_on_later_days(spark):
+    """Made-up orders across the expiry of batch 6 (medicine 5, expires 2026-06-20)."""
+    t = seed(spark)
+    specs = [(1, 0, [(5, 4, None)], 0.0, 1),            # 2026-06-19: 4 of 15 sold
+             (2, 60 * 24, [(5, 4, None)], 0.0, 1),       # 2026-06-20: expiry day, still sellable
+             (3, 60 * 48, [(5, 1, None)], 0.0, 1),       # 2026-06-21: expired, nothing left
+             (4, 60 * 48, [(1, 120, None), (1, 20, 2)], 0.0, 1)]
+    df = orders(spark, specs)
+    want, _, balances = model.post(_rows(df), _rows(t.medicines), _rows(t.medicine_batches),
+                                   _rows(t.staff), lambda o: o["ordered_at"].date())
+    run = posting.post(spark, t, df, None)
+    got = {r.order_id: (r.status, r.reason) for r in run.outcomes.collect()}
+    assert got == {k: (v["status"], v["reason"]) for k, v in want.items()}
+    assert got[3] == ("rejected", "insufficient_stock")
+    assert {r.batch_id: r.quantity_available for r in run.batches.collect()} == balances
