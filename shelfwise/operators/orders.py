@@ -180,3 +180,57 @@ def allocate_pinned(orders: DataFrame, batches: DataFrame, as_of) -> DataFrame:
             .select("order_id", "line_no", "medicine_id", "batch_id",
                     F.col("drawn").alias("quantity"), F.col("price").alias("unit_price"),
                     (F.col("drawn") * F.col("price")).cast(MONEY).alias("line_total")))
+
+
+# Reference SQL (DuckDB, tables as views) used by the tests; ``{as_of}`` is filled in.
+_SUPPLY_SQL = """
+sup AS (SELECT batch_id, medicine_id, quantity_available AS available,
+               CAST(round(CAST(unit_price AS DECIMAL(38,9)), 2) AS DECIMAL(18,2)) AS price,
+               SUM(quantity_available) OVER (PARTITION BY medicine_id ORDER BY exp, batch_id) AS s_after
+        FROM (SELECT *, CASE WHEN regexp_full_match(expiry_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                             THEN try_cast(expiry_date AS DATE) END AS exp FROM medicine_batches)
+        WHERE quantity_available > 0 AND exp >= DATE '{as_of}'),
+o AS (SELECT DISTINCT ON (order_id) order_id, ordered_at, lines FROM order_requests),
+l AS (SELECT order_id, ordered_at, CAST(generate_subscripts(lines, 1) AS INTEGER) AS line_no,
+             unnest(lines) AS line FROM o),
+lines AS (SELECT order_id, ordered_at, line_no, line.medicine_id AS medicine_id, line.quantity AS quantity,
+                 line.batch_id AS batch_id FROM l WHERE line.quantity > 0)
+"""
+
+ALLOCATE_FEFO_SQL = "WITH " + _SUPPLY_SQL + """,
+dem AS (SELECT *, SUM(quantity) OVER (PARTITION BY medicine_id ORDER BY ordered_at, order_id, line_no) AS d_after
+        FROM lines WHERE batch_id IS NULL OR batch_id = 0)
+SELECT d.order_id, d.line_no, d.medicine_id, s.batch_id,
+       CAST(least(d.d_after, s.s_after) - greatest(d.d_after - d.quantity, s.s_after - s.available) AS BIGINT)
+           AS quantity, s.price AS unit_price,
+       CAST((least(d.d_after, s.s_after) - greatest(d.d_after - d.quantity, s.s_after - s.available)) * s.price
+            AS DECIMAL(18,2)) AS line_total
+FROM dem d JOIN sup s ON s.medicine_id = d.medicine_id
+ AND least(d.d_after, s.s_after) > greatest(d.d_after - d.quantity, s.s_after - s.available)
+"""
+
+ALLOCATE_PINNED_SQL = "WITH " + _SUPPLY_SQL + """,
+p AS (SELECT l.*, s.available, s.price,
+             SUM(l.quantity) OVER (PARTITION BY l.batch_id ORDER BY l.ordered_at, l.order_id, l.line_no) AS asked
+      FROM lines l JOIN sup s ON s.batch_id = l.batch_id AND s.medicine_id = l.medicine_id
+      WHERE l.batch_id IS NOT NULL AND l.batch_id <> 0),
+t AS (SELECT *, greatest(0, least(asked, available) - least(asked - quantity, available)) AS drawn FROM p)
+SELECT order_id, line_no, medicine_id, batch_id, CAST(drawn AS BIGINT) AS quantity, price AS unit_price,
+       CAST(drawn * price AS DECIMAL(18,2)) AS line_total
+FROM t WHERE drawn > 0
+"""
+
+VALIDATE_ORDER_REQUESTS_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM order_requests)
+SELECT order_id, len(r) = 0 AS is_valid, r AS reasons,
+       COALESCE(customer_name, 'Walk-in Customer') AS customer_name, COALESCE(customer_email, '') AS customer_email,
+       COALESCE(customer_phone, '') AS customer_phone, CAST(COALESCE(created_by, 2) AS BIGINT) AS created_by,
+       CAST(COALESCE(round(CAST(discount AS DECIMAL(38,9)), 2), 0) AS DECIMAL(18,2)) AS discount,
+       COALESCE(payment_method, 'Cash') AS payment_method
+FROM (SELECT *, list_sort(list_filter([
+        CASE WHEN len(COALESCE(lines, [])) = 0 THEN 'empty_cart' END,
+        CASE WHEN len(list_filter(COALESCE(lines, []), lambda x: x.quantity IS NULL OR x.quantity <= 0)) > 0
+             THEN 'invalid_quantity' END,
+        CASE WHEN len(list_filter(COALESCE(lines, []), lambda x: x.medicine_id IS NULL)) > 0
+             THEN 'missing_medicine' END], lambda x: x IS NOT NULL)) AS r FROM o)
+"""

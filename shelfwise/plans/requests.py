@@ -311,3 +311,22 @@ def apply_staff_requests(t, requests: DataFrame) -> tuple[dict[str, DataFrame],
                          .otherwise(1 - first_flip).cast("bigint"))
              .select(*cols))
     return {"staff": staff}, outcomes
+
+
+# Reference SQL (DuckDB, tables as views) used by the tests.
+VALIDATE_BATCH_REQUESTS_SQL = """
+WITH r AS (SELECT *,
+             CASE WHEN regexp_full_match(date_of_adding, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN try_cast(date_of_adding AS DATE) END AS added,
+             CASE WHEN regexp_full_match(expiry_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN try_cast(expiry_date AS DATE) END AS expiry
+           FROM batch_requests),
+v AS (SELECT *, list_sort(list_filter([
+        CASE WHEN added IS NULL THEN 'invalid_date_of_adding' END,
+        CASE WHEN expiry IS NULL THEN 'invalid_expiry_date' END,
+        CASE WHEN quantity_available < 0 THEN 'negative_quantity' END,
+        CASE WHEN unit_price < 0 THEN 'negative_price' END], lambda x: x IS NOT NULL)) AS reasons FROM r)
+SELECT request_seq, len(reasons) = 0 AS is_valid, reasons, added AS date_of_adding, expiry AS expiry_date,
+       COALESCE(supplier, '') AS supplier, CAST(COALESCE(created_by, 1) AS BIGINT) AS created_by
+FROM v
+"""
