@@ -41,7 +41,7 @@ from shelfwise.functions import as_date
 from shelfwise.operators.orders import DEFAULT_ORDER_USER, is_pinned, supply
 from shelfwise.operators.sequence import running_sum
 from shelfwise.operators.stock import distinct_orders
-from shelfwise.session import stage
+from shelfwise.session import drop_staged, stage
 
 MAX_ROUNDS = 10_000
 
@@ -321,7 +321,8 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
                           .otherwise(F.lit(UNDECIDED)).alias("status"))
                   .observe(progress, F.count(F.when(F.col("status") == UNDECIDED, 1)).alias("n")))
         started = time.monotonic()
-        status = stage(status, f"admission-status-{rounds}")
+        previous, status = status, stage(status, f"admission-status-{rounds}")
+        drop_staged(previous)
         undecided = progress.get["n"]
         log.info("admission round %d: %d undecided, %.1fs", rounds, undecided,
                  time.monotonic() - started)

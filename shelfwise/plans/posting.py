@@ -113,7 +113,9 @@ def post(spark: SparkSession, t, orders: DataFrame, as_of, chunk: str = "day",
 
     # Bill numbers: INV-yyyyMMddHHmmss, then -2, -3, ... after stored or earlier bills in that second.
     acc = acc.withColumn("_base", F.concat(F.lit("INV-"), F.date_format("created_at", "yyyyMMddHHmmss")))
+    # Only the seconds in which new bills fall are counted among the stored bills.
     stored_seconds = (t.bills.select(F.substring("bill_no", 1, 18).alias("_base"))
+                      .join(acc.select("_base").distinct(), "_base", "left_semi")
                       .groupBy("_base").agg(F.count(F.lit(1)).alias("_stored")))
     same_second = Window.partitionBy("_base").orderBy(*order_seq)
     acc = (acc.join(stored_seconds, "_base", "left")

@@ -88,3 +88,15 @@ def stage(df, label: str):
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def drop_staged(df) -> None:
+    """Delete the folder behind a DataFrame returned by :func:`stage` in this run."""
+    paths = df.inputFiles()
+    if not paths:
+        return
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(paths[0]).getParent()
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(folder, True)
