@@ -16,7 +16,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import alerts, audits, exports, history, invoices, orders, sales, stock
+from shelfwise.operators import (alerts, audits, exports, history, invoices, orders, reports, sales,
+                                 stock)
 from shelfwise.plans import admission, posting, requests
 from shelfwise.session import new_run_dir
 from shelfwise.sources import load, loading
@@ -100,6 +101,18 @@ def pending_demand_shortfall(spark: SparkSession, root: str, as_of=REPORT_DAY) -
     return stock.pending_demand_shortfall(t.order_requests, t.medicines, t.medicine_batches, as_of)
 
 
+def expiry_write_off(spark: SparkSession, root: str, as_of=REPORT_DAY) -> DataFrame:
+    """Units and value lost to expiry per medicine and expiry month."""
+    t = load(spark, root)
+    return reports.expiry_write_off(t.medicine_batches, t.medicines, as_of)
+
+
+def supplier_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Batches, units received, sold and on hand per supplier."""
+    t = load(spark, root)
+    return reports.supplier_summary(t.medicine_batches, t.stock_movements, t.bill_items)
+
+
 # ---------------------------------------------------------------- sales reports
 
 def sales_summary(spark: SparkSession, root: str, as_of=REPORT_DAY, start=None, end=None) -> DataFrame:
