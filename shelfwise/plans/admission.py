@@ -314,6 +314,7 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
         verdict = fits.groupBy("order_id").agg(F.bool_and("fit_a").alias("ok_a"),
                                                F.bool_and("fit_u").alias("ok_u"))
         progress = Observation(f"admission-round-{rounds}")
+        previous = status
         status = (status.join(verdict, "order_id", "left")
                   .select("order_id", F.when(F.col("status") != UNDECIDED, F.col("status"))
                           .when(~F.col("ok_a"), F.lit(REJECTED))
@@ -321,7 +322,7 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
                           .otherwise(F.lit(UNDECIDED)).alias("status"))
                   .observe(progress, F.count(F.when(F.col("status") == UNDECIDED, 1)).alias("n")))
         started = time.monotonic()
-        previous, status = status, stage(status, f"admission-status-{rounds}")
+        status = stage(status, f"admission-status-{rounds}")
         drop_staged(previous)
         undecided = progress.get["n"]
         log.info("admission round %d: %d undecided, %.1fs", rounds, undecided,

@@ -91,9 +91,13 @@ def stage(df, label: str):
 
 
 def drop_staged(df) -> None:
-    """Delete the folder behind a DataFrame returned by :func:`stage` in this run."""
+    """Delete the folder behind a DataFrame returned by :func:`stage` in this run.
+
+    Only a plain read of one staged folder qualifies; anything else is left alone.
+    """
     paths = df.inputFiles()
-    if not paths:
+    folders = {p.rsplit("/", 1)[0] for p in paths}
+    if len(folders) != 1:
         return
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
