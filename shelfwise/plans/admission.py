@@ -125,15 +125,15 @@ def _own_sums(lines: DataFrame) -> DataFrame:
     own = (lines.withColumn("own_f", F.sum("fq").over(by_med))
            .withColumn("own_p", F.sum("pq").over(by_med))
            .withColumn("own_pb", F.when(F.col("pinned"), F.sum("pq").over(by_batch))))
-    # Pinned units of the same order on batches ranked at or below this line's batch, so far.
-    pins = lines.where(F.col("pinned") & F.col("rank").isNotNull()).select(
-        "order_id", "medicine_id", F.col("line_no").alias("p_line"), F.col("rank").alias("p_rank"),
-        F.col("pq").alias("p_q"))
-    mine = (lines.where(F.col("pinned") & F.col("rank").isNotNull())
-            .select("order_id", "medicine_id", "line_no", "rank")
-            .join(pins, ["order_id", "medicine_id"])
-            .where((F.col("p_line") <= F.col("line_no")) & (F.col("p_rank") <= F.col("rank")))
-            .groupBy("order_id", "line_no").agg(F.sum("p_q").alias("own_pk")))
+    # Pinned units of the same order on batches ranked at or below this line's batch, so
+    # far: each pinned line counts once for every rank at or above its own, and a running
+    # sum per (order, medicine, rank) is read at the line's own rank.
+    ranks = (lines.where(F.col("pinned") & F.col("rank").isNotNull())
+             .select("order_id", "medicine_id", "line_no", "rank", "pq",
+                     F.explode(F.sequence(F.col("rank"), F.col("K").cast("int"))).alias("k")))
+    by_rank = Window.partitionBy("order_id", "medicine_id", "k").orderBy("line_no")
+    mine = (ranks.withColumn("own_pk", F.sum("pq").over(by_rank))
+            .where(F.col("k") == F.col("rank")).select("order_id", "line_no", "own_pk"))
     return own.join(mine, ["order_id", "line_no"], "left")
 
 
