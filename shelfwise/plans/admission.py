@@ -114,7 +114,9 @@ def prepare(orders: DataFrame, medicines: DataFrame, batches: DataFrame, staff:
         # The day after each expiry date: batches ranked up to ``level`` are gone from then on.
         points = (sup.groupBy("medicine_id", "expiry")
                   .agg(F.max("rank").alias("level"), F.max("supply_after").alias("R_level"))
-                  .select("medicine_id", F.date_add("expiry", 1).alias("day_at"), "level", "R_level"))
+                  .join(totals.select("medicine_id", "K"), "medicine_id")
+                  .select("medicine_id", F.date_add("expiry", 1).alias("day_at"), "level", "K",
+                          "R_level"))
     return heads, lines, sup, points
 
 
@@ -126,14 +128,16 @@ def _own_sums(lines: DataFrame) -> DataFrame:
            .withColumn("own_p", F.sum("pq").over(by_med))
            .withColumn("own_pb", F.when(F.col("pinned"), F.sum("pq").over(by_batch))))
     # Pinned units of the same order on batches ranked at or below this line's batch, so
-    # far: each pinned line counts once for every rank at or above its own, and a running
-    # sum per (order, medicine, rank) is read at the line's own rank.
-    ranks = (lines.where(F.col("pinned") & F.col("rank").isNotNull())
-             .select("order_id", "medicine_id", "line_no", "rank", "pq",
-                     F.explode(F.sequence(F.col("rank"), F.col("K").cast("int"))).alias("k")))
-    by_rank = Window.partitionBy("order_id", "medicine_id", "k").orderBy("line_no")
-    mine = (ranks.withColumn("own_pk", F.sum("pq").over(by_rank))
-            .where(F.col("k") == F.col("rank")).select("order_id", "line_no", "own_pk"))
+    # far: a fold over the order's own pinned lines of the medicine (at most the cart).
+    mine_w = Window.partitionBy("order_id", "medicine_id")
+    pins = F.collect_list(F.when(F.col("pinned") & F.col("rank").isNotNull(),
+                                 F.struct("line_no", "rank", "pq"))).over(mine_w)
+    mine = (lines.withColumn("_pins", pins)
+            .where(F.col("pinned") & F.col("rank").isNotNull())
+            .withColumn("own_pk", F.aggregate(
+                F.filter("_pins", lambda x: (x["line_no"] <= F.col("line_no")) & (x["rank"] <= F.col("rank"))),
+                F.lit(0).cast("bigint"), lambda acc, x: acc + x["pq"]))
+            .select("order_id", "line_no", "own_pk"))
     return own.join(mine, ["order_id", "line_no"], "left")
 
 
@@ -150,9 +154,11 @@ def demand_stream(lines: DataFrame, points: DataFrame | None = None) -> DataFram
 
     ``kind`` m: every line, keyed by medicine (FEFO and pinned units so far).
     ``kind`` b: pinned lines, keyed by batch (pinned units on that batch so far).
-    ``kind`` k: each pinned line once per rank k at or above its batch's rank, keyed by
-    (medicine, k), so the sum at k = its own rank is the pinned units on batches ranked
-    at or below it.
+    ``kind`` k: pinned units on batches ranked at or below a given rank, by dyadic blocks
+    of ranks keyed by (medicine, level, block). Each pinned line adds its units to one
+    block per level (``tie`` 0) and reads the blocks that tile ranks 1 to its own rank,
+    after its own addition (``tie`` 1). Rows grow with the logarithm of a
+    medicine's batch count, not with the count itself.
     Expiry points (when orders are judged per day) enter the m and k streams at the start
     of their day with no units, so the sums there give the demand before that day.
     Static facts for the tests ride along on the ``m`` rows only.
@@ -163,29 +169,64 @@ def demand_stream(lines: DataFrame, points: DataFrame | None = None) -> DataFram
     keep = ["order_id", "seq_at", "day_at", "line_no", "fq", "pq", "rank"]
     extra = [F.lit(False).alias("is_point"), F.lit(None).cast("bigint").alias("R_level")]
     m = base.select(*keep, F.lit("m").alias("kind"), F.col("medicine_id").alias("k1"),
-                    F.lit(0).alias("k2"), *facts, *extra)
+                    F.lit(0).alias("k2"), F.lit(0).cast("bigint").alias("k3"), F.lit(0).alias("tie"),
+                    *facts, *extra)
     nulls = [F.lit(None).cast(base.schema[c].dataType).alias(c) for c in facts]
-    pins = base.where(F.col("pinned") & F.col("rank").isNotNull())
+    # Pinned lines that can draw at all: a sellable batch of the line's own medicine.
+    pins = base.where(F.col("pinned") & F.col("rank").isNotNull() & F.col("pin_ok"))
     b = pins.select(*keep, F.lit("b").alias("kind"), F.col("batch_id").alias("k1"),
-                    F.lit(0).alias("k2"), *nulls, *extra)
-    k = pins.select(*keep, F.lit("k").alias("kind"), F.col("medicine_id").alias("k1"),
-                    F.explode(F.sequence(F.col("rank"), F.col("K").cast("int"))).alias("k2"), *nulls,
-                    *extra)
-    out = m.unionByName(b).unionByName(k.withColumn("fq", F.lit(0).cast(k.schema["fq"].dataType)))
+                    F.lit(0).alias("k2"), F.lit(0).cast("bigint").alias("k3"), F.lit(0).alias("tie"),
+                    *nulls, *extra)
+    levels = _levels(F.col("K"))
+    # Each pinned line adds its units to one block per level of its medicine's ranks ...
+    add = (pins.select(*keep, F.col("medicine_id").alias("k1"),
+                       F.explode(F.sequence(F.lit(0), levels - 1)).alias("k2"))
+           .select(*keep, F.lit("k").alias("kind"), "k1", "k2",
+                   _shr(F.col("rank") - 1, F.col("k2")).cast("bigint").alias("k3"),
+                   F.lit(0).alias("tie"), *nulls, *extra))
+    # ... and reads, at its own rank, the blocks that tile ranks 1 to that rank.
+    ask = _prefix_blocks(pins.select(*keep, F.col("medicine_id").alias("k1"), "K",
+                                     F.col("rank").alias("_upto")))
+    ask = ask.select(*keep, F.lit("k").alias("kind"), "k1", "k2", "k3", F.lit(1).alias("tie"),
+                     *nulls, *extra).withColumn("pq", F.lit(0).cast("bigint"))
+    zero_f = F.lit(0).cast(base.schema["fq"].dataType)
+    out = (m.unionByName(b).unionByName(add.withColumn("fq", zero_f))
+           .unionByName(ask.withColumn("fq", zero_f)))
     if points is not None:
         p = points.select(F.lit(-1).cast("bigint").alias("order_id"),
                           F.lit(POINT_TIME).cast("timestamp_ntz").alias("seq_at"), "day_at",
                           F.lit(-1).alias("line_no"), F.lit(0).cast("bigint").alias("fq"),
                           F.lit(0).cast("bigint").alias("pq"), F.lit(None).cast("int").alias("rank"),
-                          F.col("medicine_id").alias("k1"), "level", "R_level")
-        point_m = p.select(*keep, F.lit("m").alias("kind"), "k1", F.lit(0).alias("k2"), *nulls,
+                          F.col("medicine_id").alias("k1"), "level", "K", "R_level")
+        point_m = p.select(*keep, F.lit("m").alias("kind"), "k1", F.lit(0).alias("k2"),
+                           F.lit(0).cast("bigint").alias("k3"), F.lit(0).alias("tie"), *nulls,
                            F.lit(True).alias("is_point"), "R_level")
-        point_k = p.select(*keep, F.lit("k").alias("kind"), "k1", F.col("level").cast("int").alias("k2"),
-                           *nulls, F.lit(True).alias("is_point"), "R_level")
-        out = out.unionByName(point_m).unionByName(point_k)
+        point_q = _prefix_blocks(p.withColumn("_upto", F.col("level").cast("int")))
+        point_q = point_q.select(*keep, F.lit("k").alias("kind"), "k1", "k2", "k3", F.lit(1).alias("tie"),
+                                 *nulls, F.lit(True).alias("is_point"), "R_level")
+        out = out.unionByName(point_m).unionByName(point_q)
     return out
 
 
+def _levels(k):
+    """Number of dyadic levels needed for ranks 1..k: the bit length of k."""
+    return F.length(F.bin(F.greatest(k, F.lit(1)).cast("bigint"))).cast("int")
+
+
+def _prefix_blocks(df: DataFrame) -> DataFrame:
+    """For each row, the dyadic blocks that tile ranks 1.._upto: level j (``k2``) and
+    block index (``k3``) for every bit j set in ``_upto``."""
+    levels = _levels(F.col("K"))
+    rows = df.select("*", F.explode(F.sequence(F.lit(0), levels - 1)).alias("k2"))
+    rows = rows.where(_shr(F.col("_upto"), F.col("k2")).bitwiseAND(F.lit(1)) == 1)
+    return rows.withColumn("k3", (_shr(F.col("_upto"), F.col("k2") + 1) * 2).cast("bigint"))
+
+
+def _shr(value, bits):
+    """``value >> bits`` with the shift taken from a column."""
+    return F.call_function("shiftright", value, bits)
+
+
 def fit_flags(stream: DataFrame, weights: DataFrame, per_day: bool = False) -> DataFrame:
     """Per line: fits against the ``w_a`` orders, and against the ``w_u`` orders.
 
@@ -198,10 +239,11 @@ def fit_flags(stream: DataFrame, weights: DataFrame, per_day: bool = False) -> D
     chunk = _stream_chunk()
     d = (stream.join(weights, "order_id", "left")
          .withColumn("w_a", F.coalesce("w_a", F.lit(0))).withColumn("w_u", F.coalesce("w_u", F.lit(0))))
-    d = running_sum(d, ["kind", "k1", "k2"], STREAM_ORDER, {
+    d = running_sum(d, ["kind", "k1", "k2", "k3"], [*STREAM_ORDER, "tie"], {
         "sa_f": F.col("fq") * F.col("w_a"), "su_f": F.col("fq") * F.col("w_u"),
         "sa_p": F.col("pq") * F.col("w_a"), "su_p": F.col("pq") * F.col("w_u")}, chunk)
-    d = d.where((F.col("kind") != "k") | (F.col("k2") == F.col("rank")) | F.col("is_point"))
+    # Of the rank-block rows only the reads (tie 1) are needed from here on.
+    d = d.where((F.col("kind") != "k") | (F.col("tie") == 1))
     rows = d.where(~F.col("is_point")).select(
         "order_id", "line_no", "kind", "sa_f", "su_f", "sa_p", "su_p",
         "R", "r_b", "R_le", "own_f", "own_p", "own_pb", "own_pk", "pinned", "available_medicine",
@@ -213,10 +255,12 @@ def fit_flags(stream: DataFrame, weights: DataFrame, per_day: bool = False) -> D
         pm = d.where(F.col("is_point") & (F.col("kind") == "m")).select(
             F.col("k1").alias("medicine_id"), "day_at", "R_level",
             F.col("sa_f").alias("pf_a"), F.col("su_f").alias("pf_u"))
-        pk = d.where(F.col("is_point") & (F.col("kind") == "k")).select(
-            F.col("k1").alias("medicine_id"), "day_at", F.col("sa_p").alias("pk_a"),
-            F.col("su_p").alias("pk_u"))
-        gains = (pm.join(pk, ["medicine_id", "day_at"])
+        pk = (d.where(F.col("is_point") & (F.col("kind") == "k"))
+              .groupBy(F.col("k1").alias("medicine_id"), "day_at")
+              .agg(F.sum("sa_p").alias("pk_a"), F.sum("su_p").alias("pk_u")))
+        gains = (pm.join(pk, ["medicine_id", "day_at"], "left")
+                 .withColumn("pk_a", F.coalesce("pk_a", F.lit(0)))
+                 .withColumn("pk_u", F.coalesce("pk_u", F.lit(0)))
                  .select("medicine_id", "day_at", F.lit(POINT_TIME).cast("timestamp_ntz").alias("seq_at"),
                          F.lit(-1).cast("bigint").alias("order_id"), F.lit(-1).alias("line_no"),
                          (F.col("R_level") - F.col("pk_a") - F.col("pf_a")).alias("g_a"),
@@ -241,7 +285,8 @@ def fit_flags(stream: DataFrame, weights: DataFrame, per_day: bool = False) -> D
          .agg(pick("m", "sa_f").alias("fa"), pick("m", "su_f").alias("fu"),
               pick("m", "sa_p").alias("pa"), pick("m", "su_p").alias("pu"),
               pick("b", "sa_p").alias("pba"), pick("b", "su_p").alias("pbu"),
-              pick("k", "sa_p").alias("pka"), pick("k", "su_p").alias("pku"),
+              F.sum(F.when(F.col("kind") == "k", F.col("sa_p"))).alias("pka"),
+              F.sum(F.when(F.col("kind") == "k", F.col("su_p"))).alias("pku"),
               F.coalesce(F.max("la"), F.lit(0)).alias("lost_a"),
               F.coalesce(F.max("lu"), F.lit(0)).alias("lost_u"),
               *[F.max(c).alias(c) for c in ("R", "r_b", "R_le", "own_f", "own_p", "own_pb",
