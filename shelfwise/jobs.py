@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import (alerts, audits, exports, history, invoices, orders, reports, sales,
                                  stock)
 from shelfwise.plans import admission, posting, requests
-from shelfwise.session import new_run_dir
+from shelfwise.session import new_run_dir, staging_scope
 from shelfwise.sources import load, loading
 from shelfwise.streaming import jobs as streams
 
@@ -386,9 +386,10 @@ def admit_orders(spark: SparkSession, root: str, as_of=REPORT_DAY) -> DataFrame:
 def post_orders(spark: SparkSession, root: str, as_of=REPORT_DAY, run_dir: str | None = None) -> DataFrame:
     """Post all sale requests as one run and return one outcome per order."""
     t = load(spark, root)
-    run = posting.post(spark, t, t.order_requests, as_of)
-    written = posting.commit_run(spark, run, run_dir or new_run_dir(spark, "post-orders"),
-                                 {"as_of": str(as_of)})
+    with staging_scope(spark):
+        run = posting.post(spark, t, t.order_requests, as_of)
+        written = posting.commit_run(spark, run, run_dir or new_run_dir(spark, "post-orders"),
+                                     {"as_of": str(as_of)})
     return written["outcomes"]
 
 
@@ -401,9 +402,10 @@ def post_orders_daily(spark: SparkSession, root: str, run_dir: str | None = None
     run_dir = run_dir or new_run_dir(spark, "post-orders-daily")
     if posting.is_committed(spark, run_dir):
         return spark.read.parquet(f"{run_dir}/outcomes")
-    run = posting.post(spark, t, t.order_requests, None, sequence="ordered_at")
-    return posting.commit_run(spark, run, run_dir, {"judged": "per order day"},
-                              by_day=True)["outcomes"]
+    with staging_scope(spark):
+        run = posting.post(spark, t, t.order_requests, None, sequence="ordered_at")
+        written = posting.commit_run(spark, run, run_dir, {"judged": "per order day"}, by_day=True)
+    return written["outcomes"]
 
 
 # ---------------------------------------------------------------- change requests

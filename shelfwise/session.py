@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -78,18 +80,49 @@ def local_path(path: str) -> str:
     return os.path.abspath(path)
 
 
+_scopes = threading.local()
+
+
 def stage(df, label: str):
     """Write ``df`` under the shared work root and read it back, cutting its lineage.
 
     Staged data lives in the cluster's checkpoint folder, so it survives the loss of any
-    executor, and Parquet statistics let adaptive execution size later joins.
+    executor, and Parquet statistics let adaptive execution size later joins. Inside
+    :func:`staging_scope` the folder is removed when the scope ends.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
     df.write.parquet(path)
+    for scope in getattr(_scopes, "stack", [])[-1:]:
+        scope.append(path)
     return spark.read.parquet(path)
 
 
+def _delete(spark, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+@contextmanager
+def staging_scope(spark):
+    """Remove every folder that :func:`stage` writes inside the block when it ends.
+
+    Use it around work whose results are written elsewhere before the block ends.
+    """
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    paths: list[str] = []
+    stack.append(paths)
+    try:
+        yield paths
+    finally:
+        stack.pop()
+        for path in paths:
+            _delete(spark, path)
+
+
 def drop_staged(df) -> None:
     """Delete the folder behind a DataFrame returned by :func:`stage` in this run.
 

@@ -24,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 from shelfwise.functions import MONEY, money
 from shelfwise.plans import posting
+from shelfwise.session import staging_scope
 from shelfwise.sources.tables import ALL_SCHEMAS, Tables, table_path
 
 GRAINS = {"hour": "1 hour", "day": "1 day"}
@@ -199,8 +200,9 @@ def start_stream_post_orders(spark: SparkSession, root: str, runs_dir: str, chec
         if outcomes:
             seen = reduce(lambda a, b: a.unionByName(b), outcomes).select("order_id")
             fresh = fresh.join(seen, "order_id", "left_anti")
-        run = posting.post(spark, current, fresh, None, sequence="received_at")
-        posting.commit_run(spark, run, epoch_dir, {"epoch": epoch_id}, replace_partial=True)
+        with staging_scope(spark):
+            run = posting.post(spark, current, fresh, None, sequence="received_at")
+            posting.commit_run(spark, run, epoch_dir, {"epoch": epoch_id}, replace_partial=True)
 
     orders = source_stream(spark, root, "order_requests", max_files)
     writer = (orders.writeStream.option("checkpointLocation", checkpoint_dir)
