@@ -166,7 +166,7 @@ def demand_stream(lines: DataFrame, points: DataFrame | None = None) -> DataFram
     facts = ["R", "r_b", "R_le", "own_f", "own_p", "own_pb", "own_pk", "pinned",
              "available_medicine", "usable"]
     base = lines.withColumn("usable", F.col("available_medicine") & F.col("pin_ok"))
-    keep = ["order_id", "seq_at", "day_at", "line_no", "fq", "pq", "rank"]
+    keep = ["order_id", "seq_at", "day_at", "line_no", "fq", "pq", "rank", "medicine_id"]
     extra = [F.lit(False).alias("is_point"), F.lit(None).cast("bigint").alias("R_level")]
     m = base.select(*keep, F.lit("m").alias("kind"), F.col("medicine_id").alias("k1"),
                     F.lit(0).alias("k2"), F.lit(0).cast("bigint").alias("k3"), F.lit(0).alias("tie"),
@@ -197,7 +197,7 @@ def demand_stream(lines: DataFrame, points: DataFrame | None = None) -> DataFram
                           F.lit(POINT_TIME).cast("timestamp_ntz").alias("seq_at"), "day_at",
                           F.lit(-1).alias("line_no"), F.lit(0).cast("bigint").alias("fq"),
                           F.lit(0).cast("bigint").alias("pq"), F.lit(None).cast("int").alias("rank"),
-                          F.col("medicine_id").alias("k1"), "level", "K", "R_level")
+                          "medicine_id", F.col("medicine_id").alias("k1"), "level", "K", "R_level")
         point_m = p.select(*keep, F.lit("m").alias("kind"), "k1", F.lit(0).alias("k2"),
                            F.lit(0).cast("bigint").alias("k3"), F.lit(0).alias("tie"), *nulls,
                            F.lit(True).alias("is_point"), "R_level")
@@ -344,6 +344,10 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
     candidates = status.where(F.col("status") == UNDECIDED).select("order_id")
     cand_stream = stage(demand_stream(lines.join(candidates, "order_id", "left_semi"), points),
                         "admission-stream")
+    # Which medicines each candidate order touches: a round only needs the medicines that
+    # still have an undecided order, since every line of such an order is on one of them.
+    touched = stage(cand_stream.where((F.col("kind") == "m") & ~F.col("is_point"))
+                    .select("order_id", "medicine_id").distinct(), "admission-touched")
 
     rounds = 0
     undecided = status.where(F.col("status") == UNDECIDED).count()
@@ -355,7 +359,9 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
         weights = status.select(
             "order_id", (F.col("status") == ACCEPTED).cast("int").alias("w_a"),
             (F.col("status") != REJECTED).cast("int").alias("w_u"))
-        fits = fit_flags(cand_stream, weights, per_day)
+        active = (touched.join(status.where(F.col("status") == UNDECIDED).select("order_id"),
+                               "order_id", "left_semi").select("medicine_id").distinct())
+        fits = fit_flags(cand_stream.join(active, "medicine_id", "left_semi"), weights, per_day)
         verdict = fits.groupBy("order_id").agg(F.bool_and("fit_a").alias("ok_a"),
                                                F.bool_and("fit_u").alias("ok_u"))
         progress = Observation(f"admission-round-{rounds}")
