@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.words import iter_words, mix, shingles
+from shelfwise.llm.words import distinct, iter_words, mix, shingles
 from shelfwise.session import stage
 
 THRESHOLD_PERCENT = 75
@@ -69,9 +69,7 @@ def _text_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for words in iter_words(batch.column("text")):
             hashes, bounds = shingles(words)
             for k, row in enumerate(words.rows):
-                own = np.sort(hashes[bounds[k]:bounds[k + 1]])
-                if len(own) > 1:
-                    own = own[np.concatenate([[True], own[1:] != own[:-1]])]
+                own = distinct(hashes[bounds[k]:bounds[k + 1]])
                 key = mix(np.array([(mix(own + np.uint64(len(own)))).sum(dtype=np.uint64)]))[0]
                 yield batch, row, own, key
 

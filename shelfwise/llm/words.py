@@ -35,6 +35,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; by sorting, which beats hashing on short integer arrays."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 class _Powers:
     """Powers of the hash base and of its inverse, extended as longer slices come."""
 
