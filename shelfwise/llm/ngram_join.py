@@ -11,9 +11,9 @@ is a grouped prefix join:
    shingles that no other node holds links with nothing and is done.
 3. Remaining nodes with the same prefix and the same size form one group. Group pairs come
    from shared prefix shingles; pairs whose sizes rule a link out are filtered.
-4. Group pairs are expanded and members verified exactly: first each group against one
-   partner, which joins up most copies; then every pair whose members are still in
-   different components. Pairs within a component cannot change it and are never built, so
+4. Group pairs are expanded and members verified exactly: first each group against a few
+   partners, one a turn, which joins up most copies; then every pair whose members are still
+   in different components. Pairs within a component cannot change it and are never built, so
    thousands of copies of one text do not cost their square.
 
 Shingles and sets are compared by 64-bit hashes. Steps 1 to 3 move packed arrays rather
@@ -37,6 +37,8 @@ THRESHOLD_PERCENT = 75
 FLUSH_SHINGLES = 1_500_000
 RESIDUE_BITS = np.uint64(40)
 TOKEN_BYTES = 6
+#: Turns in which nodes outside their lists' main component are tried against one member of it.
+PARTNER_TURNS = 2
 
 _PACKED = "bucket int, nodes binary, sizes binary, counts binary, low binary, high binary"
 
@@ -214,6 +216,10 @@ def prefix_length(size, percent: int):
     return size - (size * percent + 99) // 100 + 1
 
 
+def prefix_length_column(size, percent: int):
+    return size - F.ceil(size * percent / 100) + 1
+
+
 def _prefixes(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     nodes, sizes, tokens, freqs = [], [], [], []
     for batch in batches:
@@ -264,36 +270,70 @@ def _links(records: DataFrame, percent: int) -> DataFrame:
                    "groups")
     members = stage(keyed.select("node", *same).join(groups.select(*same, "group"), same)
                     .select("node", "group", "size"), "members")
-    postings = stage(groups.select("group", "size", F.explode("prefix").alias("token")), "postings")
-
-    heads = postings.groupBy("token").agg(F.min("group").alias("head"), F.count("*").alias("n")).where("n > 1")
-    partner = (postings.join(heads, "token").where(F.col("group") != F.col("head"))
-               .groupBy("group", "head").agg(F.count("*").alias("hits"))
-               .groupBy("group").agg(F.max_by("head", F.struct("hits", "head")).alias("b")))
-    partner = (members.join(partner, "group").select(F.col("node").alias("a"), "b")
-               .union(members.where("node != group").select(F.col("node").alias("a"), F.col("group").alias("b"))))
-    first = stage(_verified(partner.distinct(), records, percent), "links")
-
-    part = connected_components(first)
-    placed = stage(members.join(part, "node", "left")
-                   .withColumn("component", F.coalesce("component", "node")), "placed")
-    return first.union(_verified(_open_pairs(placed, postings, percent), records, percent))
+    postings = _postings(groups, percent)
+    links = stage(_verified(members.where("node != group").select(
+        F.col("node").alias("a"), F.col("group").alias("b")), records, percent), "links")
+    for turn in range(PARTNER_TURNS):
+        _, spread = _spread(members, postings, links)
+        links = stage(links.union(_verified(_partners(spread, turn), records, percent)), "links")
+    placed, spread = _spread(members, postings, links)
+    return links.union(_verified(_open_pairs(placed, spread, percent), records, percent))
+
+
+def _postings(groups: DataFrame, percent: int) -> DataFrame:
+    """``group, size, token, at``: where each group has its shared prefix shingles.
+
+    The shingles of one passage tend to have the same groups. Of shingles with equal lists
+    only the first in order stays: the others would find the same pairs again.
+    """
+    lead = prefix_length_column(F.col("size"), percent) - F.size("prefix")
+    all_ = stage(groups.select("group", "size", lead.alias("lead"), F.posexplode("prefix").alias("k", "token"))
+                 .select("group", "size", "token", (F.col("lead") + F.col("k")).alias("at")), "postings")
+    lists = all_.groupBy("token").agg(
+        F.count("*").alias("n"), F.sum("at").alias("place"), F.bit_xor(F.xxhash64("group")).alias("x"),
+        F.bit_xor(F.xxhash64("group", F.lit(1))).alias("y")).where("n > 1")
+    first = lists.groupBy("n", "x", "y").agg(F.min_by("token", F.struct("place", "token")).alias("token"))
+    return stage(all_.join(first.select("token"), "token", "left_semi"), "postings")
+
 
+def _spread(members: DataFrame, postings: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every node's component, and the lists that still span several components.
 
-def _open_pairs(placed: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
-    """Node pairs of different components that share a prefix shingle and fit in size."""
-    spread = postings.select("group", "token").join(
-        placed.groupBy("group", "component", "size").agg(F.count("*").alias("n")), "group")
-    parts = spread.groupBy("token", "component").agg(F.sum("n").alias("n"))
+    A list has a row per group and component, with one of their nodes, and names its main
+    component, the one with the most nodes.
+    """
+    placed = stage(members.join(connected_components(links), "node", "left")
+                   .withColumn("component", F.coalesce("component", "node")), "placed")
+    lists = postings.join(placed.groupBy("group", "component").agg(
+        F.count("*").alias("n"), F.min("node").alias("node")), "group")
+    parts = lists.groupBy("token", "component").agg(F.sum("n").alias("n"))
     main = (parts.groupBy("token").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                        F.count("*").alias("parts")).where("parts > 1").select("token", "main"))
-    spread = stage(spread.join(main, "token"), "spread")
-    left = spread.where(F.col("component") != F.col("main")).select(
-        "token", F.col("group").alias("g"), F.col("component").alias("c"), F.col("size").alias("s"))
+    return placed, stage(lists.join(main, "token"), "spread")
+
+
+def _partners(spread: DataFrame, turn: int) -> DataFrame:
+    """One partner from a main component for every node outside it, another one each turn."""
+    heads = (spread.where("component = main").groupBy("token")
+             .agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("b")))
+    return (spread.where("component != main").select("token", F.col("node").alias("a")).join(heads, "token")
+            .groupBy("a", "b").agg(F.count("*").alias("hits"))
+            .groupBy("a").agg(F.max_by("b", F.struct("hits", "b")).alias("b")))
+
+
+def _open_pairs(placed: DataFrame, spread: DataFrame, percent: int) -> DataFrame:
+    """Node pairs of different components that share a prefix shingle and may be similar.
+
+    If the shingle is the first that two sets share, what follows it bounds their overlap.
+    """
+    left = spread.where("component != main").select(
+        "token", F.col("group").alias("g"), F.col("component").alias("c"), F.col("size").alias("s"),
+        F.col("at").alias("p"))
+    most = F.least(F.col("size") - F.col("at"), F.col("s") - F.col("p"))
     pairs = left.join(spread, "token").where(
         (F.col("component") != F.col("c"))
         & ((F.col("component") == F.col("main")) | (F.col("component") > F.col("c")))
-        & (100 * F.least("size", "s") >= percent * F.greatest("size", "s"))
+        & (100 * most >= percent * (F.col("size") + F.col("s") - most))
     ).select("g", "c", F.col("group").alias("h"), F.col("component").alias("d")).distinct()
     a = placed.select(F.col("group").alias("g"), F.col("component").alias("c"), F.col("node").alias("a"))
     b = placed.select(F.col("group").alias("h"), F.col("component").alias("d"), F.col("node").alias("b"))
