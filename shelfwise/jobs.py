@@ -292,11 +292,10 @@ def audit_line_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_stock_rollup(spark: SparkSession, root: str, as_of=REPORT_DAY,
-                       published: DataFrame | None = None) -> DataFrame:
+                       stock: DataFrame | None = None) -> DataFrame:
     """Check a published stock table (by default, the one stock_on_hand publishes)."""
     t = load(spark, root)
-    if published is None:
-        published = stock.stock_on_hand(t.medicines, t.medicine_batches, as_of)
+    published = stock_on_hand(spark, root, as_of) if stock is None else stock
     return audits.audit_stock_rollup(t.medicines, t.medicine_batches, published, as_of)
 
 

@@ -85,24 +85,26 @@ def quote_lines(orders: DataFrame, batches: DataFrame, as_of) -> DataFrame:
     lines = order_lines(orders).where(F.col("quantity") > 0)
     sup = supply(batches, as_of)
     totals = supply_totals(sup)
-    unpinned = lines.where(~is_pinned()).select(
-        "order_id", "line_no", "medicine_id", "quantity",
-        F.lit(0).cast("bigint").alias("d_start"), F.col("quantity").alias("d_end"))
-    pairs = overlap_join(unpinned, sup.select(
+    # A price depends on medicine and quantity alone, and units beyond the supply cost nothing:
+    # each distinct quantity is priced once, up to the supply.
+    unpinned = (lines.where(~is_pinned()).select("order_id", "line_no", "medicine_id", "quantity")
+                .join(totals.select("medicine_id", "supply_total"), "medicine_id", "left")
+                .withColumn("taken", F.least("quantity", F.coalesce("supply_total", F.lit(0)))))
+    wanted = (unpinned.where("taken > 0").select("medicine_id", "taken").distinct()
+              .withColumn("d_start", F.lit(0).cast("bigint")))
+    costs = (overlap_join(wanted, sup.select(
         "medicine_id", "batch_id", "price", "supply_before", "supply_after"),
-        "medicine_id", ("d_start", "d_end"), ("supply_before", "supply_after"),
+        "medicine_id", ("d_start", "taken"), ("supply_before", "supply_after"),
         totals.select("medicine_id", "_w"))
-    fefo_cost = (pairs.groupBy("order_id", "line_no")
-                 .agg(F.sum(F.col("overlap") * F.col("price")).alias("cost"),
-                      F.sum("overlap").alias("taken")))
-    fefo = (unpinned.join(fefo_cost, ["order_id", "line_no"], "left")
+        .groupBy("medicine_id", "taken").agg(F.sum(F.col("overlap") * F.col("price")).alias("cost")))
+    fefo = (unpinned.join(costs, ["medicine_id", "taken"], "left")
             .select("order_id", "line_no", "medicine_id", "quantity",
                     F.coalesce("cost", F.lit(0)).cast(MONEY).alias("cost"),
-                    (F.col("quantity") - F.coalesce("taken", F.lit(0))).cast("bigint").alias("shortfall")))
+                    (F.col("quantity") - F.col("taken")).cast("bigint").alias("shortfall")))
     known = batches.select("batch_id", F.col("medicine_id").alias("batch_medicine"),
                            money("unit_price").alias("price"))
     pinned = (lines.where(is_pinned()).join(known, "batch_id", "left")
-              .withColumn("ok", F.col("batch_medicine").eqNullSafe(F.col("medicine_id")))
+              .withColumn("ok", F.col("batch_medicine") == F.col("medicine_id"))
               .select("order_id", "line_no", "medicine_id", "quantity",
                       F.when(F.col("ok"), F.col("quantity") * F.col("price")).cast(MONEY).alias("cost"),
                       F.when(F.col("ok"), F.lit(0)).cast("bigint").alias("shortfall")))

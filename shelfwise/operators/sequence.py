@@ -65,7 +65,7 @@ def assign_ids(df: DataFrame, order: list[Column | str], chunk: Column, start: C
     offsets = counts.select("_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     inner = Window.partitionBy("_chunk").orderBy(*order)
     start = F.lit(start) if isinstance(start, int) else start
-    return (d.join(F.broadcast(offsets), "_chunk")
+    return (d.join(offsets, "_chunk")
             .withColumn(name, (start + F.col("_off") + F.row_number().over(inner)).cast("bigint"))
             .drop("_chunk", "_off"))
 

@@ -43,15 +43,13 @@ from shelfwise.operators.sequence import running_sum
 from shelfwise.operators.stock import distinct_orders
 from shelfwise.session import drop_staged, stage
 
-MAX_ROUNDS = 10_000
-
 log = logging.getLogger(__name__)
 
 ACCEPTED, REJECTED, UNDECIDED = "accepted", "rejected", "undecided"
 
 
 class AdmissionDidNotSettle(RuntimeError):
-    """Raised when the round limit is reached; no partial answer is returned."""
+    """Raised if a round settles no order, which the fit test rules out."""
 
 
 def prepare(orders: DataFrame, medicines: DataFrame, batches: DataFrame, staff: DataFrame,
@@ -99,8 +97,11 @@ def prepare(orders: DataFrame, medicines: DataFrame, batches: DataFrame, staff:
     lines = (lines
              .join(active, "medicine_id", "left")
              .join(totals, "medicine_id", "left")
-             .join(pin_facts, "batch_id", "left")
              .withColumn("pinned", is_pinned())
+             # Most lines name no batch: they get keys that match none, spread over all tasks.
+             .withColumn("_batch", F.when(F.col("pinned"), F.col("batch_id"))
+                         .otherwise(-1 - F.pmod("order_id", F.lit(4096))))
+             .join(pin_facts.withColumnRenamed("batch_id", "_batch"), "_batch", "left").drop("_batch")
              .withColumn("available_medicine", F.coalesce("available_medicine", F.lit(False)))
              .withColumn("pin_ok", ~F.col("pinned") | (
                  F.col("batch_medicine").eqNullSafe(F.col("medicine_id"))
@@ -320,8 +321,7 @@ class Admission:
 
 
 def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches: DataFrame,
-          staff: DataFrame, as_of=None, max_rounds: int = MAX_ROUNDS,
-          sequence: str = "ordered_at") -> Admission:
+          staff: DataFrame, as_of=None, sequence: str = "ordered_at") -> Admission:
     """Decide every distinct order.
 
     With ``as_of`` every order is judged on that day; with ``as_of=None`` each order is
@@ -354,8 +354,6 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
     log.info("admission prepared: %d candidates, %.1fs", undecided, time.monotonic() - started)
     while undecided > 0:
         rounds += 1
-        if rounds > max_rounds:
-            raise AdmissionDidNotSettle(f"orders still undecided after {max_rounds} rounds")
         weights = status.select(
             "order_id", (F.col("status") == ACCEPTED).cast("int").alias("w_a"),
             (F.col("status") != REJECTED).cast("int").alias("w_u"))
@@ -375,7 +373,9 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
         started = time.monotonic()
         status = stage(status, f"admission-status-{rounds}")
         drop_staged(previous)
-        undecided = progress.get["n"]
+        before, undecided = undecided, progress.get["n"]
+        if undecided == before:
+            raise AdmissionDidNotSettle(f"round {rounds} settled none of {undecided} orders")
         log.info("admission round %d: %d undecided, %.1fs", rounds, undecided,
                  time.monotonic() - started)
 
@@ -383,18 +383,20 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
     weights = status.select("order_id", (F.col("status") == ACCEPTED).cast("int").alias("w_a"),
                             F.lit(0).alias("w_u"))
     final = stage(fit_flags(demand_stream(lines, points), weights, per_day), "admission-final")
-    decisions = stage(_with_reasons(status, heads, final), "admission-decisions")
+    decisions = stage(_with_reasons(status, heads, lines, final), "admission-decisions")
     log.info("admission reasons: %.1fs", time.monotonic() - started)
     return Admission(decisions, heads, lines, sup, final)
 
 
-def _with_reasons(status: DataFrame, heads: DataFrame, fits: DataFrame) -> DataFrame:
+def _with_reasons(status: DataFrame, heads: DataFrame, lines: DataFrame, fits: DataFrame) -> DataFrame:
     """Reason for each rejected order, judged against the final accepted set."""
-    first_fail = (fits.where(~F.col("fit_a"))
-                  .groupBy("order_id")
-                  .agg(F.min_by(F.when(~F.col("available_medicine"), F.lit("medicine_unavailable"))
-                                .otherwise(F.lit("insufficient_stock")), F.col("line_no"))
-                       .alias("line_reason")))
+    # Lines without a medicine have no running sums, so this reason comes from the lines.
+    unavailable = lines.where(~F.col("available_medicine")).select(
+        "order_id", "line_no", F.lit("medicine_unavailable").alias("line_reason"))
+    short = fits.where(~F.col("fit_a") & F.col("available_medicine")).select(
+        "order_id", "line_no", F.lit("insufficient_stock"))
+    first_fail = (unavailable.union(short).groupBy("order_id")
+                  .agg(F.min_by("line_reason", "line_no").alias("line_reason")))
     return (status.join(heads.select("order_id", "empty_cart", "bad_quantity", "user_known"), "order_id")
             .join(first_fail, "order_id", "left")
             .select("order_id", "status",

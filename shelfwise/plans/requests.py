@@ -135,7 +135,7 @@ def _blank(c: str):
 def apply_medicine_requests(t, requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Catalogue additions, edits, active-flag toggles and deletions, in request order."""
     meds = t.medicines
-    invalid = _blank("name") | (F.col("reorder_level") < 0)
+    invalid = _blank("name") | F.coalesce(F.col("reorder_level") < 0, F.lit(False))
     r = requests.withColumn("_invalid", invalid)
     start = _max(meds, "medicine_id")
     adds = assign_ids(r.where((F.col("action") == "add") & ~F.col("_invalid"))

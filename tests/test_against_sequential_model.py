@@ -59,8 +59,8 @@ def _random_orders(rng: random.Random, n: int):
     for i in range(1, n + 1):
         lines = []
         for _ in range(rng.randint(1, 3)):
-            med = rng.randint(1, 5)
-            pin = rng.choice([None, None, 0, rng.randint(1, 6)])
+            med = rng.choice([1, 2, 3, 4, 5, 1, 2, 3, None])
+            pin = rng.choice([None, None, 0, rng.randint(1, 7)])
             lines.append((med, rng.randint(1, 40), pin))
         specs.append((i, rng.randint(0, 50), lines, float(rng.randint(0, 30)), rng.choice([1, 2, None])))
     return specs
@@ -79,13 +79,6 @@ def test_random_contended_orders_match_model(spark, seed_value):
     assert {r.batch_id: r.quantity_available for r in run.batches.collect()} == balances
 
 
-def test_admission_settles_within_round_limit(spark):
-    t = seed(spark)
-    df = orders(spark, [(i, i, [(5, 4, None)], 0.0, 1) for i in range(1, 8)])
-    with pytest.raises(admission.AdmissionDidNotSettle):
-        admission.admit(spark, df, t.medicines, t.medicine_batches, t.staff, AS_OF, max_rounds=0)
-
-
 @pytest.mark.parametrize("sequence", ["ordered_at", "received_at"])
 def test_per_day_posting_matches_day_by_day_model(spark, real, sequence):
     """Each order judged on its own day in one pass equals replaying orders one by one."""
@@ -101,12 +94,12 @@ def test_per_day_posting_matches_day_by_day_model(spark, real, sequence):
 
 
 def test_expired_batches_stop_serving_on_later_days(spark):
-    """Made-up orders across the expiry of batch 6 (medicine 5, expires 2026-06-20)."""
+    """Made-up orders across the expiry of batch 5 (medicine 3, expires 2026-03-11)."""
     t = seed(spark)
-    specs = [(1, 0, [(5, 4, None)], 0.0, 1),            # 2026-06-19: 4 of 15 sold
-             (2, 60 * 24, [(5, 4, None)], 0.0, 1),       # 2026-06-20: expiry day, still sellable
-             (3, 60 * 48, [(5, 1, None)], 0.0, 1),       # 2026-06-21: expired, nothing left
-             (4, 60 * 48, [(1, 120, None), (1, 20, 2)], 0.0, 1)]
+    specs = [(1, 0, [(3, 4, None)], 0.0, 1),            # 2026-03-10: 4 of 9 sold
+             (2, 60 * 24, [(3, 4, None)], 0.0, 1),       # 2026-03-11: expiry day, still sellable
+             (3, 60 * 48, [(3, 1, None)], 0.0, 1),       # 2026-03-12: expired, nothing left
+             (4, 60 * 48, [(1, 40, None), (1, 20, 2)], 0.0, 1)]
     df = orders(spark, specs)
     want, _, balances = model.post(_rows(df), _rows(t.medicines), _rows(t.medicine_batches),
                                    _rows(t.staff), lambda o: o["ordered_at"].date())

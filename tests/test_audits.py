@@ -14,8 +14,8 @@ from shelfwise.plans import posting
 def clean(spark):
     """The seed shop after two posted sales, as stored tables."""
     t = seed(spark)
-    run = posting.post(spark, t, orders(spark, [(1, 0, [(1, 120, None)], 10.0, 1),
-                                                (2, 5, [(3, 7, None), (4, 2, 5)], 0.0, 2)]), AS_OF)
+    run = posting.post(spark, t, orders(spark, [(1, 0, [(1, 40, None)], 10.0, 1),
+                                                (2, 5, [(2, 7, None), (4, 2, 6)], 0.0, 2)]), AS_OF)
     t = posting.with_run(t, {"bills": run.bills, "bill_items": run.bill_items,
                              "stock_movements": run.movements, "medicine_batches": run.batches})
     return t.replace(**{n: spark.createDataFrame(t[n].collect(), t[n].schema)
@@ -65,19 +65,19 @@ def test_domains(clean):
 
 
 def test_unique(clean):
-    t = _edit(clean, "staff", "user_id = 2", username="asha")
+    t = _edit(clean, "staff", "user_id = 2", username="mira")
     found = _found(audits.audit_unique(t))
-    assert found == {("unique", "staff", "asha", "username", "2")}
+    assert found == {("unique", "staff", "mira", "username", "2")}
     first = t.bills.orderBy("bill_id").first().bill_no
     t = _edit(t, "bills", "true", bill_no=first)
     assert ("unique", "bills", first, "bill_no", "2") in _found(audits.audit_unique(t))
 
 
 def test_ledger_modes(clean):
-    raised = _edit(clean, "medicine_batches", "batch_id = 4", quantity_available=114)
-    lowered = _edit(clean, "medicine_batches", "batch_id = 4", quantity_available=112)
+    raised = _edit(clean, "medicine_batches", "batch_id = 1", quantity_available=34)
+    lowered = _edit(clean, "medicine_batches", "batch_id = 1", quantity_available=32)
     assert _found(audits.audit_ledger(raised.medicine_batches, raised.stock_movements)) == {
-        ("ledger", "medicine_batches", "4", "113", "114")}
+        ("ledger", "medicine_batches", "1", "33", "34")}
     assert audits.audit_ledger(raised.medicine_batches, raised.stock_movements, strict=False).count() == 1
     assert audits.audit_ledger(lowered.medicine_batches, lowered.stock_movements).count() == 1
     assert audits.audit_ledger(lowered.medicine_batches, lowered.stock_movements, strict=False).count() == 0
@@ -97,9 +97,9 @@ def test_stock_rollup_counts_only_unexpired(spark, clean):
     wrong = stock.stock_on_hand(clean.medicines, clean.medicine_batches, AS_OF).withColumn(
         "total_stock", F.when(F.col("medicine_id") == 5, F.col("total_stock") + 1).otherwise(F.col("total_stock")))
     found = _found(audits.audit_stock_rollup(clean.medicines, clean.medicine_batches, wrong, AS_OF))
-    assert found == {("stock_rollup", "stock", "5", "15", "16")}
+    assert found == {("stock_rollup", "stock", "5", "14", "15")}
     missing = wrong.where("medicine_id <> 2")
-    assert ("stock_rollup", "stock", "2", "80", "missing") in _found(
+    assert ("stock_rollup", "stock", "2", "33", "missing") in _found(
         audits.audit_stock_rollup(clean.medicines, clean.medicine_batches, missing, AS_OF))
 
 
@@ -115,11 +115,11 @@ def test_orphans_for_every_relation(clean):
 
 
 def test_number_formats(clean):
-    t = _edit(clean, "medicines", "medicine_id = 3", name="Cetrin Plus")
+    t = _edit(clean, "medicines", "medicine_id = 3", name="Quillam Plus")
     bill = clean.bills.orderBy("bill_id").first()
     t = _edit(t, "bills", f"bill_id = {bill.bill_id}", bill_no="INV-2026061910000")
     found = {(r.check, r.row_key) for r in audits.audit_number_formats(t.medicine_batches, t.medicines, t.bills).collect()}
-    assert found == {("batch_no", "4"), ("bill_no", str(bill.bill_id))}
+    assert found == {("batch_no", "5"), ("bill_no", str(bill.bill_id))}
 
 
 def test_non_negative_discount_and_dates(clean):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixture_tables import seed
@@ -29,7 +30,7 @@ def test_typed_load_quarantines_bad_rows(spark):
     out = tempfile.mkdtemp(prefix="typed-")
     counts = {r.table_name: (r.rows_read, r.rows_loaded, r.rows_quarantined)
               for r in loading.load_tables(spark, root, out).collect()}
-    assert counts["medicine_batches"] == (6, 5, 1)
+    assert counts["medicine_batches"] == (7, 6, 1)
     assert counts["medicines"] == (5, 5, 0)
     typed = spark.read.parquet(f"{out}/typed/medicine_batches")
     assert dict(typed.dtypes)["expiry_date"] == "date" and dict(typed.dtypes)["unit_price"] == "decimal(18,2)"
@@ -43,12 +44,25 @@ def test_backup_round_trip(spark):
     run_time = dt.datetime(2026, 6, 19, 21, 30, 0)
     counts = {r.dataset: (r.kind, r.row_count) for r in
               exports.backup_exports(spark, t, out, dt.date(2026, 6, 19), run_time, "csv").collect()}
-    assert counts["medicine_batches"] == ("copy", 6) and counts["export_batches"] == ("export", 6)
+    assert counts["medicine_batches"] == ("copy", 7) and counts["export_batches"] == ("export", 7)
     assert counts["export_users"] == ("export", 2)
     sheet = exports.read_back(spark, f"{out}/20260619_213000/exports/export_users", "csv")
     assert sheet.columns == exports.USER_HEADERS
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json", "parquet"])
+def test_backup_copies_read_back_equal(spark, fmt):
+    """Made-up awkward texts: empty, null, padded, quoted, with line breaks."""
+    t = seed(spark)
+    texts = F.array(*[F.lit(x) for x in ("", None, "  padded ", 'say "hi", ok', "two\nlines", "back\\slash", ",")])
+    t = t.replace(medicine_batches=t.medicine_batches.withColumn("supplier", F.get(texts, (F.col("batch_id") - 1).cast("int"))))
+    out = tempfile.mkdtemp(prefix="backup-")
+    exports.backup_exports(spark, t, out, dt.date(2026, 3, 10), dt.datetime(2026, 3, 10, 21, 30), fmt)
+    copy = exports.read_back(spark, f"{out}/20260310_213000/copies/medicine_batches", fmt, t.medicine_batches.schema)
+    assert sorted(map(tuple, copy.select(t.medicine_batches.columns).collect())) == sorted(
+        map(tuple, t.medicine_batches.collect()))
+
+
 def test_receipt_adds_batch_and_stock_added_movement(spark):
     t = seed(spark)
     at = dt.datetime(2026, 6, 19, 12, 0)
@@ -58,9 +72,9 @@ def test_receipt_adds_batch_and_stock_added_movement(spark):
          (3, at, None, 3, "2026-06-19", "2027-13-01", 5, 9.5, None, None)], ALL_SCHEMAS["batch_requests"])
     tables, out = requests.apply_batch_requests(t, reqs)
     got = {r.request_seq: (r.status, r.reason, r.batch_id, r.quantity_change) for r in out.collect()}
-    assert got == {1: ("applied", None, 7, 0), 2: ("rejected", "unknown_medicine", None, None),
+    assert got == {1: ("applied", None, 8, 0), 2: ("rejected", "unknown_medicine", None, None),
                    3: ("rejected", "invalid_date", None, None)}
-    new = tables["medicine_batches"].where("batch_id = 7").collect()[0]
-    assert new.batch_no == "2026-06-19_Cetrin_2027-06-30" and new.supplier == ""
+    new = tables["medicine_batches"].where("batch_id = 8").collect()[0]
+    assert new.batch_no == "2026-06-19_Quillam_2027-06-30" and new.supplier == ""
     moves = tables["new_movements"].collect()
     assert [(m.movement_type, m.quantity_change, m.created_by) for m in moves] == [("stock_added", 0, 1)]
