@@ -75,6 +75,10 @@ def arc_records(content: bytes) -> Iterator[dict]:
         yield dict(zip(fields, values)) | {"block": block}
 
 
+def _labelled(digest) -> str:
+    return f"sha1:{base64.b32encode(digest.digest()).decode()}"
+
+
 def _arc_rows(batches: Iterator[pa.RecordBatch], payload: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content"):
@@ -89,7 +93,7 @@ def _arc_rows(batches: Iterator[pa.RecordBatch], payload: bool) -> Iterator[pa.R
                 rows.append({"record_id": f"urn:uuid:{uuid.UUID(bytes=hashlib.sha256(name.encode('utf-8', 'surrogateescape')).digest()[:16], version=5)}",
                              "capture": capture, "uri": r["URL"], "ip": r["IP-address"], "date": date,
                              "head": head, "payload": body if payload else None,
-                             "sha1": sha1.digest(), "block_sha1": hashlib.sha1(r["block"]).digest(),
+                             "sha1": _labelled(sha1), "block_sha1": _labelled(hashlib.sha1(r["block"])),
                              "payload_bytes": len(body)})
                 size += len(body)
                 if size > 4 << 20:
@@ -102,7 +106,7 @@ def _arc_rows(batches: Iterator[pa.RecordBatch], payload: bool) -> Iterator[pa.R
 def _arc_schema() -> pa.Schema:
     text, data = pa.string(), pa.binary()
     return pa.schema([("record_id", text), ("capture", pa.int64()), ("uri", text), ("ip", text), ("date", text),
-                      ("head", data), ("payload", data), ("sha1", data), ("block_sha1", data),
+                      ("head", data), ("payload", data), ("sha1", text), ("block_sha1", text),
                       ("payload_bytes", pa.int64())])
 
 
@@ -110,7 +114,7 @@ def read_arc(spark: SparkSession, source: str, payload: bool = True) -> DataFram
     """One row per record of the ARC files in ``source``, optionally without payloads."""
     files = spark.read.format("binaryFile").load(source).select("content")
     return files.mapInArrow(lambda batches: _arc_rows(batches, payload),
-                            f"{_ARC}, sha1 binary, block_sha1 binary, payload_bytes long")
+                            f"{_ARC}, sha1 string, block_sha1 string, payload_bytes long")
 
 
 def convert_arc(spark: SparkSession, source: str, target: str,
@@ -130,9 +134,6 @@ def convert_arc(spark: SparkSession, source: str, target: str,
     revisits = stage(captures.join(kept, ["sha1", "payload_bytes"]).where("capture < kept.capture")
                      .select("record_id", F.col("kept.record_id").alias("refers_to_id")).distinct(), "revisits")
 
-    def base32(digest):
-        return F.concat(F.lit("sha1:"), _base32(digest))
-
     records = read_arc(spark, source).join(revisits, "record_id", "left")
     revisit = F.col("refers_to_id").isNotNull()
     block = F.when(revisit, F.col("head")).otherwise(F.concat("head", "payload"))
@@ -144,23 +145,14 @@ def convert_arc(spark: SparkSession, source: str, target: str,
         F.concat(F.lit("WARC-IP-Address: "), "ip"),
         F.concat(F.lit("WARC-Refers-To: <"), "refers_to_id", F.lit(">")),
         F.when(revisit, F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
-        F.concat(F.lit("WARC-Payload-Digest: "), base32("sha1")),
-        F.when(~revisit, F.concat(F.lit("WARC-Block-Digest: "), base32("block_sha1"))),
+        F.concat(F.lit("WARC-Payload-Digest: "), "sha1"),
+        F.when(~revisit, F.concat(F.lit("WARC-Block-Digest: "), "block_sha1")),
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.length(block).cast("string")), F.lit("\r\n"))
     records.select(F.concat(F.encode(fields, "UTF-8"), block, F.encode(F.lit("\r\n\r"), "UTF-8"))
                    .cast("string").alias("value")).write.option("compression", "gzip").text(target)
 
 
-def _base32(digest: str):
-    """Base 32 of a 20-byte column: 32 digits of 5 bits."""
-    bits = F.concat(*[F.lpad(F.conv(F.hex(F.expr(f"substring({digest}, {i}, 5)")), 16, 2), 40, "0")
-                      for i in (1, 6, 11, 16)])
-    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: F.substring(
-        F.lit(alphabet), F.conv(F.substring(bits, i * 5 + 1, F.lit(5)), 2, 10).cast("int") + 1, F.lit(1))), "")
-
-
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """The named fields (in lower case) and the block of each record of one WARC file."""
     stream = _opened(content)
