@@ -266,8 +266,8 @@ def _links(records: DataFrame, percent: int) -> DataFrame:
     """Enough verified links ``(a, b)`` between nodes to connect every component."""
     same = ["size", "prefix_key"]
     keyed = records.withColumn("prefix_key", F.xxhash64("prefix"))
-    groups = stage(keyed.groupBy(*same).agg(F.min("node").alias("group"), F.first("prefix").alias("prefix")),
-                   "groups")
+    groups = stage(keyed.groupBy(*same).agg(F.min("node").alias("group"), F.first("prefix").alias("prefix"),
+                                              F.count("*").alias("members")), "groups")
     members = stage(keyed.select("node", *same).join(groups.select(*same, "group"), same)
                     .select("node", "group", "size"), "members")
     postings = _postings(groups, percent)
@@ -284,16 +284,17 @@ def _postings(groups: DataFrame, percent: int) -> DataFrame:
     """``group, size, token, at``: where each group has its shared prefix shingles.
 
     The shingles of one passage tend to have the same groups. Of shingles with equal lists
-    only the first in order stays: the others would find the same pairs again.
+    only the first in order stays: the others would find the same pairs again. A shingle
+    of a single group stays if that has several members, which may link with one another.
     """
     lead = prefix_length_column(F.col("size"), percent) - F.size("prefix")
-    all_ = stage(groups.select("group", "size", lead.alias("lead"), F.posexplode("prefix").alias("k", "token"))
-                 .select("group", "size", "token", (F.col("lead") + F.col("k")).alias("at")), "postings")
+    all_ = stage(groups.select("group", "size", "members", lead.alias("lead"), F.posexplode("prefix").alias("k", "token"))
+                 .select("group", "size", "members", "token", (F.col("lead") + F.col("k")).alias("at")), "postings")
     lists = all_.groupBy("token").agg(
         F.count("*").alias("n"), F.sum("at").alias("place"), F.bit_xor(F.xxhash64("group")).alias("x"),
-        F.bit_xor(F.xxhash64("group", F.lit(1))).alias("y")).where("n > 1")
+        F.bit_xor(F.xxhash64("group", F.lit(1))).alias("y"), F.sum("members").alias("nodes")).where("nodes > 1")
     first = lists.groupBy("n", "x", "y").agg(F.min_by("token", F.struct("place", "token")).alias("token"))
-    return stage(all_.join(first.select("token"), "token", "left_semi"), "postings")
+    return stage(all_.drop("members").join(first.select("token"), "token", "left_semi"), "postings")
 
 
 def _spread(members: DataFrame, postings: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
