@@ -3,7 +3,8 @@
 Two zstandard dictionaries are filled with labelled texts, one good and one bad. A text like
 the good ones gets smaller with the good dictionary. The difference of the two sizes, over
 the text's own size, is turned into the chance of being good by a monotone curve fitted on
-other labelled texts. Every text is compressed whole.
+other labelled texts. A long text would soon learn more from itself than from a dictionary, so
+all of it is compressed in blocks, each with nothing but the dictionary before it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ SAMPLE_PER_CLASS = 3000
 #: Longest text taken into the sample, so that its size is bounded (60 MB at most).
 SAMPLE_TEXT_BYTES = 10_000
 DICTIONARY_BYTES = 1 << 20
+BLOCK_BYTES = 2000
 LEVEL = 3
 CURVE_POINTS = 40
 
@@ -71,7 +73,8 @@ class CompressionModel:
         """How much smaller the good dictionary makes a text than the bad one, by its size."""
         if not text:
             return 0.0
-        bad, good = (len(c.compress(text)) for c in compressors)
+        blocks = [text[at:at + BLOCK_BYTES] for at in range(0, len(text), BLOCK_BYTES)]
+        bad, good = (sum(len(c.compress(block)) for block in blocks) for c in compressors)
         return (bad - good) / len(text)
 
     def score(self, differences) -> np.ndarray:
