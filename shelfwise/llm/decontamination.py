@@ -6,6 +6,8 @@ and all items above it are retrieved. Postings lie in blocks of items with the l
 weight of each block (block-max WAND): a block is scored only where the sum of these maxima
 reaches the threshold. Retrieved items are then verified: the document must hold most
 five-word shingles both of the item's first half, the question, and of its second, the answer.
+Items longer than a passage are indexed in parts; if one part is retrieved, the whole item is
+verified against the whole document.
 
 Benchmarks are worked off in groups of bounded size, so an index always fits a task.
 """
@@ -28,14 +30,15 @@ OVERLAP = 0.75
 INDEX_ITEMS = 20_000
 BLOCK_ITEMS = 16
 K1, B = 1.2, 0.75
-LONGEST_ITEM = 2000
+#: Words of an item that are indexed as one part.
+PART_WORDS = 2000
 
 
 class ItemIndex:
     """BM25 weights of benchmark items by term, in blocks with their maxima."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.ids, self.halves, bags = [], [], []
+        self.ids, self.halves, self.item_of, bags = [], [], [], []
         for item, text in items:
             words = next(iter_words(pa.array([text])), None)
             if words is None or not len(words.hashes):
@@ -45,9 +48,12 @@ class ItemIndex:
             parts = [at[:cut].decode(), at[cut:].decode()] if len(words.starts) >= 10 else [text]
             self.ids.append(item)
             self.halves.append([np.unique(shingles(next(iter_words(pa.array([p]))))[0]) for p in parts])
-            bags.append(words.hashes)
+            n_parts = -(-len(words.hashes) // PART_WORDS)
+            self.item_of += [len(self.ids) - 1] * n_parts
+            bags += np.array_split(words.hashes, n_parts)
+        self.n_parts = np.bincount(self.item_of) if bags else np.empty(0, np.int64)
         lengths = np.array([len(b) for b in bags] or [1])
-        self.stride = int(min(lengths.max(), LONGEST_ITEM))
+        self.stride = int(lengths.max())
         terms, item, count = [], [], []
         for k, bag in enumerate(bags):
             own, n = np.unique(bag, return_counts=True)
@@ -76,24 +82,35 @@ class ItemIndex:
             counts = np.diff(words.bounds)
             first_passage = np.concatenate([[0], np.cumsum(counts // self.stride + 1)])
             text = np.repeat(np.arange(len(counts)), counts)[hit]
-            # Passages are two strides long and overlap by half: every item fits one of them.
+            # Passages are two strides long and overlap by half: every part fits one of them.
             passage = first_passage[text] + (hit - words.bounds[text]) // self.stride
             earlier = passage > first_passage[text]
             passage = np.concatenate([passage, passage[earlier] - 1])
             queries = distinct(passage * len(self.terms) + np.concatenate([at[hit], at[hit][earlier]]))
             passage, term = queries // len(self.terms), queries % len(self.terms)
-            for p, item, score in self._retrieve(passage, term, int(first_passage[-1])):
-                k = int(np.searchsorted(first_passage, p, side="right")) - 1
+            whole, verified = None, {}
+            for p, part, score in self._retrieve(passage, term, int(first_passage[-1])):
+                k, item = int(np.searchsorted(first_passage, p, side="right")) - 1, self.item_of[part]
+                if self.n_parts[item] > 1:
+                    if (k, item) not in verified:
+                        hashes, bounds = whole = whole or shingles(words)
+                        verified[k, item] = self._overlaps(item, hashes[bounds[k]:bounds[k + 1]])
+                    overlaps = verified[k, item]
+                    if min(overlaps) >= OVERLAP:
+                        yield words.rows[k], self.ids[item], score, overlaps[0], overlaps[-1]
+                    continue
                 start = int(words.bounds[k]) + (p - int(first_passage[k])) * self.stride
                 end = min(start + 2 * self.stride, int(words.bounds[k + 1]))
-                part = words.data[words.starts[start]:words.ends[end - 1]].tobytes().decode("utf-8", "replace")
-                own = shingles(next(iter_words(pa.array([part]))))[0]
-                overlaps = [float(np.isin(half, own).mean()) for half in self.halves[item]]
+                passage_text = words.data[words.starts[start]:words.ends[end - 1]].tobytes().decode("utf-8", "replace")
+                overlaps = self._overlaps(item, shingles(next(iter_words(pa.array([passage_text]))))[0])
                 if min(overlaps) >= OVERLAP:
                     yield words.rows[k], self.ids[item], score, overlaps[0], overlaps[-1]
 
+    def _overlaps(self, item: int, own: np.ndarray) -> list[float]:
+        return [float(np.isin(half, own).mean()) for half in self.halves[item]]
+
     def _retrieve(self, passage: np.ndarray, term: np.ndarray, n: int) -> Iterator[tuple[int, int, float]]:
-        """All items that reach the threshold for some passage."""
+        """All parts of items that reach the threshold for some passage."""
         query, block, top = self.blocks.of(term)
         bound = np.bincount(passage[query] * self.n_blocks + block, top, n * self.n_blocks)
         open_ = (bound >= SCORE - 1e-9).reshape(n, self.n_blocks)
@@ -101,11 +118,11 @@ class ItemIndex:
         passage, term = passage[alive], term[alive]
         query, item, weight = self.postings.of(term)
         keep = open_[passage[query], item // BLOCK_ITEMS]
-        cell = passage[query[keep]] * len(self.ids) + item[keep]
+        cell = passage[query[keep]] * len(self.item_of) + item[keep]
         cells, place = np.unique(cell, return_inverse=True)
         scores = np.bincount(place, weight[keep], len(cells))
         for k in np.flatnonzero(scores >= SCORE - 1e-9):
-            yield int(cells[k] // len(self.ids)), int(cells[k] % len(self.ids)), float(scores[k])
+            yield int(cells[k] // len(self.item_of)), int(cells[k] % len(self.item_of)), float(scores[k])
 
 
 class _Lists:
