@@ -1,8 +1,9 @@
 """Find all pairs of near-duplicate embeddings through a pivot-permutation index.
 
 Every vector is described by the reference vectors nearest to it, in order. Vectors with a
-high cosine share some of these pivots, so an inverted list per pair of pivots brings
-together vectors that share at least two; what meets there is verified by its exact cosine.
+high cosine share some of these pivots, so an inverted list per pivot brings them together; what
+meets there is verified by its exact cosine. How many pivots that takes depends on the number
+of references and on how the vectors spread, so it is found by trial on pairs of known cosine.
 
 Angles obey the triangle inequality, which spares most of the work for large groups of
 copies. Vectors within half the permitted angle of a common centre form a ball and are all
@@ -12,8 +13,6 @@ radii leave the answer open. So a group of copies costs about its size, not its
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +22,13 @@ from shelfwise.llm.components import connected_components
 from shelfwise.session import stage
 
 MIN_COSINE = 0.9
-#: Nearest references by which a vector is indexed.
-PIVOTS = 6
+#: Least share of pairs at just MIN_COSINE that meet in a list.
+RECALL = 0.999
 #: Reference vectors: the square root of the number of vectors, within these bounds.
 FEWEST_REFERENCES, MOST_REFERENCES = 16, 2048
 #: Vectors compared at once when balls are formed; list entries per task when they are joined.
 BALL_ROWS, LIST_ROWS = 2000, 20_000
+TRIAL_PAIRS = 2000
 SLACK = 1e-7
 
 _BALL = "ball long, radius double, size long, centre binary, ids array<long>, vectors binary, pivots array<int>"
@@ -53,28 +53,50 @@ def _directions(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows, np.int64), out
 
 
-def reference_vectors(vectors: DataFrame, n: int) -> np.ndarray:
-    """At most ``n`` references: vectors in the order of a hash of their id, near copies skipped.
+def reference_vectors(vectors: DataFrame, n: int) -> tuple[np.ndarray, int]:
+    """At most ``n`` references, and by how many of the nearest to index a vector.
 
-    Four times ``n`` vectors are looked at. Only vectors of the most common length count.
+    References are vectors in the order of a hash of their id, near copies skipped. Four times ``n`` vectors are looked at. Only vectors of the most common length count.
     """
     rows = (vectors.where("embedding IS NOT NULL").orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * n)
             .select("embedding").toArrow().column(0).combine_chunks())
     _, found = _directions(rows)
     if not found:
-        return np.empty((0, 0))
+        return np.empty((0, 0)), 0
     sizes = [len(x) for x in found]
     usual = max(set(sizes), key=lambda s: (sizes.count(s), s))
     kept: list[np.ndarray] = []
     for x in found:
         if len(x) == usual and len(kept) < n and (not kept or (np.array(kept) @ x).max() < 0.8):
             kept.append(x)
-    return np.array(kept)
+    references = np.array(kept)
+    return references, pivot_count(np.array([x for x in found if len(x) == usual][-TRIAL_PAIRS:]), references)
+
 
+def pivot_count(sample: np.ndarray, references: np.ndarray) -> int:
+    """How many nearest references two vectors at MIN_COSINE need, to share one with RECALL.
 
-def _balls(ids: np.ndarray, x: np.ndarray, references: np.ndarray, half: float) -> list[dict]:
-    """Cover some vectors with balls whose members all link; most hold one vector."""
-    near = np.argsort(-(x @ references.T), axis=1, kind="stable")[:, :1].ravel()
+    Tried on each vector of ``sample`` and a second one turned from it towards the next vector.
+    """
+    away = np.roll(sample, 1, axis=0)
+    away = away - (away * sample).sum(1, keepdims=True) * sample
+    length = np.sqrt((away * away).sum(1, keepdims=True))
+    usable = length[:, 0] > 1e-6
+    if not usable.any():
+        return 1
+    x = sample[usable]
+    y = MIN_COSINE * x + np.sqrt(1 - MIN_COSINE ** 2) * (away / np.maximum(length, 1e-6))[usable]
+    ranks = [np.argsort(np.argsort(-(v @ references.T), axis=1), axis=1) for v in (x, y)]
+    return int(np.quantile(np.maximum(*ranks).min(1), RECALL, method="higher")) + 1
+
+
+def _balls(ids: np.ndarray, x: np.ndarray, references: np.ndarray, n_pivots: int, half: float) -> list[dict]:
+    """Cover some vectors with balls whose members all link; most hold one vector.
+
+    A ball has the pivots of all its members.
+    """
+    pivots = np.argsort(-(x @ references.T), axis=1, kind="stable")[:, :n_pivots].astype(np.int32)
+    near = pivots[:, 0]
     balls = []
     for pivot in np.unique(near):
         left = np.flatnonzero(near == pivot)
@@ -95,7 +117,7 @@ def _balls(ids: np.ndarray, x: np.ndarray, references: np.ndarray, half: float)
             own = left[members]
             balls.append({"ball": int(ids[own].min()), "radius": float(angles.max()) if len(own) > 1 else 0.0,
                           "size": len(own), "centre": centre.tobytes(), "ids": ids[own], "vectors": x[own].tobytes(),
-                          "pivots": np.argsort(-(references @ centre), kind="stable")[:PIVOTS].astype(np.int32)})
+                          "pivots": np.unique(pivots[own])})
     return balls
 
 
@@ -113,7 +135,7 @@ def _near_balls(table: pa.Table, limit: float) -> pa.Table:
     order = np.argsort(key, kind="stable")
     ball, radius, size = (table[c].to_numpy()[order] for c in ("ball", "radius", "size"))
     centres = np.frombuffer(b"".join(table["centre"].take(pa.array(order)).to_pylist()), np.float64).reshape(len(order), -1)
-    pivots = np.array(table["pivots"].take(pa.array(order)).to_pylist())
+    pivots = [frozenset(p) for p in table["pivots"].take(pa.array(order)).to_pylist()]
     ends = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0, [True]]))
     found = []
     for start, end in zip(ends[:-1], ends[1:]):
@@ -127,15 +149,11 @@ def _near_balls(table: pa.Table, limit: float) -> pa.Table:
             a, b = np.nonzero(possible & (ball[rows, None] < ball[None, start:end]))
             sure = single[a, b] | (angle[a, b] + reach[a, b] <= limit - SLACK)
             for i, j, s in zip(a + first, b + start, sure):
-                if _list_key(*sorted(np.intersect1d(pivots[i], pivots[j]))[:2]) == key[order[start]]:
+                if min(pivots[i] & pivots[j]) == key[order[start]]:
                     found.append({"a": ball[i], "b": ball[j], "size_a": size[i], "size_b": size[j], "sure": s})
     return pa.Table.from_batches([_record_batch(found, "a long, b long, size_a long, size_b long, sure boolean")])
 
 
-def _list_key(p: int, q: int) -> int:
-    return int(p) * MOST_REFERENCES + int(q)
-
-
 def link_vectors(vectors: DataFrame) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every ``vec_id`` of ``vectors(vec_id, embedding)``.
 
@@ -147,7 +165,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     spark = vectors.sparkSession
     vectors = stage(vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vectors")
     n = vectors.count()
-    references = reference_vectors(vectors, int(np.clip(np.sqrt(n), FEWEST_REFERENCES, MOST_REFERENCES)))
+    references, n_pivots = reference_vectors(vectors, int(np.clip(np.sqrt(n), FEWEST_REFERENCES, MOST_REFERENCES)))
     limit = float(np.arccos(MIN_COSINE))
 
     def cover(batches):
@@ -158,15 +176,11 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
                 same = [k for k, x in enumerate(found) if references.size and len(x) == references.shape[1]]
                 if same:
                     ids = part.column("vec_id").to_numpy()[rows[same]]
-                    yield _record_batch(_balls(ids, np.array([found[k] for k in same]), references, limit / 2), _BALL)
+                    yield _record_batch(_balls(ids, np.array([found[k] for k in same]), references, n_pivots, limit / 2), _BALL)
 
     balls = stage(vectors.mapInArrow(cover, _BALL), "balls")
-    pairs = F.array(*[F.struct(F.get("sorted", F.lit(i)).alias("p"), F.get("sorted", F.lit(j)).alias("q"))
-                      for i, j in combinations(range(PIVOTS), 2)])
-    lists = (balls.withColumn("sorted", F.sort_array("pivots")).withColumn("pair", F.explode(pairs))
-             .select(F.coalesce(F.col("pair.p") * MOST_REFERENCES + F.col("pair.q"), F.lit(-1)).cast("long").alias("key"),
-                     "ball", "radius", "size", "centre", "pivots").where("key >= 0"))
-    tasks = max(1, n * PIVOTS * (PIVOTS - 1) // 2 // LIST_ROWS)
+    lists = balls.select(F.explode("pivots").alias("key"), "ball", "radius", "size", "centre", "pivots")
+    tasks = max(1, n * n_pivots // LIST_ROWS)
     near = stage(lists.groupBy(F.pmod(F.xxhash64("key"), F.lit(tasks)).alias("part")).applyInArrow(
         lambda table: _near_balls(table, limit), "a long, b long, size_a long, size_b long, sure boolean"), "near")
 

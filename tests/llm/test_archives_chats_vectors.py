@@ -66,3 +66,16 @@ def test_vector_links_equal_brute_force(spark):
     assert sum(got[k][0] for k in range(360)) >= 0.9 * (near.sum() - 360)
     assert all(got[k][0] <= near[k].sum() - 1 for k in range(360))
     assert all(got[k] == (0, k, True) for k, _ in odd)
+
+
+def test_vector_links_with_many_references(spark, monkeypatch):
+    """Pairs at a cosine just above the least one, with as many references as a large table has."""
+    monkeypatch.setattr(vector_links, "FEWEST_REFERENCES", 2048)
+    rng = np.random.default_rng(6)
+    x, away = rng.normal(size=(2, 4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away -= (away * x).sum(1, keepdims=True) * x
+    y = 0.901 * x + np.sqrt(1 - 0.901 ** 2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    rows = [(k, row.tolist()) for k, row in enumerate(np.concatenate([x, y]))]
+    links = vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert links.where("n_links > 0").count() >= 0.995 * len(rows)
