@@ -66,9 +66,10 @@ def reference_vectors(vectors: DataFrame, n: int) -> tuple[np.ndarray, int]:
     sizes = [len(x) for x in found]
     usual = max(set(sizes), key=lambda s: (sizes.count(s), s))
     kept: list[np.ndarray] = []
-    for x in found:
-        if len(x) == usual and len(kept) < n and (not kept or (np.array(kept) @ x).max() < 0.8):
-            kept.append(x)
+    for most in (0.8, 0.98):  # closer ones only if too few others exist, as with a common direction
+        for x in found:
+            if len(x) == usual and len(kept) < n and (not kept or (np.array(kept) @ x).max() < most):
+                kept.append(x)
     references = np.array(kept)
     return references, pivot_count(np.array([x for x in found if len(x) == usual][-TRIAL_PAIRS:]), references)
 

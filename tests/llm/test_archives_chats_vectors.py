@@ -79,3 +79,16 @@ def test_vector_links_with_many_references(spark, monkeypatch):
     rows = [(k, row.tolist()) for k, row in enumerate(np.concatenate([x, y]))]
     links = vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     assert links.where("n_links > 0").count() >= 0.995 * len(rows)
+
+
+def test_vectors_with_a_common_direction_link(spark):
+    """Two vectors alone, and many that all lie close to one direction."""
+    two = [(0, [1.0, 0.0]), (1, [0.92, float(np.sqrt(1 - 0.92 ** 2))])]
+    schema = "vec_id long, embedding array<double>"
+    assert {r.n_links for r in vector_links.link_vectors(spark.createDataFrame(two, schema)).collect()} == {1}
+    x = np.random.default_rng(7).normal(size=(600, 32)) * 0.06
+    x[:, 0] += 1
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert len(vector_links.reference_vectors(spark.createDataFrame(list(enumerate(x.tolist())), schema), 16)[0]) == 16
+    got = vector_links.link_vectors(spark.createDataFrame(list(enumerate(x.tolist())), schema))
+    assert got.agg(F.sum("n_links")).first()[0] >= 0.99 * ((x @ x.T >= 0.9).sum() - 600)
