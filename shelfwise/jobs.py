@@ -2,9 +2,12 @@
 
 These are the entry points a scheduler calls. Each reads what it needs from ``root``
 (one Parquet dataset per table), runs one operator and returns its result as a DataFrame.
-Jobs that write (posting orders, applying requests, backups, the nightly audit) stage
-their output under a fresh folder in the cluster's shared work root
-(``spark.checkpoint.dir``) and return the outcome table.
+Jobs that change the shop (posting orders, applying requests) publish a new version of it:
+``root`` itself if it is a shop folder, else a new shop folder that starts from the tables
+of ``root`` (``shop_dir``, or a fresh folder in the cluster's shared work root,
+``spark.checkpoint.dir``). Every job reads the newest version of a shop folder, so a
+committed sale shows in the next stock report. Backups and the nightly audit write to a
+fresh folder.
 
 Default parameters describe the current snapshot: the stored history runs up to
 ``HISTORY_END`` and reports are run for the day after, ``REPORT_DAY``.
@@ -18,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import (alerts, audits, exports, history, invoices, orders, reports, sales,
                                  stock)
-from shelfwise.plans import admission, posting, requests
-from shelfwise.session import new_run_dir, staging_scope
-from shelfwise.sources import load, loading
+from shelfwise.plans import admission, backlog, posting, requests
+from shelfwise.session import new_run_dir
+from shelfwise.sources import load, loading, versions
 from shelfwise.streaming import jobs as streams
 
 HISTORY_END = dt.date(2026, 6, 30)
@@ -333,9 +336,10 @@ def audit_receipt_movements(spark: SparkSession, root: str) -> DataFrame:
 def nightly_audit(spark: SparkSession, root: str, as_of=REPORT_DAY,
                   out_root: str | None = None) -> DataFrame:
     """Every audit in one violations table, written under ``run_date=<as_of>``."""
-    t = load(spark, root)
-    published = stock.stock_on_hand(t.medicines, t.medicine_batches, as_of)
-    found = audits.all_audits(spark, t, audits.read_raw(spark, root), as_of, published)
+    t, raw, published = load(spark, root), audits.read_raw(spark, root), None
+    if raw["medicines"] is not None and raw["medicine_batches"] is not None:
+        published = stock.stock_on_hand(t.medicines, t.medicine_batches, as_of)
+    found = audits.all_audits(spark, t, raw, as_of, published)
     path = f"{out_root or new_run_dir(spark, 'violations')}/run_date={as_of}"
     found.write.mode("errorifexists").parquet(path)
     return spark.read.schema(found.schema).parquet(path)
@@ -344,10 +348,11 @@ def nightly_audit(spark: SparkSession, root: str, as_of=REPORT_DAY,
 # ---------------------------------------------------------------- sale requests
 
 def validate_order_requests(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Checked sale requests with defaults; invalid ones are written to a quarantine."""
-    checked = orders.validate_order_requests(load(spark, root).order_requests)
-    path = quarantine_dir or new_run_dir(spark, "order-quarantine")
-    checked.where(~checked["is_valid"]).write.mode("errorifexists").parquet(path)
+    """Checked sale requests with defaults; invalid ones go to a quarantine, whole and with their reasons."""
+    received = load(spark, root).order_requests
+    checked = orders.validate_order_requests(received)
+    invalid = received.dropDuplicates(["order_id"]).join(checked.where("NOT is_valid").select("order_id", "reasons"), "order_id")
+    invalid.write.mode("errorifexists").parquet(quarantine_dir or new_run_dir(spark, "order-quarantine"))
     return checked
 
 
@@ -382,72 +387,66 @@ def admit_orders(spark: SparkSession, root: str, as_of=REPORT_DAY) -> DataFrame:
                                   t.staff, as_of)
 
 
-def post_orders(spark: SparkSession, root: str, as_of=REPORT_DAY, run_dir: str | None = None) -> DataFrame:
-    """Post all sale requests as one run and return one outcome per order."""
-    t = load(spark, root)
-    with staging_scope(spark):
-        run = posting.post(spark, t, t.order_requests, as_of)
-        written = posting.commit_run(spark, run, run_dir or new_run_dir(spark, "post-orders"),
-                                     {"as_of": str(as_of)})
-    return written["outcomes"]
+def _shop(spark: SparkSession, root: str, shop_dir: str | None) -> versions.Version:
+    """The shop version that a job changes: of ``shop_dir``, of ``root``, or of a new shop."""
+    if not shop_dir:
+        shop_dir = root if versions.newest(spark, root) else new_run_dir(spark, "shop")
+    return versions.open_shop(spark, root, shop_dir)
 
 
-def post_orders_daily(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    """Post sale requests as a day-by-day replay: each order is judged on the UTC date it
-    was placed, seeing the balances every earlier order left. All days are decided in one
-    pass; the run is written once, with bills, lines and movements partitioned by day.
-    A run folder that is already committed is read back instead of recomputed."""
-    t = load(spark, root)
-    run_dir = run_dir or new_run_dir(spark, "post-orders-daily")
-    if posting.is_committed(spark, run_dir):
-        return spark.read.parquet(f"{run_dir}/outcomes")
-    with staging_scope(spark):
-        run = posting.post(spark, t, t.order_requests, None, sequence="ordered_at")
-        written = posting.commit_run(spark, run, run_dir, {"judged": "per order day"}, by_day=True)
-    return written["outcomes"]
+def post_orders(spark: SparkSession, root: str, as_of=REPORT_DAY, shop_dir: str | None = None) -> DataFrame:
+    """Post all waiting sale requests as one run and return the outcome of every order."""
+    after = posting.post_pending(spark, _shop(spark, root, shop_dir), as_of)
+    return versions.publish(spark, after).tables(spark).order_outcomes
 
 
-# ---------------------------------------------------------------- change requests
+def post_orders_daily(spark: SparkSession, root: str, shop_dir: str | None = None) -> DataFrame:
+    """Post sale requests day by day, each judged on the UTC date it was placed.
+
+    Every day is published before the next one. A run that was stopped goes on, in the same
+    shop folder, with the first day that is still open.
+    """
+    shop = _shop(spark, root, shop_dir)
+    if not shop.notes.get("days"):
+        shop = posting.plan_days(spark, shop)
+    while shop.notes["days"]:
+        shop = posting.post_next_day(spark, shop)
+    return shop.tables(spark).order_outcomes
+
 
-def _commit_tables(spark: SparkSession, tables: dict[str, DataFrame], outcomes: DataFrame,
-                   run_dir: str) -> DataFrame:
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{run_dir}/{name}")
-    outcomes.write.mode("errorifexists").parquet(f"{run_dir}/outcomes")
-    spark.createDataFrame([("committed",)], "v string").coalesce(1).write.text(
-        f"{run_dir}/{posting.COMMIT_MARKER}")
-    return spark.read.parquet(f"{run_dir}/outcomes")
+def process_backlog(spark: SparkSession, root: str, as_of=REPORT_DAY, shop_dir: str | None = None) -> DataFrame:
+    """Apply all waiting staff, catalogue, batch and sale requests at once; the stock afterwards."""
+    t = versions.publish(spark, backlog.work_off(spark, _shop(spark, root, shop_dir), as_of)).tables(spark)
+    return stock.stock_levels(t.medicines, t.medicine_batches, as_of)
 
 
+# ---------------------------------------------------------------- change requests
+
 def validate_batch_requests(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Checked batch requests; invalid ones are written to a quarantine with their reasons."""
-    checked = requests.validate_batch_requests(load(spark, root).batch_requests)
-    path = quarantine_dir or new_run_dir(spark, "batch-quarantine")
-    checked.where(~checked["is_valid"]).write.mode("errorifexists").parquet(path)
+    """Checked batch requests; invalid ones go to a quarantine, whole and with their reasons."""
+    received = load(spark, root).batch_requests
+    checked = requests.validate_batch_requests(received)
+    invalid = received.join(checked.where("NOT is_valid").select("request_seq", "reasons"), "request_seq")
+    invalid.write.mode("errorifexists").parquet(quarantine_dir or new_run_dir(spark, "batch-quarantine"))
     return checked
 
 
-def apply_batch_requests(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    """Apply receipts and batch edits; write new batches and movements; return outcomes."""
-    t = load(spark, root)
-    tables, outcomes = requests.apply_batch_requests(t, t.batch_requests)
-    tables = {"medicine_batches": tables["medicine_batches"],
-              "stock_movements": t.stock_movements.unionByName(tables["new_movements"])}
-    return _commit_tables(spark, tables, outcomes, run_dir or new_run_dir(spark, "batch-requests"))
+def apply_batch_requests(spark: SparkSession, root: str, shop_dir: str | None = None) -> DataFrame:
+    """Apply receipts and batch edits; return the outcome of every request."""
+    after = backlog.apply_batches(spark, _shop(spark, root, shop_dir))
+    return versions.publish(spark, after).tables(spark).batch_outcomes
 
 
-def apply_medicine_requests(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    """Apply catalogue changes; write the new catalogue, batches and ledger; return outcomes."""
-    t = load(spark, root)
-    tables, outcomes = requests.apply_medicine_requests(t, t.medicine_requests)
-    return _commit_tables(spark, tables, outcomes, run_dir or new_run_dir(spark, "medicine-requests"))
+def apply_medicine_requests(spark: SparkSession, root: str, shop_dir: str | None = None) -> DataFrame:
+    """Apply catalogue changes; return the outcome of every request."""
+    after = backlog.apply_medicines(spark, _shop(spark, root, shop_dir))
+    return versions.publish(spark, after).tables(spark).medicine_outcomes
 
 
-def apply_staff_requests(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    """Apply staff changes; write the new staff table; return outcomes."""
-    t = load(spark, root)
-    tables, outcomes = requests.apply_staff_requests(t, t.staff_requests)
-    return _commit_tables(spark, tables, outcomes, run_dir or new_run_dir(spark, "staff-requests"))
+def apply_staff_requests(spark: SparkSession, root: str, shop_dir: str | None = None) -> DataFrame:
+    """Apply staff changes; return the outcome of every request."""
+    after = backlog.apply_staff(spark, _shop(spark, root, shop_dir))
+    return versions.publish(spark, after).tables(spark).staff_outcomes
 
 
 # ---------------------------------------------------------------- loading
@@ -463,24 +462,23 @@ def stream_stock(spark: SparkSession, root: str, out_dir: str | None = None,
                  checkpoint_dir: str | None = None) -> DataFrame:
     """Drain the ledger stream and return the live balance of every batch."""
     out_dir = out_dir or new_run_dir(spark, "stream-stock")
-    streams.drain(streams.start_stream_stock(spark, root, out_dir,
-                                             checkpoint_dir or f"{out_dir}-checkpoint"))
-    return streams.published_stock(spark, out_dir)
+    checkpoint_dir = checkpoint_dir or f"{out_dir}-checkpoint"
+    streams.drain(streams.start_stream_stock(spark, root, out_dir, checkpoint_dir))
+    return streams.published_stock(spark, checkpoint_dir)
 
 
 def stream_sales(spark: SparkSession, root: str, grain: str = "hour", lateness: str = "1 hour",
                  out_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
     """Drain the bills stream and return the windowed sales totals."""
     out_dir = out_dir or new_run_dir(spark, "stream-sales")
-    streams.drain(streams.start_stream_sales(spark, root, out_dir,
-                                             checkpoint_dir or f"{out_dir}-checkpoint", grain, lateness))
-    return streams.published_sales(spark, out_dir)
+    checkpoint_dir = checkpoint_dir or f"{out_dir}-checkpoint"
+    streams.drain(streams.start_stream_sales(spark, root, out_dir, checkpoint_dir, grain, lateness))
+    return streams.published_sales(spark, out_dir, checkpoint_dir)
 
 
-def stream_post_orders(spark: SparkSession, root: str, runs_dir: str | None = None,
+def stream_post_orders(spark: SparkSession, root: str, shop_dir: str | None = None,
                        checkpoint_dir: str | None = None) -> DataFrame:
     """Drain the order stream, posting each new order once; return all outcomes."""
-    runs_dir = runs_dir or new_run_dir(spark, "stream-orders")
-    streams.drain(streams.start_stream_post_orders(spark, root, runs_dir,
-                                                   checkpoint_dir or f"{runs_dir}-checkpoint"))
-    return streams.posted_outcomes(spark, root, runs_dir)
+    shop_dir = shop_dir or new_run_dir(spark, "stream-orders")
+    streams.drain(streams.start_stream_post_orders(spark, root, shop_dir, checkpoint_dir or f"{shop_dir}-checkpoint"))
+    return streams.posted_outcomes(spark, shop_dir)

@@ -16,7 +16,8 @@ from pyspark.sql.utils import AnalysisException
 
 from shelfwise.functions import BILL_NO_PATTERN, iso_date, money, money_text
 from shelfwise.operators.stock import stock_by_medicine
-from shelfwise.sources.tables import REQUIRED_COLUMNS, read_untyped
+from shelfwise.sources.tables import REQUIRED_COLUMNS
+from shelfwise.sources.versions import stored_paths
 
 VIOLATION_COLUMNS = ["check", "table_name", "row_key", "expected", "actual"]
 VIOLATION_SCHEMA = "check string, table_name string, row_key string, expected string, actual string"
@@ -49,10 +50,6 @@ def _pair(expected, actual) -> Column:
     return F.struct(_text(expected).alias("expected"), _text(actual).alias("actual"))
 
 
-def empty_violations(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], VIOLATION_SCHEMA)
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -62,9 +59,9 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def read_raw(spark: SparkSession, root: str) -> dict[str, DataFrame | None]:
     """The six stored tables with the schemas their files carry; None when a table is missing."""
     out: dict[str, DataFrame | None] = {}
-    for name in REQUIRED_COLUMNS:
+    for name, paths in stored_paths(spark, root).items():
         try:
-            df = read_untyped(spark, root, name)
+            df = spark.read.parquet(*paths)
             df.schema  # resolves the files now, so a missing table is detected here
             out[name] = df
         except AnalysisException:
@@ -296,24 +293,31 @@ def audit_receipt_movements(batches: DataFrame, movements: DataFrame) -> DataFra
 
 
 def all_audits(spark: SparkSession, t, raw: dict[str, DataFrame | None], as_of,
-               stock: DataFrame) -> DataFrame:
-    """Every audit over the stored tables, unioned without removing repeats."""
-    return union_all([
-        audit_required(spark, raw),
-        audit_domains(t.staff, t.medicines),
-        audit_unique(t),
-        audit_ledger(t.medicine_batches, t.stock_movements),
-        audit_bill_totals(t.bills, t.bill_items),
-        audit_line_totals(t.bill_items),
-        audit_stock_rollup(t.medicines, t.medicine_batches, stock, as_of),
-        audit_orphans(t),
-        audit_number_formats(t.medicine_batches, t.medicines, t.bills),
-        audit_non_negative(t),
-        audit_discounts(t.bills),
-        audit_batch_dates(t.medicine_batches),
-        audit_sale_movements(t.bill_items, t.stock_movements),
-        audit_receipt_movements(t.medicine_batches, t.stock_movements),
-    ])
+               stock: DataFrame | None) -> DataFrame:
+    """Every audit over the stored tables, unioned without removing repeats.
+
+    Missing tables are reported by the first audit; those that read them are left out.
+    """
+    every = set(REQUIRED_COLUMNS)
+    checks = [
+        ({"staff", "medicines"}, lambda: audit_domains(t.staff, t.medicines)),
+        (every, lambda: audit_unique(t)),
+        ({"medicine_batches", "stock_movements"}, lambda: audit_ledger(t.medicine_batches, t.stock_movements)),
+        ({"bills", "bill_items"}, lambda: audit_bill_totals(t.bills, t.bill_items)),
+        ({"bill_items"}, lambda: audit_line_totals(t.bill_items)),
+        ({"medicines", "medicine_batches"}, lambda: audit_stock_rollup(t.medicines, t.medicine_batches, stock, as_of)),
+        (every, lambda: audit_orphans(t)),
+        ({"medicine_batches", "medicines", "bills"},
+         lambda: audit_number_formats(t.medicine_batches, t.medicines, t.bills)),
+        (every, lambda: audit_non_negative(t)),
+        ({"bills"}, lambda: audit_discounts(t.bills)),
+        ({"medicine_batches"}, lambda: audit_batch_dates(t.medicine_batches)),
+        ({"bill_items", "stock_movements"}, lambda: audit_sale_movements(t.bill_items, t.stock_movements)),
+        ({"medicine_batches", "stock_movements"},
+         lambda: audit_receipt_movements(t.medicine_batches, t.stock_movements)),
+    ]
+    present = {name for name, df in raw.items() if df is not None}
+    return union_all([audit_required(spark, raw), *(check() for needed, check in checks if needed <= present)])
 
 
 # Reference SQL (DuckDB, tables as views) used by the tests.

@@ -5,8 +5,8 @@
   so the sum is taken in two levels: totals per (key, chunk), a running offset over the
   chunks, then a window inside each (key, chunk). ``chunk`` must be a coarse prefix of the
   order (for example the hour of a timestamp that leads the order).
-* :func:`assign_ids` numbers rows 1, 2, ... in a global order the same way, by chunk
-  offsets, without a single-partition window.
+* :func:`assign_ids` numbers rows 1, 2, ... in a global order by ranges of that order,
+  without a single-partition window.
 * :func:`overlap_join` pairs two sets of half-open intervals on a number line per key
   and returns the length of each overlap. Both sides are cut into buckets of a per-key
   width, joined on (key, bucket), and each pair is kept only in the bucket where its
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import stage
+
 
 def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], values: dict[str, Column],
                 chunk: Column, inclusive: bool = True, how: str = "sum") -> DataFrame:
@@ -55,19 +57,25 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], value
                   *[f"_in_{n}" for n in values])
 
 
-def assign_ids(df: DataFrame, order: list[Column | str], chunk: Column, start: Column | int,
-               name: str) -> DataFrame:
-    """Numbers rows ``start + 1, start + 2, ...`` in ``order`` (which sorts by ``chunk`` first)."""
-    d = df.withColumn("_chunk", chunk)
-    counts = d.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per chunk: this window is over the chunk list, not over the rows.
-    offsets = counts.select("_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    inner = Window.partitionBy("_chunk").orderBy(*order)
-    start = F.lit(start) if isinstance(start, int) else start
-    return (d.join(offsets, "_chunk")
-            .withColumn(name, (start + F.col("_off") + F.row_number().over(inner)).cast("bigint"))
-            .drop("_chunk", "_off"))
+def assign_ids(df: DataFrame, order: list[Column | str], start: int, name: str) -> DataFrame:
+    """Numbers rows ``start + 1, start + 2, ...`` in ``order``, which must be a total order.
+
+    Rows are dealt out by ranges of ``order``, so no task holds more than its range however
+    many rows fall on one day. They are staged with their place in the range, because a
+    second computation could draw other ranges.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = stage(ranged.withColumn("_at", F.monotonically_increasing_id()), f"numbered-{name}")
+    # The upper bits of the place are the range, the lower 33 the position in it.
+    placed = placed.withColumn("_range", F.shiftright("_at", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: this window and broadcast are over the list of ranges, not over the rows.
+    offsets = (placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
+    position = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.join(F.broadcast(offsets), "_range")
+            .withColumn(name, F.lit(start) + F.col("_off") + position + 1)
+            .drop("_range", "_at", "_off"))
 
 
 def overlap_join(left: DataFrame, right: DataFrame, key: str, left_span: tuple[str, str],

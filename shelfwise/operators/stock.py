@@ -58,6 +58,14 @@ def low_stock(medicines: DataFrame, batches: DataFrame, as_of) -> DataFrame:
             .select("medicine_id", "name", "strength", "reorder_level", "total_stock"))
 
 
+def stock_levels(medicines: DataFrame, batches: DataFrame, as_of) -> DataFrame:
+    """Every medicine with its stock, and whether it is on the low-stock list."""
+    low = (F.col("is_active") == 1) & (F.col("total_stock") <= F.col("reorder_level"))
+    return with_stock(medicines, batches, as_of).select(
+        "medicine_id", "name", "is_active", "reorder_level", "total_stock", "nearest_expiry",
+        F.coalesce(low, F.lit(False)).alias("is_low"))
+
+
 def search_text():
     """Name, strength and manufacturer joined by single spaces, nulls as empty."""
     return F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit(""))

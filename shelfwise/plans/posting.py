@@ -6,17 +6,14 @@ drawn first-expiry-first-out from each batch's stock *less the units that accept
 pinned lines take from it*: for a sequence in which every draw fits, that is exactly
 where sequential first-expiry-first-out lands, so the draw is one interval-overlap join.
 
-The run then appends bills, bill lines and sale movements, and writes new batch
-balances. All four datasets go to a fresh run folder and a ``_COMMITTED`` marker is
-written last, so readers see either the whole run or none of it.
+The run then adds bills, bill lines and sale movements and gives the new batch balances.
+:func:`post_pending` writes them as the next version of a shop; :func:`post_next_day`
+replays orders with one version per day.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,11 +22,11 @@ from shelfwise.functions import MONEY, WALK_IN, money
 from shelfwise.operators.sequence import assign_ids, overlap_join, running_sum
 from shelfwise.operators.stock import distinct_orders
 from shelfwise.plans.admission import ACCEPTED, admit
-from shelfwise.session import stage
+from shelfwise.session import file_system, stage, staging_scope
+from shelfwise.sources import versions
 from shelfwise.sources.tables import STORED_SCHEMAS
 
 SALE_NOTE = "Billing deduction"
-COMMIT_MARKER = "_COMMITTED"
 RESULT_COLUMNS = ["order_id", "status", "reason", "subtotal", "discount", "total_amount"]
 
 
@@ -80,17 +77,12 @@ def draws_for(accepted_lines: DataFrame, sup: DataFrame, placements: DataFrame)
             .withColumn("line_total", (F.col("quantity") * F.col("unit_price")).cast(MONEY)))
 
 
-def _max_id(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.coalesce(F.max(col), F.lit(0)).alias("m"))
-
-
-def post(spark: SparkSession, t, orders: DataFrame, as_of, chunk: str = "day",
-         sequence: str = "ordered_at") -> PostedRun:
+def post(spark: SparkSession, t, orders: DataFrame, as_of, sequence: str = "ordered_at") -> PostedRun:
     """Admit and draw ``orders`` against the stored tables ``t``; build the new rows.
 
     Orders are processed by ``sequence`` (their order time, or their arrival time). With
     ``as_of=None`` each order is judged on the UTC date of that timestamp, as a replay day
-    by day would judge it. Nothing is written here; see :func:`commit_run`.
+    by day would judge it. Nothing is written here; see :func:`post_pending`.
     """
     adm = admit(spark, orders, t.medicines, t.medicine_batches, t.staff, as_of, sequence=sequence)
     decisions, heads = adm.decisions, adm.heads
@@ -107,9 +99,8 @@ def post(spark: SparkSession, t, orders: DataFrame, as_of, chunk: str = "day",
            .withColumn("created_at", F.date_trunc("second", F.col("ordered_at")).cast("timestamp_ntz")))
 
     # Bill ids continue after the stored ones, in posting order.
-    start = _max_id(t.bills, "bill_id").scalar()
     order_seq = ["seq_at", "order_id"]
-    acc = assign_ids(acc, order_seq, F.date_trunc(chunk, F.col("seq_at")), start, "bill_id")
+    acc = assign_ids(acc, order_seq, t.last_id("bills"), "bill_id")
 
     # Bill numbers: INV-yyyyMMddHHmmss, then -2, -3, ... after stored or earlier bills in that second.
     acc = acc.withColumn("_base", F.concat(F.lit("INV-"), F.date_format("created_at", "yyyyMMddHHmmss")))
@@ -133,13 +124,11 @@ def post(spark: SparkSession, t, orders: DataFrame, as_of, chunk: str = "day",
         F.col("user").alias("created_by"), "created_at",
         F.coalesce("customer_phone", F.lit("")).alias("customer_phone"))
 
-    item_start = _max_id(t.bill_items, "bill_item_id").scalar()
-    mv_start = _max_id(t.stock_movements, "movement_id").scalar()
+    item_start, mv_start = t.last_id("bill_items"), t.last_id("stock_movements")
     lines_out = draws.join(acc.select("order_id", "bill_id", F.col("user").alias("created_by"),
                                       "created_at"), "order_id")
     line_seq = ["seq_at", "order_id", "line_no", "rank"]
-    lines_out = assign_ids(lines_out, line_seq, F.date_trunc(chunk, F.col("seq_at")), item_start,
-                           "bill_item_id")
+    lines_out = assign_ids(lines_out, line_seq, item_start, "bill_item_id")
     lines_out = lines_out.withColumn("movement_id", F.col("bill_item_id") - F.lit(item_start) + mv_start)
     items = lines_out.select("bill_item_id", "bill_id", "medicine_id", "batch_id", "quantity",
                              F.col("unit_price").cast("double"), F.col("line_total").cast("double"))
@@ -160,37 +149,6 @@ def post(spark: SparkSession, t, orders: DataFrame, as_of, chunk: str = "day",
     return PostedRun(outcomes, bills, items, movements, batches)
 
 
-def commit_run(spark: SparkSession, run: PostedRun, run_dir: str, meta: dict | None = None,
-               by_day: bool = False, replace_partial: bool = False) -> dict[str, DataFrame]:
-    """Write a run's outcomes and four datasets, then the commit marker, and read them back.
-
-    With ``by_day`` the appended facts are partitioned by the UTC day of ``created_at``.
-    With ``replace_partial`` an uncommitted folder left by an interrupted attempt of the
-    same run is overwritten; otherwise an existing folder is an error.
-    """
-    mode = "overwrite" if replace_partial else "errorifexists"
-    paths = {"outcomes": run.outcomes, "bills": run.bills, "bill_items": run.bill_items,
-             "stock_movements": run.movements, "medicine_batches": run.batches}
-    for name, df in paths.items():
-        w = df.write.mode(mode)
-        if by_day and name in ("bills", "stock_movements"):
-            df = df.withColumn("day", F.to_date("created_at"))
-            w = df.write.mode(mode).partitionBy("day")
-        w.parquet(f"{run_dir}/{name}")
-    marker = spark.createDataFrame([(json.dumps({"committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
-                                                 **(meta or {})}),)], "v string")
-    marker.coalesce(1).write.mode(mode).text(f"{run_dir}/{COMMIT_MARKER}")
-    return {name: spark.read.parquet(f"{run_dir}/{name}").drop("day") for name in paths}
-
-
-def is_committed(spark: SparkSession, run_dir: str) -> bool:
-    """True when the run folder holds a commit marker."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{run_dir}/{COMMIT_MARKER}")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
-
-
 def with_run(t, written: dict[str, DataFrame]):
     """The stored tables after a committed run: appended facts and new balances."""
     return t.replace(
@@ -200,38 +158,58 @@ def with_run(t, written: dict[str, DataFrame]):
         medicine_batches=written["medicine_batches"])
 
 
-def _day_value(v) -> dt.date:
-    return v if isinstance(v, dt.date) and not isinstance(v, dt.datetime) else (
-        v.date() if isinstance(v, dt.datetime) else dt.date.fromisoformat(str(v)))
+def post_pending(spark: SparkSession, shop: versions.Version, as_of, orders: DataFrame | None = None,
+                 sequence: str = "ordered_at", notes: dict | None = None) -> versions.Version:
+    """The shop after posting ``orders`` (by default, all without an outcome); not yet published."""
+    t = shop.tables(spark)
+    with staging_scope(spark):
+        run = post(spark, t, versions.pending(t, "order_requests") if orders is None else orders, as_of, sequence)
+        return versions.write(
+            spark, shop, {"medicine_batches": run.batches},
+            {"bills": run.bills, "bill_items": run.bill_items, "stock_movements": run.movements,
+             "order_outcomes": run.outcomes},
+            last_ids={"medicine_batches": t.last_id("medicine_batches")}, notes=notes)
 
 
-def post_by_day(spark: SparkSession, t, orders: DataFrame, run_root: str,
-                day_column: str = "ordered_at") -> DataFrame:
-    """Replay orders one UTC day at a time, each day judged with ``as_of`` = that day.
+def plan_days(spark: SparkSession, shop: versions.Version) -> versions.Version:
+    """Decide all pending orders, each on the UTC day it was placed, and store what each day posts.
 
-    Days run in date order; each day's run reads the balances the previous day wrote.
-    Every day is committed to ``run_root/day=YYYY-MM-DD`` before the next one starts, and
-    a day that is already committed is read back instead of recomputed, so a stopped
-    replay resumes from the last completed day. Returns the outcomes of all days.
+    One pass decides all days. The shop's notes then name the stored plan and its days; no
+    table changes yet, but the ids that the plan uses are taken.
     """
-    dated = distinct_orders(orders).withColumn("_day", F.to_date(F.col(day_column)))
+    t, plan = shop.tables(spark), f"{shop.shop}/data/days-from-{shop.number}"
+    with staging_scope(spark):
+        orders = versions.pending(t, "order_requests")
+        run = post(spark, t, orders, None)
+        order_day = distinct_orders(orders).select("order_id", F.to_date("ordered_at").alias("day"))
+        bills = run.bills.withColumn("day", F.to_date("created_at"))
+        dated = {"bills": (bills, "bill_id"),
+                 "bill_items": (run.bill_items.join(bills.select("bill_id", "day"), "bill_id"), "bill_item_id"),
+                 "stock_movements": (run.movements.withColumn("day", F.to_date("created_at")), "movement_id"),
+                 "order_outcomes": (run.outcomes.join(order_day, "order_id"), "order_id")}
+        for name, (df, key) in dated.items():
+            df.repartitionByRange("day", key).write.mode("overwrite").partitionBy("day").parquet(f"{plan}/{name}")
     # The list of days is bounded by the calendar span of the feed, not by its size.
-    days = [_day_value(r["_day"]) for r in dated.select("_day").distinct().orderBy("_day").collect()]
-    outcomes = []
-    current = t
-    for day in days:
-        run_dir = f"{run_root.rstrip('/')}/day={day.isoformat()}"
-        if is_committed(spark, run_dir):
-            written = {n: spark.read.parquet(f"{run_dir}/{n}") for n in
-                       ("outcomes", "bills", "bill_items", "stock_movements", "medicine_batches")}
-        else:
-            todays = dated.where(F.col("_day") == F.lit(day)).drop("_day")
-            run = post(spark, current, todays, day, sequence=day_column)
-            written = commit_run(spark, run, run_dir, {"day": day.isoformat()})
-        current = with_run(current, written)
-        outcomes.append(written["outcomes"])
-    if not outcomes:
-        return spark.createDataFrame([], "order_id bigint, status string, reason string, "
-                                         "subtotal decimal(18,2), discount decimal(18,2), "
-                                         "total_amount decimal(18,2)")
-    return reduce(lambda a, b: a.unionByName(b), outcomes)
+    days = [str(r["day"]) for r in spark.read.parquet(f"{plan}/order_outcomes").select("day").distinct().orderBy("day").collect()]
+    taken = {name: max(t.last_id(name), spark.read.parquet(f"{plan}/{name}").agg(F.max(dated[name][1])).first()[0] or 0)
+             for name in ("bills", "bill_items", "stock_movements")} if days else {}
+    return versions.publish(spark, versions.write(spark, shop, last_ids=taken, notes={"plan": plan, "days": days}))
+
+
+def post_next_day(spark: SparkSession, shop: versions.Version) -> versions.Version:
+    """Publish the first day of the shop's plan that is still open: its sales and new balances."""
+    day, *later = shop.notes["days"]
+    t, plan, folders = shop.tables(spark), shop.notes["plan"], {}
+    for name in ("bills", "bill_items", "stock_movements", "order_outcomes"):
+        fs, folder = file_system(spark, f"{plan}/{name}/day={day}")
+        if fs.exists(folder):  # a day without accepted orders has no bills
+            folders[name] = f"{plan}/{name}/day={day}"
+    changed = {}
+    if "stock_movements" in folders:
+        drawn = (spark.read.parquet(folders["stock_movements"]).groupBy("batch_id")
+                 .agg(F.sum("quantity_change").alias("_change")))
+        changed["medicine_batches"] = t.medicine_batches.join(drawn, "batch_id", "left").withColumn(
+            "quantity_available", F.col("quantity_available") + F.coalesce("_change", F.lit(0)))
+    known = {name: t.last_id(name) for name in ("bills", "bill_items", "stock_movements", "medicine_batches")}
+    return versions.publish(spark, versions.write(spark, shop, changed, folders=folders, last_ids=known,
+                                                  notes={"days": later}))

@@ -24,10 +24,6 @@ DEFAULT_BATCH_USER = 1
 DEFAULT_REORDER_LEVEL = 10
 
 
-def _max(df: DataFrame, col: str):
-    return df.agg(F.coalesce(F.max(col), F.lit(0))).scalar()
-
-
 # ---------------------------------------------------------------- batch requests
 
 def validate_batch_requests(requests: DataFrame) -> DataFrame:
@@ -62,10 +58,8 @@ def apply_batch_requests(t, requests: DataFrame) -> tuple[dict[str, DataFrame],
     receipt_ok = (iso_date("date_of_adding").isNotNull() & iso_date("expiry_date").isNotNull()
                   & (F.col("quantity_available") >= 0) & (F.col("unit_price") >= 0)
                   & F.col("_name").isNotNull() & F.col("_user_ok").isNotNull())
-    start = _max(stored, "batch_id")
-    receipts = assign_ids(r.where(F.col("_receipt") & receipt_ok).select("request_seq", "requested_at"),
-                          ["request_seq"], F.date_trunc("day", F.col("requested_at")), start,
-                          "_new_id").select("request_seq", "_new_id")
+    receipts = assign_ids(r.where(F.col("_receipt") & receipt_ok).select("request_seq"), ["request_seq"],
+                          t.last_id("medicine_batches"), "_new_id")
     r = r.join(receipts, "request_seq", "left")
     created = receipts.select(F.col("_new_id").alias("batch_id"), F.col("request_seq").alias("_born"))
     known = stored.select("batch_id", F.lit(-1).cast("bigint").alias("_born")).unionByName(created)
@@ -114,9 +108,7 @@ def apply_batch_requests(t, requests: DataFrame) -> tuple[dict[str, DataFrame],
     batches = kept.select(*cols).unionByName(edited)
 
     logged = before.where(F.col("_receipt") | (F.col("quantity_change") != 0))
-    mv_start = _max(t.stock_movements, "movement_id")
-    logged = assign_ids(logged, ["request_seq"], F.date_trunc("day", F.col("requested_at")), mv_start,
-                        "movement_id")
+    logged = assign_ids(logged, ["request_seq"], t.last_id("stock_movements"), "movement_id")
     movements = logged.select(
         "movement_id", "medicine_id", "batch_id",
         F.when(F.col("_receipt"), F.lit("stock_added")).otherwise(F.lit("adjustment")).alias("movement_type"),
@@ -137,11 +129,8 @@ def apply_medicine_requests(t, requests: DataFrame) -> tuple[dict[str, DataFrame
     meds = t.medicines
     invalid = _blank("name") | F.coalesce(F.col("reorder_level") < 0, F.lit(False))
     r = requests.withColumn("_invalid", invalid)
-    start = _max(meds, "medicine_id")
-    adds = assign_ids(r.where((F.col("action") == "add") & ~F.col("_invalid"))
-                      .select("request_seq", "requested_at"),
-                      ["request_seq"], F.date_trunc("day", F.col("requested_at")), start,
-                      "_new_id").select("request_seq", "_new_id")
+    adds = assign_ids(r.where((F.col("action") == "add") & ~F.col("_invalid")).select("request_seq"),
+                      ["request_seq"], t.last_id("medicines"), "_new_id")
     r = r.join(adds, "request_seq", "left")
 
     born = (meds.select("medicine_id", F.lit(-1).cast("bigint").alias("_born"))
@@ -235,6 +224,8 @@ def apply_staff_requests(t, requests: DataFrame) -> tuple[dict[str, DataFrame],
     so the requests are replayed in order. The staff table and its request feed have a
     fixed, small size, so the replay runs as one pandas group of staff plus requests.
     """
+    last_id = t.last_id("staff")
+
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
         """Applies staff requests one by one to the staff rows carried in the same frame.
 
@@ -244,7 +235,7 @@ def apply_staff_requests(t, requests: DataFrame) -> tuple[dict[str, DataFrame],
         reqs = pdf[pdf["_kind"] == "request"].sort_values("request_seq")
         state = {int(u.user_id): {"username": u.username, "role": u.role, "active": u.is_active,
                                   "in_use": bool(u.in_use)} for u in users.itertuples()}
-        next_id = max(state, default=0)
+        next_id = last_id
         out = []
         for q in reqs.itertuples():
             uid = None if pd.isna(q.user_id) else int(q.user_id)
@@ -268,13 +259,13 @@ def apply_staff_requests(t, requests: DataFrame) -> tuple[dict[str, DataFrame],
                 active_admins = sum(1 for s in state.values() if s["role"] == "admin" and s["active"] == 1)
                 if uid not in state:
                     out.append((q.request_seq, q.action, "not_found", uid))
-                elif state[uid]["in_use"]:
-                    out.append((q.request_seq, q.action, "in_use", uid))
                 elif state[uid]["role"] == "admin" and active_admins <= 1:
                     out.append((q.request_seq, q.action, "last_admin", uid))
+                elif state[uid]["in_use"]:
+                    out.append((q.request_seq, q.action, "in_use", uid))
                 else:
                     del state[uid]
-                    out.append((q.request_seq, q.action, "applied", uid))
+                    out.append((q.request_seq, q.action, "deleted", uid))
             else:
                 out.append((q.request_seq, q.action, "unknown_action", uid))
         return pd.DataFrame(out, columns=["request_seq", "action", "status", "user_id"])
@@ -300,7 +291,7 @@ def apply_staff_requests(t, requests: DataFrame) -> tuple[dict[str, DataFrame],
                      F.col("requested_at").alias("created_at")))
     flips = (applied.where(F.col("action") == "toggle").groupBy("user_id")
              .agg(F.count(F.lit(1)).alias("_flips")))
-    removed = applied.where(F.col("action") == "delete").select("user_id")
+    removed = outcomes.where(F.col("status") == "deleted").select("user_id")
     v = F.col("is_active")
     first_flip = F.when(v == 1, F.lit(0)).otherwise(F.lit(1))
     n = F.coalesce("_flips", F.lit(0))

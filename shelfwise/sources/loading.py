@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import iso_date, money
-from shelfwise.sources.tables import REQUIRED_COLUMNS, read_table
+from shelfwise.sources.tables import REQUIRED_COLUMNS
+from shelfwise.sources.versions import load
 
 MONEY_COLUMNS = {"medicine_batches": ["unit_price"], "bills": ["subtotal", "discount", "total_amount"],
                  "bill_items": ["unit_price", "line_total"]}
@@ -48,9 +49,9 @@ def typed(df: DataFrame, table: str) -> DataFrame:
 def load_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write typed tables to ``out_dir/typed/<table>`` and bad rows to
     ``out_dir/quarantine/<table>``; return the row counts per table."""
-    counts = []
+    counts, stored = [], load(spark, root)
     for table in REQUIRED_COLUMNS:
-        raw = read_table(spark, root, table).withColumn("_reasons", rejection_reasons(table))
+        raw = stored[table].withColumn("_reasons", rejection_reasons(table))
         raw.where(F.size("_reasons") > 0).select(
             F.to_json(F.struct(*[F.col(c) for c in raw.columns if c != "_reasons"])).alias("row"),
             F.array_join("_reasons", ",").alias("reason")).write.mode("errorifexists").parquet(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L, S, D, TS = T.LongType(), T.StringType(), T.DoubleType(), T.TimestampNTZType()
@@ -68,7 +69,25 @@ REQUEST_SCHEMAS: dict[str, T.StructType] = {
                               ("user_id", L), ("name", S), ("username", S), ("role", S)),
 }
 
-ALL_SCHEMAS = {**STORED_SCHEMAS, **REQUEST_SCHEMAS}
+# What became of each request; kept by shops that record their runs.
+MONEY = T.DecimalType(18, 2)
+OUTCOME_SCHEMAS: dict[str, T.StructType] = {
+    "staff_outcomes": _schema(("request_seq", L), ("action", S), ("status", S), ("user_id", L)),
+    "medicine_outcomes": _schema(("request_seq", L), ("action", S), ("status", S), ("medicine_id", L)),
+    "batch_outcomes": _schema(("request_seq", L), ("status", S), ("reason", S), ("batch_id", L),
+                              ("quantity_change", L)),
+    "order_outcomes": _schema(("order_id", L), ("status", S), ("reason", S), ("subtotal", MONEY),
+                              ("discount", MONEY), ("total_amount", MONEY)),
+}
+OUTCOMES_OF = {"staff_requests": "staff_outcomes", "medicine_requests": "medicine_outcomes",
+               "batch_requests": "batch_outcomes", "order_requests": "order_outcomes"}
+OUTCOME_KEYS = {"staff_requests": "request_seq", "medicine_requests": "request_seq",
+                "batch_requests": "request_seq", "order_requests": "order_id"}
+
+ALL_SCHEMAS = {**STORED_SCHEMAS, **REQUEST_SCHEMAS, **OUTCOME_SCHEMAS}
+
+ID_COLUMNS = {"staff": "user_id", "medicines": "medicine_id", "medicine_batches": "batch_id",
+              "bills": "bill_id", "bill_items": "bill_item_id", "stock_movements": "movement_id"}
 
 # Columns the shop's database declares NOT NULL, per stored table.
 REQUIRED_COLUMNS: dict[str, list[str]] = {
@@ -89,34 +108,28 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one stored table or request feed under its fixed schema."""
-    return spark.read.schema(ALL_SCHEMAS[name]).parquet(table_path(root, name))
-
-
-def read_untyped(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table with the schema its files carry (for structural audits)."""
-    return spark.read.parquet(table_path(root, name))
-
-
 @dataclass
 class Tables:
     """The stored tables of one shop as DataFrames, read lazily from a root folder.
 
-    Any table may be replaced by passing a DataFrame, which is how jobs chain new
+    ``parts`` names the folders of tables that do not lie in the root folder under their
+    own name. Any table may be replaced by passing a DataFrame, which is how jobs chain new
     table versions and how tests feed small hand-built tables.
     """
 
     spark: SparkSession
     root: str | None = None
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    last_ids: dict[str, int] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        if self.root is None:
+        if name not in self.parts and self.root is None:
             raise KeyError(f"no table {name!r} given and no root folder to read it from")
-        df = read_table(self.spark, self.root, name)
+        paths = self.parts.get(name) or [table_path(self.root, name)]
+        df = self.spark.read.schema(ALL_SCHEMAS[name]).parquet(*paths)
         self.overrides[name] = df
         return df
 
@@ -127,9 +140,11 @@ class Tables:
 
     def replace(self, **tables: DataFrame) -> "Tables":
         """A bundle with some tables swapped for new versions."""
-        return Tables(self.spark, self.root, {**self.overrides, **tables})
-
-
-def load(spark: SparkSession, root: str) -> Tables:
-    """The stored tables and request feeds under ``root``."""
-    return Tables(spark, root)
+        return Tables(self.spark, self.root, {**self.overrides, **tables}, self.parts,
+                      {k: v for k, v in self.last_ids.items() if k not in tables})
+
+    def last_id(self, name: str) -> int:
+        """The greatest id the table ever gave out as far as known; 0 if it never had a row."""
+        if name not in self.last_ids:
+            self.last_ids[name] = self[name].agg(F.max(ID_COLUMNS[name])).first()[0] or 0
+        return self.last_ids[name]

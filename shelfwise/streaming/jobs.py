@@ -5,36 +5,35 @@
   one row per batch.
 * :func:`stream_sales` keeps tumbling hourly or daily sales totals from bills, with a
   watermark of bounded lateness so finished windows leave the state store.
+  Each window is published once, when the watermark has passed it.
 * :func:`stream_post_orders` posts sale requests as they arrive. An order spans several
   medicines, so per-key state cannot admit it atomically; each micro-batch is posted as a
-  batch job inside ``foreachBatch``, named by its batch id so a retried batch is skipped.
+  batch job inside ``foreachBatch`` and published as one version of a shop folder, which
+  notes the batch's number so a retried batch is skipped.
 
 Each job publishes per trigger into a folder of its own and keeps its progress in a
 checkpoint folder; restarting with the same folders continues from the last completed
-trigger. ``drain`` runs a job until its source is exhausted.
+trigger. Current totals are read from the state that Spark keeps there, which does not grow
+with the number of triggers. ``drain`` runs a job until its source is exhausted.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shelfwise.functions import MONEY, money
 from shelfwise.plans import posting
-from shelfwise.session import staging_scope
-from shelfwise.sources.tables import ALL_SCHEMAS, Tables, table_path
+from shelfwise.session import file_system
+from shelfwise.sources import versions
+from shelfwise.sources.tables import ALL_SCHEMAS, OUTCOME_SCHEMAS, table_path
 
 GRAINS = {"hour": "1 hour", "day": "1 day"}
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+    fs, path = file_system(spark, path)
+    return bool(fs.exists(path) and fs.getFileStatus(path).isDirectory())
 
 
 def source_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -61,16 +60,10 @@ def _epoch_writer(out_dir: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, out_dir: str, key: str, schema: str) -> DataFrame:
-    """The newest published row per key across all triggers."""
-    try:
-        rows = spark.read.parquet(out_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    newest = Window.partitionBy(key).orderBy(F.col("epoch").desc())
-    cols = spark.createDataFrame([], schema).columns
-    return (rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
-            .select(*cols))
+def current_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame | None:
+    """The groups a windowed or grouped stream holds now: ``key`` and ``value``; None before it ran."""
+    fs, state = file_system(spark, f"{checkpoint_dir}/state")
+    return spark.read.format("statestore").load(checkpoint_dir) if fs.exists(state) else None
 
 
 def drain(query) -> None:
@@ -104,9 +97,13 @@ def start_stream_stock(spark: SparkSession, root: str, out_dir: str, checkpoint_
     return writer.start()
 
 
-def published_stock(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current balances: the newest published row of every batch."""
-    return latest_per_key(spark, out_dir, "batch_id", STOCK_SCHEMA)
+def published_stock(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Current balance of every batch seen so far."""
+    state = current_state(spark, checkpoint_dir)
+    if state is None:
+        return spark.createDataFrame([], STOCK_SCHEMA)
+    return state.select("key.batch_id", F.col("value")["sum"].alias("balance"), F.col("value")["count"].alias("movements"),
+                        F.col("value")["max"].alias("last_movement_at"))
 
 
 # ---------------------------------------------------------------- sales windows
@@ -133,76 +130,50 @@ def sales_windows(bills: DataFrame, grain: str = "hour", lateness: str = "1 hour
 def start_stream_sales(spark: SparkSession, root: str, out_dir: str, checkpoint_dir: str,
                        grain: str = "hour", lateness: str = "1 hour", available_now: bool = True,
                        max_files: int | None = None):
-    """Start the windowed sales query.
-
-    Update mode publishes a window's running totals each trigger, so every window with a
-    counted bill is visible; windows behind the watermark are final and leave the state.
-    """
+    """Start the windowed sales query; each window is written once, when it is finished."""
     bills = source_stream(spark, root, "bills", max_files)
-    writer = (sales_windows(bills, grain, lateness).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_epoch_writer(out_dir)))
+    writer = (sales_windows(bills, grain, lateness).writeStream.outputMode("append").format("parquet")
+              .option("checkpointLocation", checkpoint_dir).option("path", out_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def published_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(spark, out_dir, "window_start", SALES_SCHEMA)
+def finished_sales(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Windows that no further bill can change."""
+    fs, folder = file_system(spark, out_dir)
+    return spark.read.schema(SALES_SCHEMA).parquet(out_dir) if fs.exists(folder) else spark.createDataFrame([], SALES_SCHEMA)
+
+
+def published_sales(spark: SparkSession, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """All windows so far: the finished ones, and the running totals of those still open."""
+    finished, state = finished_sales(spark, out_dir), current_state(spark, checkpoint_dir)
+    if state is None:
+        return finished
+    start, end = (F.col(f"key.window.{c}").cast("timestamp_ntz") for c in ("start", "end"))
+    return finished.unionByName(state.select(
+        start.alias("window_start"), end.alias("window_end"),
+        F.col("value")["sum"].cast(MONEY).alias("sales"), F.col("value")["count"].alias("bills")))
 
 
 # ---------------------------------------------------------------- posting orders
 
-def committed_runs(spark: SparkSession, runs_dir: str) -> list[str]:
-    """Committed trigger folders under ``runs_dir``, oldest first."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(runs_dir)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    found = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("epoch=") and posting.is_committed(spark, f"{runs_dir}/{name}"):
-            found.append((int(name.split("=", 1)[1]), f"{runs_dir}/{name}"))
-    return [p for _, p in sorted(found)]
-
-
-def tables_after_runs(spark: SparkSession, base: Tables, runs_dir: str) -> tuple[Tables, list[DataFrame]]:
-    """The stored tables with every committed run applied in order, and all outcomes."""
-    current, outcomes = base, []
-    for epoch_dir in committed_runs(spark, runs_dir):
-        written = {n: spark.read.parquet(f"{epoch_dir}/{n}") for n in
-                   ("outcomes", "bills", "bill_items", "stock_movements", "medicine_batches")}
-        current = posting.with_run(current, written)
-        outcomes.append(written["outcomes"])
-    return current, outcomes
-
-
-def start_stream_post_orders(spark: SparkSession, root: str, runs_dir: str, checkpoint_dir: str,
+def start_stream_post_orders(spark: SparkSession, root: str, shop_dir: str, checkpoint_dir: str,
                              available_now: bool = True, max_files: int | None = None):
     """Start posting orders as they arrive.
 
-    Each trigger keeps the first copy of every order id it has not posted before, then
-    posts them in (received_at, order_id) order, each judged on the UTC date it arrived,
-    against the tables left by all earlier triggers. A trigger's work lands in
-    ``epoch=<id>`` and is marked committed last; a retried trigger whose folder is
-    committed is skipped, and a half-written one is replaced.
+    Each trigger keeps the first copy of every order id without an outcome, then posts them
+    in (received_at, order_id) order, each judged on the UTC date it arrived, against the
+    newest version of the shop. All it writes becomes visible as the next version.
     """
-    base = Tables(spark, root)
-
     def post_batch(batch: DataFrame, epoch_id: int) -> None:
-        epoch_dir = f"{runs_dir}/epoch={epoch_id}"
-        if posting.is_committed(spark, epoch_dir):
+        shop = versions.open_shop(spark, root, shop_dir)
+        if shop.notes.get("epoch", -1) >= epoch_id:
             return
-        current, outcomes = tables_after_runs(spark, base, runs_dir)
         first = Window.partitionBy("order_id").orderBy("received_at")
-        fresh = (batch.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r"))
-        if outcomes:
-            seen = reduce(lambda a, b: a.unionByName(b), outcomes).select("order_id")
-            fresh = fresh.join(seen, "order_id", "left_anti")
-        with staging_scope(spark):
-            run = posting.post(spark, current, fresh, None, sequence="received_at")
-            posting.commit_run(spark, run, epoch_dir, {"epoch": epoch_id}, replace_partial=True)
+        fresh = batch.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r")
+        if "order_outcomes" in shop.parts:
+            fresh = fresh.join(shop.tables(spark).order_outcomes.select("order_id"), "order_id", "left_anti")
+        versions.publish(spark, posting.post_pending(spark, shop, None, fresh, "received_at", {"epoch": epoch_id}))
 
     orders = source_stream(spark, root, "order_requests", max_files)
     writer = (orders.writeStream.option("checkpointLocation", checkpoint_dir)
@@ -211,13 +182,9 @@ def start_stream_post_orders(spark: SparkSession, root: str, runs_dir: str, chec
     return writer.start()
 
 
-POSTED_SCHEMA = ("order_id bigint, status string, reason string, subtotal decimal(18,2), "
-                 "discount decimal(18,2), total_amount decimal(18,2)")
-
-
-def posted_outcomes(spark: SparkSession, root: str, runs_dir: str) -> DataFrame:
-    """Outcomes of every order posted by committed triggers."""
-    _, outcomes = tables_after_runs(spark, Tables(spark, root), runs_dir)
-    if not outcomes:
-        return spark.createDataFrame([], POSTED_SCHEMA)
-    return reduce(lambda a, b: a.unionByName(b), outcomes)
+def posted_outcomes(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Outcomes of every order posted so far."""
+    shop = versions.newest(spark, shop_dir)
+    if shop is None or "order_outcomes" not in shop.parts:
+        return spark.createDataFrame([], OUTCOME_SCHEMAS["order_outcomes"])
+    return shop.tables(spark).order_outcomes

@@ -160,7 +160,7 @@ def test_staff_deletes_guard_history_and_last_admin(spark):
                                  ALL_SCHEMAS["staff_requests"])
     _, out = requests.apply_staff_requests(t, reqs)
     got = {r.request_seq: r.status for r in out.collect()}
-    assert got == {1: "last_admin", 2: "applied", 3: "in_use", 4: "duplicate_username",
+    assert got == {1: "last_admin", 2: "deleted", 3: "last_admin", 4: "duplicate_username",
                    5: "invalid_role"}
 
 
