@@ -19,10 +19,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import (alerts, audits, exports, history, invoices, orders, reports, sales,
-                                 stock)
+from shelfwise.operators import (alerts, audits, customers, exports, forecasts, history, invoices, ledger, orders,
+                                 reports, sales, stock, tracing)
 from shelfwise.plans import admission, backlog, posting, requests
-from shelfwise.session import new_run_dir
+from shelfwise.session import new_run_dir, stage
 from shelfwise.sources import load, loading, versions
 from shelfwise.streaming import jobs as streams
 
@@ -31,6 +31,7 @@ REPORT_DAY = dt.date(2026, 7, 1)
 MEDICINE_SEARCH = "ol 5"
 INVENTORY_TERM = "ZOLE"
 BILL_SEARCH = "ar"
+RECALLED_SUPPLIER = "Cedar Distributors"
 
 
 # ---------------------------------------------------------------- stock and alerts
@@ -116,6 +117,61 @@ def supplier_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.supplier_summary(t.medicine_batches, t.stock_movements, t.bill_items)
 
 
+def month_end_stock(spark: SparkSession, root: str, last_month=HISTORY_END) -> DataFrame:
+    """Units and value of every medicine at every month end."""
+    t = load(spark, root)
+    return ledger.month_end_stock(t.stock_movements, t.medicine_batches, last_month)
+
+
+def stockout_periods(spark: SparkSession, root: str, as_of=HISTORY_END) -> DataFrame:
+    """Every period in which a medicine had nothing sellable in stock."""
+    t = load(spark, root)
+    return ledger.stockout_periods(t.stock_movements, t.medicine_batches, as_of)
+
+
+def reorder_suggestions(spark: SparkSession, root: str, as_of=HISTORY_END, cover_days: int = 45) -> DataFrame:
+    """How much of each low-stock medicine to order."""
+    t = load(spark, root)
+    return forecasts.reorder_suggestions(t.medicines, t.medicine_batches, t.bills, t.bill_items, as_of, cover_days)
+
+
+def expiry_forecast(spark: SparkSession, root: str, as_of=HISTORY_END) -> DataFrame:
+    """Units of each batch that will expire unsold at the recent rate of sales."""
+    t = load(spark, root)
+    return forecasts.expiry_forecast(t.medicine_batches, t.medicines, t.bills, t.bill_items, as_of)
+
+
+def recall_batches(spark: SparkSession, root: str, supplier: str = RECALLED_SUPPLIER, start=dt.date(2025, 7, 1),
+                   end=HISTORY_END, pull_dir: str | None = None) -> DataFrame:
+    """Bills with units of a supplier's recalled batches; the batches to pull are written to ``pull_dir``."""
+    t = load(spark, root)
+    tracing.pull_list(t.medicine_batches, supplier, start, end).write.mode("errorifexists").parquet(
+        pull_dir or new_run_dir(spark, "pull-list"))
+    return tracing.recall_batches(t.medicine_batches, t.bill_items, t.bills, supplier, start, end)
+
+
+def expired_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold after their batch had expired, and to whom."""
+    t = load(spark, root)
+    return tracing.expired_sales(t.bill_items, t.bills, t.medicine_batches)
+
+
+# ---------------------------------------------------------------- customers
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Bills, spend and last visit of every customer recognised across bills."""
+    return customers.customer_history(load(spark, root).bills)
+
+
+def forget_customers(spark: SparkSession, root: str, before=dt.date(2025, 7, 1), shop_dir: str | None = None) -> DataFrame:
+    """Remove the contact details of customers who last came before a day; the bills that changed."""
+    shop = _shop(spark, root, shop_dir)
+    cleaned, changed = customers.forget_customers(shop.tables(spark).bills, before)
+    changed = stage(changed, "changed-bills")
+    versions.publish(spark, versions.write(spark, shop, {"bills": cleaned}))
+    return changed
+
+
 # ---------------------------------------------------------------- sales reports
 
 def sales_summary(spark: SparkSession, root: str, as_of=REPORT_DAY, start=None, end=None) -> DataFrame:
@@ -201,25 +257,26 @@ def list_users(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- invoices
 
-def _details(spark: SparkSession, root: str) -> DataFrame:
+def bill_detail(spark: SparkSession, root: str, bill_ids: list[int] | None = None) -> DataFrame:
+    """Bills with their lines: all of them, or those named."""
     t = load(spark, root)
-    return invoices.bill_detail(t.bills, t.bill_items, t.medicines, t.medicine_batches, t.staff)
+    return invoices.bill_detail(t.bills, t.bill_items, t.medicines, t.medicine_batches, t.staff, bill_ids)
 
 
-def invoice_text(spark: SparkSession, root: str) -> DataFrame:
-    """Plain-text invoice for every bill."""
-    return invoices.invoice_text(_details(spark, root))
+def invoice_text(spark: SparkSession, root: str, bill_ids: list[int] | None = None) -> DataFrame:
+    """Plain-text invoice for every bill, or for those named."""
+    return invoices.invoice_text(bill_detail(spark, root, bill_ids))
 
 
-def invoice_html(spark: SparkSession, root: str) -> DataFrame:
-    """Screen and print HTML invoices for every bill."""
-    return invoices.invoice_documents(_details(spark, root))
+def invoice_html(spark: SparkSession, root: str, bill_ids: list[int] | None = None) -> DataFrame:
+    """Screen and print HTML invoices for every bill, or for those named."""
+    return invoices.invoice_documents(bill_detail(spark, root, bill_ids))
 
 
 def invoice_outbox(spark: SparkSession, root: str, recipients: DataFrame | None = None,
                    out_dir: str | None = None) -> DataFrame:
     """Outgoing invoice messages, written as one dataset with one message per bill."""
-    out = invoices.invoice_outbox(_details(spark, root), recipients)
+    out = invoices.invoice_outbox(bill_detail(spark, root), recipients)
     path = out_dir or new_run_dir(spark, "invoice_outbox")
     out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -21,12 +21,17 @@ SUBJECT_PREFIX = "Pharmacy Bill "
 
 
 def bill_detail(bills: DataFrame, bill_items: DataFrame, medicines: DataFrame,
-                batches: DataFrame, staff: DataFrame) -> DataFrame:
+                batches: DataFrame, staff: DataFrame, bill_ids: list[int] | None = None) -> DataFrame:
     """Bill headers as stored, the creator's name, and lines with current names.
 
+    ``bill_ids`` picks single bills. The ids reach both scans, where the statistics of files
+    ordered by ``bill_id`` rule out most of the data.
+
     Lines whose medicine or batch no longer exists are left out of ``items``, as on a
     printed bill; a bill without printable lines gets an empty array.
     """
+    if bill_ids is not None:
+        bills, bill_items = (df.where(F.col("bill_id").isin(list(bill_ids))) for df in (bills, bill_items))
     lines = bill_lines(bill_items, medicines, batches, how="inner")
     nested = nest_lines(lines, DETAIL_ITEM_FIELDS).drop("item_count")
     return (bills.join(nested, "bill_id", "left")

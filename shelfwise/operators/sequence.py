@@ -27,7 +27,7 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], value
 
     Rows are taken in ``order`` (which must be a total order within a key and must sort
     by ``chunk`` first). ``inclusive`` counts the current row. ``how="max"`` gives the
-    running maximum instead (nulls ignored, null until the first value).
+    running maximum instead (nulls ignored, null before the first value).
 
     The rows are shuffled once, by (keys, chunk). Each (keys, chunk) group gets its own
     running values and total; only the small table of chunk totals is shuffled again, by
@@ -39,7 +39,7 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], value
     for name, expr in values.items():
         d = d.withColumn(tmp[name], F.coalesce(expr, F.lit(0)) if how == "sum" else expr)
     inside = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+        Window.unboundedPreceding, -1 if how == "max" and not inclusive else Window.currentRow)
     d = d.select("*", *[agg(tmp[n]).over(inside).alias(f"_in_{n}") for n in values])
     totals = d.groupBy(*keys, "_chunk").agg(*[agg(tmp[n]).alias(f"_t_{n}") for n in values])
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

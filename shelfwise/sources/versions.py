@@ -34,6 +34,10 @@ NEW_IDS = {"staff_outcomes": ("staff", "user_id", "action = 'add'"),
            "batch_outcomes": ("medicine_batches", "batch_id", "status = 'applied'")}
 
 
+#: Tables whose new rows are written in order of a column, so that a look-up by it reads little.
+LOOKED_UP_BY = {"bills": "bill_id", "bill_items": "bill_id"}
+
+
 class VersionTaken(RuntimeError):
     """Another run has published this version of the shop first."""
 
@@ -95,7 +99,10 @@ def write(spark: SparkSession, base: Version, replaced: dict[str, DataFrame] | N
     run = f"{base.shop}/data/{uuid.uuid4().hex[:12]}"
     parts, known, new = dict(base.parts), {**base.last_ids, **(last_ids or {})}, dict(folders or {})
     for name, df in [*(replaced or {}).items(), *(added or {}).items()]:
-        df.select(*ALL_SCHEMAS[name].fieldNames()).write.parquet(f"{run}/{name}")
+        df = df.select(*ALL_SCHEMAS[name].fieldNames())
+        if name in LOOKED_UP_BY:
+            df = df.repartitionByRange(LOOKED_UP_BY[name]).sortWithinPartitions(LOOKED_UP_BY[name])
+        df.write.parquet(f"{run}/{name}")
         new[name] = f"{run}/{name}"
     before = base.tables(spark)
     for name in new.keys() & ID_COLUMNS.keys() - (last_ids or {}).keys():
