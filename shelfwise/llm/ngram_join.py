@@ -16,7 +16,7 @@ is a grouped prefix join:
    in different components. Pairs within a component cannot change it and are never built, so
    thousands of copies of one text do not cost their square.
 
-Shingles and sets are compared by 64-bit hashes. Steps 1 to 3 move packed arrays rather
+Shingles are compared by 40 bits of their hash and their bucket, sets by 64 bits. Steps 1 to 3 move packed arrays rather
 than one row per shingle: a corpus has about as many shingles as words.
 """
 
@@ -37,7 +37,7 @@ THRESHOLD_PERCENT = 75
 FLUSH_SHINGLES = 1_500_000
 RESIDUE_BITS = np.uint64(40)
 TOKEN_BYTES = 6
-#: Turns in which nodes outside their lists' main component are tried against one member of it.
+#: Turns in which nodes are tried against one partner each before all open pairs are.
 PARTNER_TURNS = 2
 
 _PACKED = "bucket int, nodes binary, sizes binary, counts binary, low binary, high binary"
@@ -314,12 +314,19 @@ def _spread(members: DataFrame, postings: DataFrame, links: DataFrame) -> tuple[
 
 
 def _partners(spread: DataFrame, turn: int) -> DataFrame:
-    """One partner from a main component for every node outside it, another one each turn."""
-    heads = (spread.where("component = main").groupBy("token")
-             .agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("b")))
-    return (spread.where("component != main").select("token", F.col("node").alias("a")).join(heads, "token")
-            .groupBy("a", "b").agg(F.count("*").alias("hits"))
-            .groupBy("a").agg(F.max_by("b", F.struct("hits", "b")).alias("b")))
+    """One partner for every node, in another component than its own, a different kind each turn.
+
+    Candidates are the nodes that have a list's shingle earliest: few rarer shingles come
+    before it, so they are the least altered of many near copies and link with most of them.
+    Of the candidates from its lists, a node first tries the least altered one, then the one
+    that it meets most often.
+    """
+    heads = spread.groupBy("token").agg(F.min_by(F.struct("node", "component", "at"), F.struct("at", "node")).alias("head"))
+    met = (spread.join(heads, "token").where(F.col("component") != F.col("head.component"))
+           .groupBy(F.col("node").alias("a"), F.col("head.node").alias("b"))
+           .agg(F.count("*").alias("hits"), F.min("head.at").alias("at")))
+    order = F.struct(-F.col("at"), "hits", "b") if turn == 0 else F.struct("hits", -F.col("at"), "b")
+    return met.groupBy("a").agg(F.max_by("b", order).alias("b"))
 
 
 def _open_pairs(placed: DataFrame, spread: DataFrame, percent: int) -> DataFrame:
