@@ -44,23 +44,38 @@ FALSE_DISCOVERY_RATE = 0.05
 STEPS, DEEPEST = 10, 300
 
 _SPAN = "struct<start:int,end:int,text:string>"
+#: Appending copies an array, so long lists are built in blocks of this many items.
+BLOCK = 48
+#: Texts are cut at every so many characters to reach any part of them quickly.
+PIECE = 1000
+
+
+def _gather(items: Column, kind: str, item, reach) -> Column:
+    """An array of ``item(at, x)`` for every ``x`` of ``items``, in time linear in their number.
+
+    ``at`` is 0 at first and then ``reach(at, x)`` of the item before; null items are left out.
+    """
+    def add(acc, x):
+        new, full = item(acc["at"], x).cast(kind), F.size(acc["block"]) >= BLOCK
+        return F.struct(
+            reach(acc["at"], x).cast("int").alias("at"),
+            F.when(full, F.array_append(acc["done"], acc["block"])).otherwise(acc["done"]).alias("done"),
+            F.when(full, F.array(new)).otherwise(F.array_append(acc["block"], new)).alias("block"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("done"),
+                     F.array().cast(f"array<{kind}>").alias("block"))
+    return F.aggregate(items, start, add, lambda acc: F.array_compact(F.concat(F.flatten(acc["done"]), acc["block"])))
 
 
 def find_all(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches with code point positions: ``(start, end, text)``."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    walk = F.aggregate(
-        F.arrays_zip(found.alias("found"), F.slice(between, 1, F.size(found)).alias("between")),
-        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans")),
-        lambda acc, m: F.struct(
-            (acc["at"] + F.length(m["between"]) + F.length(m["found"])).alias("at"),
-            F.array_append(acc["spans"], F.struct(
-                (acc["at"] + F.length(m["between"])).alias("start"),
-                (acc["at"] + F.length(m["between"]) + F.length(m["found"])).alias("end"),
-                m["found"].alias("text"))).alias("spans")),
-        lambda acc: acc["spans"])
-    return F.when(text.rlike(pattern), walk).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    matches = F.arrays_zip(found.alias("found"), F.slice(between, 1, F.size(found)).alias("between"))
+    end = lambda at, m: at + F.length(m["between"]) + F.length(m["found"])
+    spans = _gather(matches, _SPAN, lambda at, m: F.struct(
+        (at + F.length(m["between"])).alias("start"), end(at, m).alias("end"), m["found"].alias("text")), end)
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def known_secrets(text: Column) -> Column:
@@ -137,13 +152,8 @@ def rejection_steps(tested: DataFrame) -> dict[int, int]:
             passed.groupBy("length_class").agg(F.min("step").alias("step")).collect()}
 
 
-def find_secrets(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``secrets``: spans ``(start, kind, end)`` in order, in code points.
-
-    ``kind`` is a position in KINDS; ``end`` is exclusive. Spans of different kinds may
-    overlap. A null or empty text has no spans. Rows are judged one by one, so repeated rows
-    stay; all columns are kept, and a column named ``secrets`` is replaced.
-    """
+def _secret_spans(documents: DataFrame) -> Column:
+    """All spans of ``text`` in order, judged against the strings of all ``documents``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     limits = rejection_steps(documents.select(_tested(text).alias("tests")))
 
@@ -153,7 +163,18 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
     random = F.transform(F.filter(_tested(text), lambda t: t["step"] < limit_of(t)), lambda t: F.struct(
         t["start"].alias("start"), F.lit(3).alias("kind"), t["end"].alias("end")))
-    return documents.withColumn("secrets", F.sort_array(F.concat(known_secrets(text), random)))
+    return F.sort_array(F.concat(known_secrets(text), random))
+
+
+def find_secrets(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``secrets``: spans ``(start, kind, end)`` in order, in code points.
+
+    ``kind`` is a position in KINDS; ``end`` is exclusive. Spans of different kinds may
+    overlap. A null or empty text has no spans, an empty table stays empty. Rows are judged one
+    by one, so repeated rows stay; all columns are kept, and a column named ``secrets`` is
+    replaced. Time grows with the length of a text, however many secrets it holds.
+    """
+    return documents.withColumn("secrets", _secret_spans(documents))
 
 
 def redact(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
@@ -161,15 +182,28 @@ def redact(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     Overlapping spans are replaced once. Texts without secrets, null included, stay as they are.
     """
-    found = find_secrets(documents)
-    cut = F.aggregate(
-        "secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda acc, s: F.when(s["end"] <= acc["at"], acc).otherwise(F.struct(
-            s["end"].alias("at"), F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(
-                acc["out"], F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"]),
-                F.lit(mark))).alias("out"))),
-        lambda acc: F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, cut).otherwise(F.col("text"))).drop("secrets")
+    spans = "spans"
+    while spans in documents.columns:
+        spans += "_"
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    given = F.struct(pieces.alias("pieces"), F.col(spans).alias("spans"), F.length("text").alias("n"))
+
+    def part(pieces, start, end):
+        first, last = F.floor(start / PIECE).cast("int"), F.floor((end - 1) / PIECE).cast("int")
+        joined = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+        return F.when(end > start, F.substring(joined, start - first * PIECE + 1, end - start)).otherwise(F.lit(""))
+
+    def cut(g):
+        kept = _gather(g["spans"], "struct<text:string,at:int>", lambda at, s: F.when(s["end"] > at, F.struct(
+            F.when(s["start"] < at, F.lit("")).otherwise(F.concat(part(g["pieces"], at, s["start"]), F.lit(mark))).alias("text"),
+            s["end"].alias("at"))), lambda at, s: F.greatest(at, s["end"]))
+        rest = F.element_at(F.transform(F.array(kept), lambda k: F.concat(
+            F.array_join(k["text"], ""), part(g["pieces"], F.element_at(k, -1)["at"], g["n"]))), 1)
+        return rest
+
+    clean = F.element_at(F.transform(F.array(given), cut), 1)
+    found = documents.withColumn(spans, _secret_spans(documents))
+    return found.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text"))).drop(spans)
 
 
 def secret_report(spark: SparkSession, root: str) -> DataFrame:
