@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import (alerts, audits, customers, exports, forecasts, history, invoices, ledger, orders,
                                  reports, sales, stock, tracing)
-from shelfwise.plans import admission, backlog, posting, requests
+from shelfwise.plans import admission, backlog, posting, repair, requests
 from shelfwise.session import new_run_dir, stage
 from shelfwise.sources import load, loading, versions
 from shelfwise.streaming import jobs as streams
@@ -129,6 +129,12 @@ def stockout_periods(spark: SparkSession, root: str, as_of=HISTORY_END) -> DataF
     return ledger.stockout_periods(t.stock_movements, t.medicine_batches, as_of)
 
 
+def fefo_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Bill lines sold from a batch while an earlier-expiring one was in stock."""
+    t = load(spark, root)
+    return ledger.fefo_breaches(t.bill_items, t.bills, t.medicine_batches, t.stock_movements)
+
+
 def reorder_suggestions(spark: SparkSession, root: str, as_of=HISTORY_END, cover_days: int = 45) -> DataFrame:
     """How much of each low-stock medicine to order."""
     t = load(spark, root)
@@ -477,6 +483,13 @@ def process_backlog(spark: SparkSession, root: str, as_of=REPORT_DAY, shop_dir:
     return stock.stock_levels(t.medicines, t.medicine_batches, as_of)
 
 
+def repair_ledger(spark: SparkSession, root: str, as_of=REPORT_DAY, shop_dir: str | None = None) -> DataFrame:
+    """Add the movements that the ledger lacks; what was added per batch."""
+    after, added = repair.repair_ledger(spark, _shop(spark, root, shop_dir), as_of)
+    versions.publish(spark, after)
+    return added
+
+
 # ---------------------------------------------------------------- change requests
 
 def validate_batch_requests(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:

@@ -272,24 +272,31 @@ def audit_batch_dates(batches: DataFrame) -> DataFrame:
     return bad.unionByName(order)
 
 
-def audit_sale_movements(bill_items: DataFrame, movements: DataFrame) -> DataFrame:
+def lines_without_sale(bill_items: DataFrame, movements: DataFrame) -> DataFrame:
     """Bill lines with no sale movement for their bill, medicine, batch and negated quantity."""
     sales = (movements.where(F.col("movement_type") == "sale")
              .select(F.col("reference_id").alias("bill_id"), "medicine_id", "batch_id",
                      (-F.col("quantity_change")).alias("quantity")))
-    missing = bill_items.join(sales, ["bill_id", "medicine_id", "batch_id", "quantity"],
-                              "left_anti")
-    return violations(missing, "sale_movement", "bill_items", F.col("bill_item_id"),
-                      "sale movement", "missing")
+    return bill_items.join(sales, ["bill_id", "medicine_id", "batch_id", "quantity"], "left_anti")
 
 
-def audit_receipt_movements(batches: DataFrame, movements: DataFrame) -> DataFrame:
+def audit_sale_movements(bill_items: DataFrame, movements: DataFrame) -> DataFrame:
+    """Bill lines that the ledger does not explain."""
+    return violations(lines_without_sale(bill_items, movements), "sale_movement", "bill_items",
+                      F.col("bill_item_id"), "sale movement", "missing")
+
+
+def batches_without_receipt(batches: DataFrame, movements: DataFrame) -> DataFrame:
     """Batches with no stock_added movement for their batch and current medicine."""
     receipts = (movements.where(F.col("movement_type") == "stock_added")
                 .select("batch_id", "medicine_id"))
-    missing = batches.join(receipts, ["batch_id", "medicine_id"], "left_anti")
-    return violations(missing, "receipt_movement", "medicine_batches", F.col("batch_id"),
-                      "stock_added movement", "missing")
+    return batches.join(receipts, ["batch_id", "medicine_id"], "left_anti")
+
+
+def audit_receipt_movements(batches: DataFrame, movements: DataFrame) -> DataFrame:
+    """Batches whose arrival the ledger does not show."""
+    return violations(batches_without_receipt(batches, movements), "receipt_movement", "medicine_batches",
+                      F.col("batch_id"), "stock_added movement", "missing")
 
 
 def all_audits(spark: SparkSession, t, raw: dict[str, DataFrame | None], as_of,

@@ -7,8 +7,9 @@ at most one row per batch and day however busy a medicine is.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import MONEY, as_date, iso_date, money
@@ -61,7 +62,98 @@ def stockout_periods(movements: DataFrame, batches: DataFrame, as_of: dt.date) -
     return gaps.where("first_day <= last_day").withColumn("days", F.datediff("last_day", "first_day") + 1)
 
 
+#: Sizes of the time slots, as powers of two in microseconds: about 25 days, 19 hours and 36 minutes.
+SLOTS = (41, 36, 31)
+
+
+def _micros(at: Column) -> Column:
+    return F.unix_micros(at.cast("timestamp"))
+
+
+def _in_stock(movements: DataFrame, dated: DataFrame, until: Column) -> DataFrame:
+    """``(medicine_id, first, start, end)``: when each batch was sellable; ``first`` orders batches.
+
+    Windows are over the movements of one delivery.
+    """
+    by_time = Window.partitionBy("batch_id").orderBy("at")
+    levels = (movements.groupBy("batch_id", _micros(F.col("created_at")).alias("at")).agg(F.sum("quantity_change").alias("change"))
+              .withColumn("held", F.sum("change").over(by_time) > 0)
+              .withColumn("turned", F.col("held") != F.coalesce(F.lag("held").over(by_time), F.lit(False)))
+              .where("turned"))
+    ends = F.least(F.lead("at").over(by_time), _micros(F.date_add("expiry", 1)), until)
+    return (levels.join(dated, "batch_id").select("medicine_id", F.struct("expiry", "batch_id").alias("first"), "held",
+                                                  F.col("at").alias("start"), ends.alias("end"))
+            .where("held AND start < end").drop("held"))
+
+
+def _first_to_sell(periods: DataFrame) -> DataFrame:
+    """The batch to sell first, by medicine and time slot.
+
+    Each period is cut into the largest whole slots that it fills. Of the batches that fill a
+    slot only the first one counts, so a slot has one row however many batches are in stock.
+    What is left at the ends of a period stays as it is, under its smallest slot.
+    """
+    found = []
+    for slot in SLOTS:
+        size = 1 << slot
+        up, down = F.shiftright(F.col("start") + (size - 1), slot), F.shiftright("end", slot)
+        whole = (periods.where(up < down).select("medicine_id", "first", F.explode(F.sequence(up, down - 1)).alias("at"))
+                 .groupBy("medicine_id", "at").agg(F.min("first").alias("first")))
+        found.append(whole.select("medicine_id", F.lit(slot).alias("slot"), "at", "first",
+                                  F.lit(None).cast("bigint").alias("start"), F.lit(None).cast("bigint").alias("end")))
+        piece = lambda a, b: F.struct(a.alias("start"), b.alias("end"))
+        pieces = F.when(up <= down, F.array(piece(F.col("start"), F.shiftleft(up, slot)), piece(F.shiftleft(down, slot), F.col("end")))
+                        ).otherwise(F.array(piece(F.col("start"), F.col("end"))))
+        periods = periods.select("medicine_id", "first", F.explode(pieces).alias("p")).select(
+            "medicine_id", "first", "p.*").where("start < end")
+    found.append(periods.select("medicine_id", F.lit(SLOTS[-1]).alias("slot"), F.shiftright("start", SLOTS[-1]).alias("at"),
+                                "first", "start", "end"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def fefo_breaches(bill_items: DataFrame, bills: DataFrame, batches: DataFrame, movements: DataFrame) -> DataFrame:
+    """Bill lines sold from a batch while one of the medicine that expires earlier was in stock.
+
+    Names the batch that should have been sold: of those in stock after the bill and not yet
+    expired, the one that expires first. A line is compared with the first batch of its time
+    slots, not with every batch in stock.
+    """
+    dated = batches.select("batch_id", "medicine_id", iso_date("expiry_date").alias("expiry")).where("expiry IS NOT NULL")
+    last = bills.agg(F.max(_micros(F.col("created_at")))).first()[0] or 0
+    best = _first_to_sell(_in_stock(movements, dated, F.lit(last + 1)))
+    lines = (bill_items.select("bill_item_id", "bill_id", "medicine_id", "batch_id", "quantity")
+             .join(dated.select("batch_id", F.col("expiry").alias("expiry_date")), "batch_id")
+             .join(bills.select("bill_id", _micros(F.col("created_at")).alias("sold")), "bill_id"))
+    slots = F.explode(F.array(*[F.struct(F.lit(s).alias("slot"), F.shiftright("sold", s).alias("at")) for s in SLOTS]))
+    line = ["bill_item_id", "bill_id", "medicine_id", "batch_id", "quantity", "expiry_date", "sold"]
+    passed = (lines.select(*line, slots.alias("s")).select(*line, "s.*").join(best, ["medicine_id", "slot", "at"])
+              .where("first.expiry < expiry_date AND (start IS NULL OR (start <= sold AND sold < end))")
+              .groupBy(*line).agg(F.min("first").alias("first")))
+    # Its stock: breaches take their place among the batch's movements and read the sum so far.
+    points = passed.select(F.col("first.batch_id").alias("passed_batch_id"), F.col("sold").alias("at"), F.lit(0).cast("bigint").alias("change"),
+                           F.struct(*line[:-1], F.col("first.expiry").alias("passed_expiry")).alias("line"))
+    moves = movements.select(F.col("batch_id").alias("passed_batch_id"), _micros(F.col("created_at")).alias("at"),
+                             F.col("quantity_change").alias("change"), F.lit(None).cast(points.schema["line"].dataType).alias("line"))
+    so_far = Window.partitionBy("passed_batch_id").orderBy("at")  # rows of one moment count together
+    return (points.unionByName(moves).withColumn("passed_stock", F.sum("change").over(so_far)).where("line IS NOT NULL")
+            .select("line.*", "passed_batch_id", "passed_stock")
+            .select(*line[:-1], "passed_batch_id", "passed_expiry", "passed_stock"))
+
+
 # Reference SQL (DuckDB, tables as views) used by the tests.
+FEFO_BREACHES_SQL = """
+WITH b AS (SELECT batch_id, medicine_id, CASE WHEN regexp_full_match(expiry_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                              THEN try_cast(expiry_date AS DATE) END AS expiry FROM medicine_batches),
+c AS (SELECT i.bill_item_id, i.bill_id, i.medicine_id, i.batch_id, i.quantity, b.expiry AS expiry_date, s.created_at,
+             p.batch_id AS passed_batch_id, p.expiry AS passed_expiry
+      FROM bill_items i JOIN bills s USING (bill_id) JOIN b ON b.batch_id = i.batch_id
+      JOIN b p ON p.medicine_id = i.medicine_id AND p.expiry < b.expiry AND p.expiry >= CAST(s.created_at AS DATE)),
+k AS (SELECT c.* EXCLUDE (created_at), CAST(SUM(m.quantity_change) AS BIGINT) AS passed_stock
+      FROM c JOIN stock_movements m ON m.batch_id = c.passed_batch_id AND m.created_at <= c.created_at GROUP BY ALL)
+SELECT * FROM k WHERE passed_stock > 0
+QUALIFY row_number() OVER (PARTITION BY bill_item_id ORDER BY passed_expiry, passed_batch_id) = 1
+"""
+
 MONTH_END_STOCK_SQL = """
 WITH m AS (SELECT s.medicine_id, CAST(s.created_at AS DATE) AS day, s.quantity_change AS q,
                   s.quantity_change * COALESCE(CAST(round(CAST(b.unit_price AS DECIMAL(38,9)), 2) AS DECIMAL(18,2)), 0) AS v

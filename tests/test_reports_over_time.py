@@ -31,6 +31,7 @@ def root(request, data_dir) -> str:
     ("reorder_suggestions", forecasts.REORDER_SUGGESTIONS_SQL.format(as_of=LAST, cover=45)),
     ("recall_batches", tracing.RECALL_BATCHES_SQL.format(supplier=jobs.RECALLED_SUPPLIER, start="2025-07-01", end=LAST)),
     ("expired_sales", tracing.EXPIRED_SALES_SQL),
+    ("fefo_breaches", ledger.FEFO_BREACHES_SQL),
     ("month_end_stock", ledger.MONTH_END_STOCK_SQL.format(last_month="2026-06-01"))])
 def test_report_matches_reference_sql(spark, root, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, root), root, sql)
