@@ -64,32 +64,30 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, epochs:
                 seed: int = 1) -> DataFrame:
     """``documents`` repeated to the target shares, in random order, with ``copy`` from 1.
 
-    Repeated rows of one ``doc_id`` are repeated equally often. All columns are kept; one
-    named ``copy`` is replaced. No documents, or no positive weight, give no rows.
+    Repeated rows of one ``doc_id`` are repeated equally often. All columns are kept, whatever
+    their names; one named ``copy`` is replaced. No documents, or no positive weight, give no
+    rows.
     """
     rates = source_rates(documents, weights, epochs)
     parts = F.ceil(F.col("rate") / PART_MEAN)
+    source = [F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("unnamed")]
+    keys = ["name", "unnamed"]
     rates = stage(rates.where("rate > 0").select(
-        F.coalesce("source", F.lit("")).alias("_source"), F.col("source").isNull().alias("_none"),
-        parts.alias("_parts"), _poisson_cdf(F.col("rate") / parts).alias("_cdf")), "rates")
-    keyed = documents.withColumns({
-        "_source": F.coalesce("source", F.lit("")), "_none": F.col("source").isNull()})
-    keys = ["_source", "_none"]
+        *source, parts.alias("parts"), _poisson_cdf(F.col("rate") / parts).alias("cdf")), "rates")
+    keyed = documents.drop("copy").select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), *source)
     if rates.count() <= BROADCAST_SOURCES:
         drawn = keyed.join(F.broadcast(rates), keys)
     else:
-        salted = rates.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        drawn = keyed.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(
-            salted, [*keys, "_salt"])
+        salted = rates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        drawn = keyed.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")).join(salted, [*keys, "salt"])
     copies = F.aggregate(
-        F.sequence(F.lit(1).cast("long"), F.col("_parts")), F.lit(0),
-        lambda acc, i: acc + F.size(F.filter("_cdf", lambda c: c < _uniform(F.lit(seed), F.col("doc_id"), i))))
-    repeated = (drawn.withColumn("_copies", copies).where("_copies > 0")
-                .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-                .withColumn("_place", F.xxhash64(F.lit(seed), F.lit("place"), "doc_id", "copy")))
+        F.sequence(F.lit(1).cast("long"), F.col("parts")), F.lit(0),
+        lambda acc, i: acc + F.size(F.filter("cdf", lambda c: c < _uniform(F.lit(seed), F.col("id"), i))))
+    repeated = (drawn.withColumn("copies", copies).where("copies > 0")
+                .select("row", "id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+                .select("row", "copy", F.xxhash64(F.lit(seed), F.lit("place"), "id", "copy").alias("place")))
     n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (repeated.drop("_copies", "_parts", "_cdf", "_salt", *keys)
-            .repartition(n, "_place").sortWithinPartitions("_place").drop("_place"))
+    return repeated.repartition(n, "place").sortWithinPartitions("place").select("row.*", "copy")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
