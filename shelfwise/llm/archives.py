@@ -5,7 +5,8 @@ header lines after it have (version 1: address, IP, date, type, length; version
 code, checksum, location, offset and file name), and every header line declares how many
 bytes follow. The converter reads records by these lengths alone and writes each as a WARC
 record with an identifier, timestamp, type and digests derived from its content, so running
-it again gives the same archive. Later copies of a payload refer to one stored response.
+it again gives the same archive. Later copies of a payload refer to one stored response. What
+is no HTTP response, such as the answer to a name lookup, becomes a resource of its own type.
 
 Files are read and written by Spark, so they may lie in any store that Spark reaches. Text
 output keeps bytes as they are; a WARC record ends with a line feed, as a text line does.
@@ -31,7 +32,10 @@ REVISIT_MIN_BYTES = 1000
 CAPTURE_HEADER = "X-Capture-Number"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_ARC = "record_id string, capture long, uri string, ip string, date string, head binary, payload binary"
+HTTP_RESPONSE = "application/http; msgtype=response"
+
+_ARC = ("record_id string, capture long, uri string, ip string, date string, content_type string, "
+        "head binary, payload binary")
 _WARC = ("record_id string, record_type string, capture long, uri string, date string, "
          "refers_to_id string, payload_digest string, payload_bytes long, payload binary")
 
@@ -92,6 +96,7 @@ def _arc_rows(batches: Iterator[pa.RecordBatch], payload: bool) -> Iterator[pa.R
                 name = f"{r['URL']} {d} {capture} {sha1.hexdigest()}"
                 rows.append({"record_id": f"urn:uuid:{uuid.UUID(bytes=hashlib.sha256(name.encode('utf-8', 'surrogateescape')).digest()[:16], version=5)}",
                              "capture": capture, "uri": r["URL"], "ip": r["IP-address"], "date": date,
+                             "content_type": HTTP_RESPONSE if head else r["Content-type"],
                              "head": head, "payload": body if payload else None,
                              "sha1": _labelled(sha1), "block_sha1": _labelled(hashlib.sha1(r["block"])),
                              "payload_bytes": len(body)})
@@ -106,7 +111,7 @@ def _arc_rows(batches: Iterator[pa.RecordBatch], payload: bool) -> Iterator[pa.R
 def _arc_schema() -> pa.Schema:
     text, data = pa.string(), pa.binary()
     return pa.schema([("record_id", text), ("capture", pa.int64()), ("uri", text), ("ip", text), ("date", text),
-                      ("head", data), ("payload", data), ("sha1", text), ("block_sha1", text),
+                      ("content_type", text), ("head", data), ("payload", data), ("sha1", text), ("block_sha1", text),
                       ("payload_bytes", pa.int64())])
 
 
@@ -123,7 +128,7 @@ def convert_arc(spark: SparkSession, source: str, target: str,
 
     Of records with equal payloads of at least ``revisit_min_bytes``, the one with the
     highest capture number is stored as a response; the others become revisits of it.
-    Records without a capture number, and smaller ones, are always responses. A record that
+    Records without a capture number, and smaller ones, are always stored whole. A record that
     occurs twice with the same number is stored twice. No records give an empty archive.
     """
     captures = stage(read_arc(spark, source, payload=False).where(
@@ -139,7 +144,8 @@ def convert_arc(spark: SparkSession, source: str, target: str,
     block = F.when(revisit, F.col("head")).otherwise(F.concat("head", "payload"))
     fields = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"),
-        F.concat(F.lit("WARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
+        F.concat(F.lit("WARC-Type: "), F.when(revisit, F.lit("revisit"))
+                 .when(F.col("content_type") == HTTP_RESPONSE, F.lit("response")).otherwise(F.lit("resource"))),
         F.concat(F.lit("WARC-Record-ID: <"), "record_id", F.lit(">")),
         F.concat(F.lit("WARC-Date: "), "date"), F.concat(F.lit("WARC-Target-URI: "), "uri"),
         F.concat(F.lit("WARC-IP-Address: "), "ip"),
@@ -147,7 +153,7 @@ def convert_arc(spark: SparkSession, source: str, target: str,
         F.when(revisit, F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
         F.concat(F.lit("WARC-Payload-Digest: "), "sha1"),
         F.when(~revisit, F.concat(F.lit("WARC-Block-Digest: "), "block_sha1")),
-        F.lit("Content-Type: application/http; msgtype=response"),
+        F.concat(F.lit("Content-Type: "), "content_type"),
         F.concat(F.lit("Content-Length: "), F.length(block).cast("string")), F.lit("\r\n"))
     records.select(F.concat(F.encode(fields, "UTF-8"), block, F.encode(F.lit("\r\n\r"), "UTF-8"))
                    .cast("string").alias("value")).write.option("compression", "gzip").text(target)
@@ -207,7 +213,7 @@ def archive_index(spark: SparkSession, source: str) -> DataFrame:
     type, and for a revisit the capture that holds the payload."""
     records = read_warc(spark, source, payload=False).drop("payload")
     revisits = records.where("record_type = 'revisit'").select("capture", "payload_digest", "record_type", "refers_to_id")
-    responses = records.where("record_type = 'response'")
+    responses = records.where("record_type != 'revisit'")
     held = responses.select(F.col("record_id").alias("refers_to_id"), "payload_bytes",
                             F.col("capture").alias("refers_to")).dropDuplicates(["refers_to_id"])
     columns = ["capture", "payload_bytes", "payload_digest", "record_type", "refers_to"]

@@ -26,15 +26,19 @@ def test_arc_records_become_warc_records(spark):
             block = b"HTTP/1.1 200 OK\r\nX-Capture-Number: %d\r\n\r\n" % page + payload
             more = b"" if version == 1 else b"200 - - 0 x.arc "
             data += b"http://a.invalid/ 192.0.2.1 20200102030405 text/html " + more + b"%d\n" % len(block) + block + b"\n"
+    lookup = b"20200102030405\na.invalid. 600 IN A 192.0.2.1\n"
+    data += b"dns:a.invalid 192.0.2.2 20200102030405 text/dns 200 - - 0 x.arc %d\n" % len(lookup) + lookup + b"\n"
     folder = tempfile.mkdtemp(prefix="arc-")
     with open(f"{folder}/x.arc", "wb") as f:
         f.write(data)
     archives.convert_arc(spark, folder, f"{folder}/warc")
     got = {r.capture: tuple(r)[1:] for r in archives.archive_index(spark, f"{folder}/warc").collect()}
     sha1 = lambda b: hashlib.sha1(b).hexdigest()
+    assert got.pop(None) == (len(lookup), sha1(lookup), "resource", None)
     assert got == {p: (len(b), sha1(b), "revisit" if p == 1 else "response", 5 if p == 1 else None) for p, b in pages}
     read = {r.capture: r for r in archives.read_warc(spark, f"{folder}/warc").collect()}
     assert bytes(read[5].payload) == big and read[5].date == "2020-01-02T03:04:05Z"
+    assert bytes(read[None].payload) == lookup and read[None].uri == "dns:a.invalid"
     with pytest.raises(ValueError, match="cut short"):
         list(archives.arc_records(data[:-40]))
 
