@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.components import connected_components
-from shelfwise.llm.words import distinct, iter_words, mix, shingles
+from shelfwise.llm.words import iter_words, mix, shingles
 from shelfwise.session import stage
 
 THRESHOLD_PERCENT = 75
@@ -70,10 +70,17 @@ def _text_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for words in iter_words(batch.column("text")):
             hashes, bounds = shingles(words)
-            for k, row in enumerate(words.rows):
-                own = distinct(hashes[bounds[k]:bounds[k + 1]])
-                key = mix(np.array([(mix(own + np.uint64(len(own)))).sum(dtype=np.uint64)]))[0]
-                yield batch, row, own, key
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                hashes[a:b].sort()
+            new = np.ones(len(hashes), bool)
+            new[1:] = hashes[1:] != hashes[:-1]
+            new[bounds[:-1][np.diff(bounds) > 0]] = True
+            hashes, bounds = hashes[new], np.concatenate([[0], np.cumsum(new)])[bounds]
+            sizes = np.diff(bounds)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.repeat(sizes, sizes).astype(np.uint64)))])
+            keys = mix(sums[bounds[1:]] - sums[bounds[:-1]])
+            for row, a, b, key in zip(words.rows, bounds[:-1], bounds[1:], keys):
+                yield batch, row, hashes[a:b], key
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

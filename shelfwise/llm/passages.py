@@ -1,19 +1,17 @@
-"""Find passages that documents share, by MinHash bands over short paragraphs.
+"""Find passages that documents share, by a join of short paragraphs on their rarest hashes.
 
 A shared passage may lie anywhere within longer text. So a paragraph here is a run of
 PARAGRAPH_WORDS words from the start of the text and from words that the text itself singles
 out: every passage of PASSAGE_WORDS words holds a whole one, the same in each copy, wherever
 it was pasted and however it is punctuated.
 
-1. Every distinct paragraph gets a few bands of several MinHash values each, tuned so that
-   paragraphs of just the wanted similarity still collide with high recall.
-2. Paragraphs that collide in a band are paired with one of a few heads of that band. A band
-   may also rest on a frequent phrase, so a sketch of 64 bits first rules out heads that differ
-   too much; it never rules out a similar one. Pairs are verified by the exact similarity of
-   their five-word shingles. Those that fail, and those without a head, are compared with one
-   another by an exact join.
-3. Linked paragraphs form clusters. Each cluster stays in the document with the smallest id
-   and is marked for removal everywhere else.
+1. Every distinct paragraph is listed under the lowest few hashes of its five-word shingles:
+   as many as two similar paragraphs need to meet under at least one.
+2. Paragraphs that meet may just share a frequent phrase. A sketch of 64 bits tells which of them
+   have another that they may be similar to; it never rules out a similar one.
+3. Those are joined exactly, by the similarity of their shingles. Linked paragraphs form
+   clusters. Each cluster stays in the document with the smallest id and is marked for removal
+   everywhere else.
 """
 
 from __future__ import annotations
@@ -27,28 +25,20 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.group_facts import join_group_facts
 from shelfwise.llm.ngram_join import shingle_join
-from shelfwise.llm.words import SHINGLE_WORDS, distinct, iter_words, mix, shingles
-from shelfwise.operators.components import connected_components
+from shelfwise.llm.words import SHINGLE_WORDS, iter_words, mix, shingles
 from shelfwise.session import stage
 
 PARAGRAPH_WORDS = 25
 #: Every passage of this length holds a whole paragraph.
 PASSAGE_WORDS = 50
 SIMILARITY = 0.75
-#: Least chance that two paragraphs of just the wanted similarity collide.
-RECALL = 0.9
-#: MinHash values that must agree within a band.
-BAND_VALUES = 2
-#: Paragraphs of a band that the others are compared with before the exact join takes the rest.
-BAND_HEADS = 64
 _SPAN = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 #: Shingles that only one of two similar paragraphs has: at most this many, so no more bits of their sketches differ.
 MOST_DIFFERENT = math.floor(2 * _SPAN * (1 - SIMILARITY) / (1 + SIMILARITY))
-
-
-def band_count(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """Bands that are needed for the wanted recall."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** BAND_VALUES))
+#: Each of two similar paragraphs has at most half of those, so one of its lowest hashes is common to both.
+LOWEST_HASHES = MOST_DIFFERENT // 2 + 1
+#: Paragraphs under one hash that each is compared with; longer lists go to the exact join whole.
+NEIGHBOURS = 256
 
 
 def _sliding(function, values: np.ndarray, width: int) -> np.ndarray:
@@ -99,61 +89,47 @@ def _places(batches):
                  pa.array(content.view(np.int64))], ["doc_id", "at", "content"])
 
 
-def _sketch(own: np.ndarray) -> np.ndarray:
-    """64 bits per paragraph, of which each shingle sets one."""
-    return np.bitwise_or.reduce(np.uint64(1) << (own >> np.uint64(58)), axis=1)
-
-
-def _band_rows(batches):
-    """A key per band for every paragraph, with its sketch; repeated paragraphs leave a slice of text once."""
-    factors = np.random.default_rng(7).integers(1 << 62, 1 << 63, (band_count(), BAND_VALUES), dtype=np.uint64) | np.uint64(1)
+def _listed(batches):
+    """Every paragraph under its lowest hashes, with its sketch; repeated paragraphs leave a slice of text once."""
     for batch in batches:
         for words in iter_words(batch.column("text")):
             _, _, content, own = _paragraphs(words)
             content, first = np.unique(content, return_index=True)
-            own = own[first]
-            sketch = pa.array(_sketch(own).view(np.int64))
-            for band, values in enumerate(factors):
-                key = np.full(len(content), band, np.uint64)
-                for factor in values:
-                    key = mix(key + (own * factor).min(1, initial=np.uint64((1 << 64) - 1)))
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(content.view(np.int64)), sketch],
-                                                 ["key", "content", "sketch"])
-
-
-def _with_heads(batches):
-    """Pairs of a paragraph and a head of its band that it may be similar to; rows come in order of key.
-
-    The first paragraph of a band is its first head. Those that differ too much from it are
-    compared with the first of them, and so on, for up to BAND_HEADS heads. What is then left
-    comes without a partner.
-    """
-    heads = [np.empty(0, np.int64)] * 3
+            own = np.sort(own[first], axis=1)
+            new = np.pad(own[:, 1:] != own[:, :-1], ((0, 0), (1, 0)), constant_values=True)
+            # Each shingle flips one of 64 bits, so no more bits of two sketches differ than shingles do.
+            sketch = np.bitwise_xor.reduce(np.where(new, np.uint64(1) << (own >> np.uint64(58)), np.uint64(0)), axis=1)
+            # A paragraph that repeats shingles has a smaller set: it is listed under all of them.
+            row, at = np.nonzero(new & ((np.arange(_SPAN) < LOWEST_HASHES) | ~new.all(1)[:, None]))
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)) for values in (
+                own[row, at], content[row], sketch[row])], ["key", "content", "sketch"])
+
+
+def _with_neighbours(batches):
+    """Paragraphs that may be similar to another one under the same key; rows come in order of key and content."""
+    held = [np.empty(0, np.int64)] * 3
     for batch in batches:
-        if not len(batch):
+        key, content, sketch = (np.concatenate([old, batch.column(c).to_numpy()])
+                                for old, c in zip(held, ("key", "content", "sketch")))
+        if not len(key):
             continue
-        rows = [batch.column(c).to_numpy() for c in ("key", "content", "sketch")]
-        if len(heads[0]) and heads[0][0] == rows[0][0]:  # the band goes on: its heads come first again
-            rows = [np.concatenate(pair) for pair in zip(heads, rows)]
-        key, content, sketch = rows
-        left, found, last_heads = np.arange(len(key)), [], []
-        for _ in range(BAND_HEADS):
-            if not len(left):
+        new = np.concatenate([[True], (key[1:] != key[:-1]) | (content[1:] != content[:-1])])
+        key, content, sketch = key[new], content[new], sketch[new]
+        near, at = np.zeros(len(key), bool), np.arange(len(key))
+        for step in range(1, NEIGHBOURS + 1):
+            at = at[:np.searchsorted(at, len(key) - step)]
+            at = at[key[at] == key[at + step]]
+            if not len(at):
                 break
-            opens = np.concatenate([[True], key[left[1:]] != key[left[:-1]]])
-            first = left[opens]
-            head = first[np.cumsum(opens) - 1]
-            near = np.bitwise_count(sketch[left] ^ sketch[head]) <= MOST_DIFFERENT
-            found.append((content[left[near]], content[head[near]]))
-            if key[first[-1]] == key[-1]:
-                last_heads.append(first[-1])
-            left = left[~near]
-        heads = [column[last_heads] for column in rows]
-        a, b = (np.concatenate(side) for side in zip(*found))
-        other = a != b
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([a[other], content[left]])),
-             pa.concat_arrays([pa.array(b[other]), pa.nulls(len(left), pa.int64())])], ["a", "b"])
+            open_ = at[~(near[at] & near[at + step])]
+            open_ = open_[np.bitwise_count((sketch[open_] ^ sketch[open_ + step]).view(np.uint64)) <= MOST_DIFFERENT]
+            near[open_] = near[open_ + step] = True
+        if len(at):
+            near |= np.isin(key, key[at])
+        yield pa.RecordBatch.from_arrays([pa.array(content[near])], ["content"])
+        # The last list may go on in the next batch. If it is long already, a part is enough to tell.
+        start = max(np.searchsorted(key, key[-1]), len(key) - NEIGHBOURS - 1)
+        held = [key[start:], content[start:], sketch[start:]]
 
 
 def _texts_of_paragraphs(batches):
@@ -178,37 +154,14 @@ def _paragraph_texts(texts: DataFrame, places: DataFrame, wanted: DataFrame) ->
             .dropDuplicates(["content"]))
 
 
-def _compared(batches):
-    """Whether the texts of each pair reach the wanted similarity."""
-    for batch in batches:
-        sets = []
-        for column in ("text_a", "text_b"):
-            sets.append([])
-            for words in iter_words(batch.column(column)):
-                hashes, bounds = shingles(words)
-                sets[-1] += [distinct(hashes[i:j]) for i, j in zip(bounds[:-1], bounds[1:])]
-        common = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets)]
-        similar = [n >= SIMILARITY * (len(a) + len(b) - n) for n, a, b in zip(common, *sets)]
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(similar, pa.bool_())], ["a", "b", "similar"])
-
-
-def _links(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between different paragraphs that are similar, by content."""
-    bands = texts.select("text").mapInArrow(_band_rows, "key long, content long, sketch long")
-    found = stage(bands.repartition("key").sortWithinPartitions("key", "content")
-                  .mapInArrow(_with_heads, "a long, b long").distinct(), "colliding-paragraphs")
-    pairs = found.where("b IS NOT NULL")
-    wanted = found.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
+def _clusters(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """``(content, component)`` for every paragraph that may be similar to a different one."""
+    listed = texts.select("text").mapInArrow(_listed, "key long, content long, sketch long")
+    wanted = stage(listed.repartition("key").sortWithinPartitions("key", "content")
+                   .mapInArrow(_with_neighbours, "content long").distinct(), "met-paragraphs")
     known = stage(_paragraph_texts(texts, places, wanted), "paragraph-texts")
-    left, right = (known.select(F.col("content").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
-    compared = stage(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-                     .mapInArrow(_compared, "a long, b long, similar boolean"), "compared-paragraphs")
-    failed = compared.where("NOT similar")
-    rest = (failed.select(F.col("a").alias("content")).union(failed.select("b"))
-            .union(found.where("b IS NULL").select("a")).distinct())
-    joined = shingle_join(known.join(rest, "content", "left_semi").withColumnRenamed("content", "doc_id"), round(100 * SIMILARITY))
-    return compared.where("similar").select("a", "b").union(
-        joined.where("doc_id != component_id").select("doc_id", "component_id"))
+    joined = shingle_join(known.withColumnRenamed("content", "doc_id"), round(100 * SIMILARITY))
+    return joined.select(F.col("doc_id").alias("content"), F.col("component_id").alias("component"))
 
 
 def shared_paragraphs(documents: DataFrame) -> DataFrame:
@@ -219,7 +172,7 @@ def shared_paragraphs(documents: DataFrame) -> DataFrame:
     """
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("string").alias("text"))
     places = stage(texts.mapInArrow(_places, "doc_id long, at int, content long"), "paragraph-places")
-    clusters = connected_components(_links(texts, places)).withColumnRenamed("node", "content")
+    clusters = _clusters(texts, places)
     held = places.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
     held = stage(held.join(clusters, "content", "left").where("low != high OR component IS NOT NULL")
                  .withColumn("cluster", F.coalesce("component", "content")), "shared-contents")
