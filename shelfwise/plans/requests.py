@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from shelfwise.functions import batch_number, iso_date
 from shelfwise.operators.sequence import assign_ids
+from shelfwise.session import stage
 from shelfwise.sources.tables import STORED_SCHEMAS
 
 RECEIPT_NOTE = "Batch stock added"
@@ -153,7 +154,8 @@ def apply_medicine_requests(t, requests: DataFrame) -> tuple[dict[str, DataFrame
               .when(F.col("action") == "delete",
                     F.when(F.col("_billed").isNotNull(), F.lit("deactivated")).otherwise(F.lit("deleted")))
               .otherwise(F.lit("rejected")))
-    targeted = targeted.withColumn("status", status)
+    # Staged, like the changes below: else the task that writes the catalogue would sort it anew for every use of them.
+    targeted = stage(targeted.withColumn("status", status), "medicine-requests")
     added = r.where(F.col("action") == "add").select(
         "request_seq", "action",
         F.when(F.col("_invalid"), F.lit("rejected")).otherwise(F.lit("applied")).alias("status"),
@@ -174,6 +176,7 @@ def apply_medicine_requests(t, requests: DataFrame) -> tuple[dict[str, DataFrame
                .join(last_set.select("medicine_id", F.col("s.request_seq").alias("_after")), "medicine_id", "left")
                .where(F.col("_after").isNull() | (F.col("request_seq") > F.col("_after")))
                .groupBy("medicine_id").agg(F.count(F.lit(1)).alias("_flips")))
+    changes = stage(last_set.join(last_update, "medicine_id", "full").join(toggles, "medicine_id", "full"), "medicine-changes")
     new_rows = (r.where((F.col("action") == "add") & F.col("_new_id").isNotNull())
                 .select(F.col("_new_id").alias("medicine_id"), "name",
                         F.coalesce("strength", F.lit("")).alias("strength"),
@@ -182,15 +185,15 @@ def apply_medicine_requests(t, requests: DataFrame) -> tuple[dict[str, DataFrame
                         F.coalesce("reorder_level", F.lit(DEFAULT_REORDER_LEVEL)).cast("bigint").alias("reorder_level"),
                         F.lit(1).cast("bigint").alias("is_active"),
                         F.col("requested_at").alias("created_at")))
-    deleted = first_delete.select("medicine_id")
+    # Staged, so that Spark knows how few there are before it joins the ledger, of which one medicine may hold much.
+    deleted = stage(first_delete.select("medicine_id"), "deleted-medicines")
     base = meds.unionByName(new_rows).join(deleted, "medicine_id", "left_anti")
     v = F.coalesce(F.col("s._set"), F.col("is_active"))
     first_flip = F.when(v == 1, F.lit(0)).otherwise(F.lit(1))
     flips = F.coalesce(F.col("_flips"), F.lit(0))
     active = (F.when(flips == 0, v).when(flips % 2 == 1, first_flip).otherwise(1 - first_flip))
     cols = STORED_SCHEMAS["medicines"].fieldNames()
-    new_meds = (base.join(last_set, "medicine_id", "left").join(last_update, "medicine_id", "left")
-                .join(toggles, "medicine_id", "left")
+    new_meds = (base.join(changes, "medicine_id", "left")
                 .select("medicine_id",
                         F.when(F.col("u").isNotNull(), F.col("u.name")).otherwise(F.col("name")).alias("name"),
                         *[F.when(F.col("u").isNotNull(), F.coalesce(F.col(f"u.{c}"), F.lit("")))

@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from shelfwise import jobs
+from shelfwise.plans import requests
+from shelfwise.sources import versions
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -32,3 +34,11 @@ def test_report_window_reaches_the_scan(spark, small_root):
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "created_at" in scan and "DataFilters" in scan
     assert "customer_name" not in scan
+
+
+def test_catalogue_changes_sort_the_catalogue_a_few_times_at_most(spark, small_root):
+    """Every sort in one plan holds memory of the task that writes the catalogue."""
+    t = versions.load(spark, small_root)
+    tables, _ = requests.apply_medicine_requests(t, t.medicine_requests)
+    plan = _plan(tables["medicines"])
+    assert plan.count("Sort [") + plan.count("BroadcastExchange") <= 6
