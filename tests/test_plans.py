@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise import jobs
-from shelfwise.plans import requests
+from shelfwise import jobs, session
+from shelfwise.plans import admission, requests
 from shelfwise.sources import versions
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -42,3 +42,17 @@ def test_catalogue_changes_sort_the_catalogue_a_few_times_at_most(spark, small_r
     tables, _ = requests.apply_medicine_requests(t, t.medicine_requests)
     plan = _plan(tables["medicines"])
     assert plan.count("Sort [") + plan.count("BroadcastExchange") <= 6
+
+
+def test_later_admission_rounds_take_up_undecided_orders_only(spark, medium_root, monkeypatch):
+    rounds = []
+
+    def stage(df, label):
+        staged = session.stage(df, label)
+        if label.startswith("admission-sums"):
+            rounds.append(staged.where("NOT is_point").select("order_id").distinct().count())
+        return staged
+
+    monkeypatch.setattr(admission, "stage", stage)
+    jobs.admit_orders(spark, medium_root)
+    assert len(rounds) > 2 and all(later < earlier for earlier, later in zip(rounds, rounds[1:]))
