@@ -22,7 +22,7 @@ from shelfwise.session import stage
 
 
 def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], values: dict[str, Column],
-                chunk: Column, inclusive: bool = True, how: str = "sum") -> DataFrame:
+                chunk: Column, inclusive: bool = True, how: str = "sum", busy: Column | None = None) -> DataFrame:
     """Adds, for each ``name: expr`` in ``values``, the running sum of ``expr`` per ``keys``.
 
     Rows are taken in ``order`` (which must be a total order within a key and must sort
@@ -32,24 +32,30 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], value
     The rows are shuffled once, by (keys, chunk). Each (keys, chunk) group gets its own
     running values and total; only the small table of chunk totals is shuffled again, by
     ``keys``, to turn totals into offsets.
+
+    ``busy``, if given, is true for all rows of the keys that are too large for one task. Only
+    those are cut into chunks; the rest need no totals or offsets.
     """
     agg = F.sum if how == "sum" else F.max
     tmp = {name: f"_v_{name}" for name in values}
-    d = df.withColumn("_chunk", chunk)
+    d = df.withColumn("_chunk", chunk if busy is None else F.when(busy, chunk))
+    if busy is not None:
+        d = d.dropna(subset=keys)  # as the join with the offsets does otherwise
     for name, expr in values.items():
         d = d.withColumn(tmp[name], F.coalesce(expr, F.lit(0)) if how == "sum" else expr)
     inside = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1 if how == "max" and not inclusive else Window.currentRow)
     d = d.select("*", *[agg(tmp[n]).over(inside).alias(f"_in_{n}") for n in values])
-    totals = d.groupBy(*keys, "_chunk").agg(*[agg(tmp[n]).alias(f"_t_{n}") for n in values])
+    cut = d if busy is None else d.where(F.col("_chunk").isNotNull())
+    totals = cut.groupBy(*keys, "_chunk").agg(*[agg(tmp[n]).alias(f"_t_{n}") for n in values])
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_chunk", *[
         (F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)) if how == "sum"
          else F.max(f"_t_{n}").over(before)).alias(f"_o_{n}") for n in values])
-    d = d.join(offsets, [*keys, "_chunk"])
+    d = d.join(offsets, [*keys, "_chunk"], "inner" if busy is None else "left")
     for n in values:
         if how == "sum":
-            run = F.col(f"_o_{n}") + F.col(f"_in_{n}")
+            run = F.coalesce(F.col(f"_o_{n}"), F.lit(0)) + F.col(f"_in_{n}")
             d = d.withColumn(n, run if inclusive else run - F.col(tmp[n]))
         else:
             d = d.withColumn(n, F.greatest(F.col(f"_o_{n}"), F.col(f"_in_{n}")))

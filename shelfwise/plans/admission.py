@@ -49,6 +49,9 @@ log = logging.getLogger(__name__)
 
 ACCEPTED, REJECTED, UNDECIDED = "accepted", "rejected", "undecided"
 
+#: Running sums of a medicine with more order lines than this are taken hour by hour, in several tasks.
+BUSY_LINES = 50_000
+
 
 class AdmissionDidNotSettle(RuntimeError):
     """Raised if a round settles no order, which the fit test rules out."""
@@ -242,7 +245,7 @@ def stream_sums(stream: DataFrame) -> DataFrame:
     d = stream.withColumn("w_a", F.coalesce("w_a", F.lit(0))).withColumn("w_u", F.coalesce("w_u", F.lit(0)))
     d = running_sum(d, ["kind", "k1", "k2", "k3"], [*STREAM_ORDER, "tie"], {
         "sa_f": F.col("fq") * F.col("w_a"), "su_f": F.col("fq") * F.col("w_u"),
-        "sa_p": F.col("pq") * F.col("w_a"), "su_p": F.col("pq") * F.col("w_u")}, _stream_chunk())
+        "sa_p": F.col("pq") * F.col("w_a"), "su_p": F.col("pq") * F.col("w_u")}, _stream_chunk(), busy=F.col("busy"))
     if "base_f" in stream.columns:
         d = d.withColumns({c: F.col(c) + F.col(f"base_{c[-1]}") for c in SUMS})
     return d
@@ -268,7 +271,7 @@ def fit_flags(d: DataFrame, per_day: bool = False) -> DataFrame:
         # of (stock ranked up to the point's level) - (pinned units on those ranks before
         # the point) - (FEFO units before the point).
         pm = d.where(F.col("is_point") & (F.col("kind") == "m")).select(
-            F.col("k1").alias("medicine_id"), "day_at", "R_level",
+            F.col("k1").alias("medicine_id"), "day_at", "R_level", "busy",
             F.col("sa_f").alias("pf_a"), F.col("su_f").alias("pf_u"))
         pk = (d.where(F.col("is_point") & (F.col("kind") == "k"))
               .groupBy(F.col("k1").alias("medicine_id"), "day_at")
@@ -279,12 +282,12 @@ def fit_flags(d: DataFrame, per_day: bool = False) -> DataFrame:
                  .select("medicine_id", "day_at", F.lit(POINT_TIME).cast("timestamp_ntz").alias("seq_at"),
                          F.lit(-1).cast("bigint").alias("order_id"), F.lit(-1).alias("line_no"),
                          (F.col("R_level") - F.col("pk_a") - F.col("pf_a")).alias("g_a"),
-                         (F.col("R_level") - F.col("pk_u") - F.col("pf_u")).alias("g_u")))
+                         (F.col("R_level") - F.col("pk_u") - F.col("pf_u")).alias("g_u"), "busy"))
         ops = d.where(~F.col("is_point") & (F.col("kind") == "m")).select(
             F.col("k1").alias("medicine_id"), "day_at", "seq_at", "order_id", "line_no",
-            F.lit(None).cast("bigint").alias("g_a"), F.lit(None).cast("bigint").alias("g_u"))
+            F.lit(None).cast("bigint").alias("g_a"), F.lit(None).cast("bigint").alias("g_u"), "busy")
         lost = running_sum(ops.unionByName(gains), ["medicine_id"], STREAM_ORDER,
-                           {"la": F.col("g_a"), "lu": F.col("g_u")}, chunk, how="max")
+                           {"la": F.col("g_a"), "lu": F.col("g_u")}, chunk, how="max", busy=F.col("busy"))
         lost = lost.where(F.col("order_id") >= 0).select(
             "order_id", "line_no", F.lit("l").alias("kind"),
             *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns
@@ -356,12 +359,11 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
                                          F.lit(REJECTED)).otherwise(F.lit(UNDECIDED)).alias("status")))
     status = stage(status, "admission-status")
     candidates = status.where(F.col("status") == UNDECIDED).select("order_id")
-    cand_stream = stage(demand_stream(lines.join(candidates, "order_id", "left_semi"), points),
-                        "admission-stream")
-    # Which medicines each candidate order touches: a round only needs the medicines that
-    # still have an undecided order, since every line of such an order is on one of them.
-    touched = stage(cand_stream.where((F.col("kind") == "m") & ~F.col("is_point"))
-                    .select("order_id", "medicine_id").distinct(), "admission-touched")
+    # At most one medicine for every BUSY_LINES lines, so this list is small whatever the feed's size.
+    busy = F.broadcast(lines.groupBy("medicine_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BUSY_LINES)
+                       .select("medicine_id", F.lit(True).alias("busy")))
+    cand_stream = stage(demand_stream(lines.join(candidates.hint("merge"), "order_id", "left_semi"), points)
+                        .join(busy, "medicine_id", "left"), "admission-stream")
 
     rounds, stream_columns, staged_stream = 0, cand_stream.columns, cand_stream
     undecided = status.where(F.col("status") == UNDECIDED).count()
@@ -372,11 +374,16 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
         weights = status.select(
             "order_id", (F.col("status") == ACCEPTED).cast("int").alias("w_a"),
             (F.col("status") != REJECTED).cast("int").alias("w_u"))
-        active = (touched.join(status.where(F.col("status") == UNDECIDED).select("order_id").hint("merge"),
-                               "order_id", "left_semi").select("medicine_id").distinct())
-        # What stays are the orders to judge and the expiry points, with their sums so far.
-        held = (cand_stream.join(active, "medicine_id", "left_semi").join(weights.hint("merge"), "order_id", "left")
-                .where(F.col("is_point") | (F.col("w_u") == 1)))
+        # What stays are the orders to judge and those accepted last, with their sums so far.
+        held = (cand_stream.where(~F.col("is_point")).join(weights.hint("merge"), "order_id")
+                .where(F.col("w_u") == 1))
+        if per_day:
+            # Expiry points matter only for medicines that still have an undecided order.
+            active = (cand_stream.where((F.col("kind") == "m") & ~F.col("is_point")).select("order_id", "medicine_id")
+                      .join(status.where(F.col("status") == UNDECIDED).select("order_id").hint("merge"), "order_id", "left_semi")
+                      .select("medicine_id").distinct())
+            held = held.unionByName(cand_stream.where("is_point").join(active.hint("merge"), "medicine_id", "left_semi"),
+                                    allowMissingColumns=True)
         judged = F.col("is_point") | ((F.col("w_u") == 1) & (F.col("w_a") == 0))
         sums = stage(stream_sums(held).where(judged).select(*stream_columns, *SUMS), f"admission-sums-{rounds}")
         drop_staged(staged_stream)
@@ -405,7 +412,11 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
     started = time.monotonic()
     weights = status.select("order_id", (F.col("status") == ACCEPTED).cast("int").alias("w_a"),
                             F.lit(0).alias("w_u"))
-    final = stage(fit_flags(stream_sums(demand_stream(lines, points).join(weights.hint("merge"), "order_id", "left")), per_day), "admission-final")
+    sums = stream_sums(demand_stream(lines, points).join(busy, "medicine_id", "left")
+                       .join(weights.hint("merge"), "order_id", "left"))
+    if per_day:  # the fit test then reads the sums several times
+        sums = stage(sums, "admission-sums")
+    final = stage(fit_flags(sums, per_day), "admission-final")
     decisions = stage(_with_reasons(status, heads, lines, final), "admission-decisions")
     log.info("admission reasons: %.1fs", time.monotonic() - started)
     return Admission(decisions, heads, lines, sup, final)

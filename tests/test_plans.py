@@ -3,6 +3,9 @@ row-at-a-time Python, and reports read only the columns they need."""
 
 from __future__ import annotations
 
+import time
+from pathlib import Path
+
 import pytest
 
 from shelfwise import jobs, session
@@ -56,3 +59,37 @@ def test_later_admission_rounds_take_up_undecided_orders_only(spark, medium_root
     monkeypatch.setattr(admission, "stage", stage)
     jobs.admit_orders(spark, medium_root)
     assert len(rounds) > 2 and all(later < earlier for earlier, later in zip(rounds, rounds[1:]))
+
+
+def test_an_admission_round_shuffles_its_lines_a_few_times_at_most(spark, small_root, monkeypatch):
+    """By order and by medicine; only the hours of busy medicines are shuffled apart from that."""
+    plans = []
+
+    def stage(df, label):
+        if label.startswith("admission-sums-"):
+            plans.append(_plan(df))
+        return session.stage(df, label)
+
+    monkeypatch.setattr(admission, "stage", stage)
+    jobs.admit_orders(spark, small_root)
+    assert plans and all(plan.count("Exchange hashpartitioning") <= 8 for plan in plans)
+
+
+def test_busy_medicines_are_admitted_like_any_other(spark, small_root, monkeypatch):
+    t = versions.load(spark, small_root)
+    decide = lambda: sorted(map(tuple, admission.admit(  # each order on its own day
+        spark, t.order_requests, t.medicines, t.medicine_batches, t.staff).decisions.fillna("").collect()))
+    want = decide()
+    monkeypatch.setattr(admission, "BUSY_LINES", 2)
+    assert decide() == want
+
+
+def test_staged_tables_leave_no_shuffle_files(spark):
+    def files():
+        return set(Path(spark.sparkContext._temp_dir).parents[1].glob("blockmgr-*/*/shuffle_*"))
+
+    before, end = files(), time.monotonic() + 10
+    session.stage(spark.range(1000).repartition("id"), "numbers")
+    while files() - before and time.monotonic() < end:  # Spark deletes them in the background
+        time.sleep(0.1)
+    assert not files() - before
