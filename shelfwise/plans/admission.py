@@ -43,7 +43,7 @@ from shelfwise.functions import as_date
 from shelfwise.operators.orders import DEFAULT_ORDER_USER, is_pinned, supply
 from shelfwise.operators.sequence import running_sum
 from shelfwise.operators.stock import distinct_orders
-from shelfwise.session import drop_staged, stage
+from shelfwise.session import drop_staged, small_broadcasts, stage
 
 log = logging.getLogger(__name__)
 
@@ -445,4 +445,5 @@ def _with_reasons(status: DataFrame, heads: DataFrame, lines: DataFrame, fits: D
 def admit_orders(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches: DataFrame,
                  staff: DataFrame, as_of) -> DataFrame:
     """Accepted or rejected, with a reason, for every distinct order; nothing is written."""
-    return admit(spark, orders, medicines, batches, staff, as_of).decisions
+    with small_broadcasts(spark):
+        return admit(spark, orders, medicines, batches, staff, as_of).decisions

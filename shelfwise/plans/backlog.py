@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from shelfwise.plans import posting, requests
-from shelfwise.session import stage, staging_scope
+from shelfwise.session import small_broadcasts, stage, staging_scope
 from shelfwise.sources.versions import Version, pending, write
 
 
@@ -24,7 +24,7 @@ def apply_staff(spark: SparkSession, shop: Version) -> Version:
 def apply_medicines(spark: SparkSession, shop: Version) -> Version:
     """Catalogue changes; batches and the ledger are rewritten only if a medicine was deleted."""
     t = shop.tables(spark)
-    with staging_scope(spark):
+    with staging_scope(spark), small_broadcasts(spark):
         tables, outcomes = requests.apply_medicine_requests(t, pending(t, "medicine_requests"))
         outcomes = stage(outcomes, "medicine-outcomes")
         if outcomes.where("status = 'deleted'").isEmpty():
@@ -35,7 +35,7 @@ def apply_medicines(spark: SparkSession, shop: Version) -> Version:
 def apply_batches(spark: SparkSession, shop: Version) -> Version:
     """Stock receipts and batch edits; the ledger gets their movements added."""
     t = shop.tables(spark)
-    with staging_scope(spark):
+    with staging_scope(spark), small_broadcasts(spark):
         tables, outcomes = requests.apply_batch_requests(t, pending(t, "batch_requests"))
         return write(spark, shop, {"medicine_batches": tables["medicine_batches"]},
                      {"stock_movements": tables["new_movements"], "batch_outcomes": outcomes})

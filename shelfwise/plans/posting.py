@@ -22,7 +22,7 @@ from shelfwise.functions import MONEY, WALK_IN, money
 from shelfwise.operators.sequence import assign_ids, overlap_join, running_sum
 from shelfwise.operators.stock import distinct_orders
 from shelfwise.plans.admission import ACCEPTED, admit
-from shelfwise.session import file_system, stage, staging_scope
+from shelfwise.session import file_system, small_broadcasts, stage, staging_scope
 from shelfwise.sources import versions
 from shelfwise.sources.tables import STORED_SCHEMAS
 
@@ -162,7 +162,7 @@ def post_pending(spark: SparkSession, shop: versions.Version, as_of, orders: Dat
                  sequence: str = "ordered_at", notes: dict | None = None) -> versions.Version:
     """The shop after posting ``orders`` (by default, all without an outcome); not yet published."""
     t = shop.tables(spark)
-    with staging_scope(spark):
+    with staging_scope(spark), small_broadcasts(spark):
         run = post(spark, t, versions.pending(t, "order_requests") if orders is None else orders, as_of, sequence)
         return versions.write(
             spark, shop, {"medicine_batches": run.batches},
@@ -178,7 +178,7 @@ def plan_days(spark: SparkSession, shop: versions.Version) -> versions.Version:
     table changes yet, but the ids that the plan uses are taken.
     """
     t, plan = shop.tables(spark), f"{shop.shop}/data/days-from-{shop.number}"
-    with staging_scope(spark):
+    with staging_scope(spark), small_broadcasts(spark):
         orders = versions.pending(t, "order_requests")
         run = post(spark, t, orders, None)
         order_day = distinct_orders(orders).select("order_id", F.to_date("ordered_at").alias("day"))

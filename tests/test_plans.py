@@ -75,6 +75,21 @@ def test_an_admission_round_shuffles_its_lines_a_few_times_at_most(spark, small_
     assert plans and all(plan.count("Exchange hashpartitioning") <= 8 for plan in plans)
 
 
+def test_orders_pass_through_no_broadcast(spark, small_root, monkeypatch):
+    """Broadcasts go through the driver, so a list of orders is joined by a shuffle unless it is small."""
+    plans = {}
+
+    def stage(df, label):
+        plans[label] = _plan(df)
+        return session.stage(df, label)
+
+    monkeypatch.setattr(session, "SMALL_TABLE", "1b", raising=False)
+    monkeypatch.setattr(admission, "stage", stage)
+    jobs.admit_orders(spark, small_root)
+    assert "SortMergeJoin" in plans["admission-decisions"]
+    assert "BroadcastExchange" not in plans["admission-decisions"]
+
+
 def test_busy_medicines_are_admitted_like_any_other(spark, small_root, monkeypatch):
     t = versions.load(spark, small_root)
     decide = lambda: sorted(map(tuple, admission.admit(  # each order on its own day
