@@ -130,25 +130,26 @@ def _own_sums(lines: DataFrame) -> DataFrame:
     """Per line, the order's own units so far on the same medicine, batch and rank prefix."""
     by_med = Window.partitionBy("order_id", "medicine_id").orderBy("line_no")
     by_batch = Window.partitionBy("order_id", "batch_id").orderBy("line_no")
-    own = (lines.withColumn("own_f", F.sum("fq").over(by_med))
-           .withColumn("own_p", F.sum("pq").over(by_med))
-           .withColumn("own_pb", F.when(F.col("pinned"), F.sum("pq").over(by_batch))))
     # Pinned units of the same order on batches ranked at or below this line's batch, so
     # far: a fold over the order's own pinned lines of the medicine (at most the cart).
-    mine_w = Window.partitionBy("order_id", "medicine_id")
-    pins = F.collect_list(F.when(F.col("pinned") & F.col("rank").isNotNull(),
-                                 F.struct("line_no", "rank", "pq"))).over(mine_w)
-    mine = (lines.withColumn("_pins", pins)
-            .where(F.col("pinned") & F.col("rank").isNotNull())
-            .withColumn("own_pk", F.aggregate(
-                F.filter("_pins", lambda x: (x["line_no"] <= F.col("line_no")) & (x["rank"] <= F.col("rank"))),
-                F.lit(0).cast("bigint"), lambda acc, x: acc + x["pq"]))
-            .select("order_id", "line_no", "own_pk"))
-    return own.join(mine, ["order_id", "line_no"], "left")
+    placed = F.col("pinned") & F.col("rank").isNotNull()
+    pins = F.collect_list(F.when(placed, F.struct("line_no", "rank", "pq"))).over(
+        Window.partitionBy("order_id", "medicine_id"))
+    mine = F.aggregate(
+        F.filter("_pins", lambda x: (x["line_no"] <= F.col("line_no")) & (x["rank"] <= F.col("rank"))),
+        F.lit(0).cast("bigint"), lambda acc, x: acc + x["pq"])
+    # Dealt out by order once, which serves all three windows.
+    return (lines.repartition("order_id")
+            .withColumn("own_f", F.sum("fq").over(by_med))
+            .withColumn("own_p", F.sum("pq").over(by_med))
+            .withColumn("own_pb", F.when(F.col("pinned"), F.sum("pq").over(by_batch)))
+            .withColumn("_pins", pins).withColumn("own_pk", F.when(placed, mine)).drop("_pins"))
 
 
 STREAM_ORDER = ["day_at", "seq_at", "order_id", "line_no"]
 POINT_TIME = "0001-01-01 00:00:00"
+#: What the fit test needs to know of a line besides running sums.
+LINE_FACTS = ["R", "r_b", "R_le", "own_f", "own_p", "own_pb", "own_pk", "pinned", "available_medicine", "usable"]
 
 
 def _stream_chunk():
@@ -169,8 +170,7 @@ def demand_stream(lines: DataFrame, points: DataFrame | None = None) -> DataFram
     of their day with no units, so the sums there give the demand before that day.
     Static facts for the tests ride along on the ``m`` rows only.
     """
-    facts = ["R", "r_b", "R_le", "own_f", "own_p", "own_pb", "own_pk", "pinned",
-             "available_medicine", "usable"]
+    facts = LINE_FACTS
     base = lines.withColumn("usable", F.col("available_medicine") & F.col("pin_ok"))
     keep = ["order_id", "seq_at", "day_at", "line_no", "fq", "pq", "rank", "medicine_id"]
     extra = [F.lit(False).alias("is_point"), F.lit(None).cast("bigint").alias("R_level")]
@@ -375,8 +375,12 @@ def admit(spark: SparkSession, orders: DataFrame, medicines: DataFrame, batches:
             "order_id", (F.col("status") == ACCEPTED).cast("int").alias("w_a"),
             (F.col("status") != REJECTED).cast("int").alias("w_u"))
         # What stays are the orders to judge and those accepted last, with their sums so far.
-        held = (cand_stream.where(~F.col("is_point")).join(weights.hint("merge"), "order_id")
-                .where(F.col("w_u") == 1))
+        held = cand_stream.where(~F.col("is_point"))
+        if rounds == 1:  # all of them are undecided
+            held = held.withColumns({"w_a": F.lit(0), "w_u": F.lit(1)})
+        else:  # accepted orders only add to the sums, so their lines travel without facts
+            held = held.join(weights.hint("merge"), "order_id").where(F.col("w_u") == 1).withColumns(
+                {c: F.when(F.col("w_a") == 0, F.col(c)) for c in LINE_FACTS})
         if per_day:
             # Expiry points matter only for medicines that still have an undecided order.
             active = (cand_stream.where((F.col("kind") == "m") & ~F.col("is_point")).select("order_id", "medicine_id")

@@ -90,6 +90,16 @@ def test_orders_pass_through_no_broadcast(spark, small_root, monkeypatch):
     assert "BroadcastExchange" not in plans["admission-decisions"]
 
 
+def test_units_of_an_order_so_far_take_one_shuffle(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, 7, 70, 0, 5, True, 2), (1, 2, 7, 71, 0, 3, True, 1), (1, 3, 7, 70, 0, 2, True, 2), (1, 4, 7, None, 4, 0, False, None)],
+        "order_id long, line_no int, medicine_id long, batch_id long, fq long, pq long, pinned boolean, rank int")
+    own = admission._own_sums(lines)
+    assert [tuple(r) for r in own.orderBy("line_no").select("own_f", "own_p", "own_pb", "own_pk").collect()] == [
+        (0, 5, 5, 5), (0, 8, 3, 3), (0, 10, 7, 10), (4, 10, None, None)]
+    assert _plan(own).count("Exchange") == 1
+
+
 def test_busy_medicines_are_admitted_like_any_other(spark, small_root, monkeypatch):
     t = versions.load(spark, small_root)
     decide = lambda: sorted(map(tuple, admission.admit(  # each order on its own day
