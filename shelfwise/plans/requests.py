@@ -136,13 +136,14 @@ def apply_medicine_requests(t, requests: DataFrame) -> tuple[dict[str, DataFrame
 
     born = (meds.select("medicine_id", F.lit(-1).cast("bigint").alias("_born"))
             .unionByName(adds.select(F.col("_new_id").alias("medicine_id"), F.col("request_seq").alias("_born"))))
-    billed = t.bill_items.select("medicine_id").distinct().withColumn("_billed", F.lit(True))
+    billed = stage(t.bill_items.select("medicine_id").distinct(), "billed-medicines").withColumn("_billed", F.lit(True))
     targeted = r.where(F.col("action") != "add")
     # First delete after a medicine exists, for medicines without bill history, removes it.
-    first_delete = (targeted.where(F.col("action") == "delete")
-                    .join(born, "medicine_id").where(F.col("request_seq") > F.col("_born"))
-                    .join(billed, "medicine_id", "left_anti")
-                    .groupBy("medicine_id").agg(F.min("request_seq").alias("_deleted_at")))
+    # Staged, so that Spark knows how few there are before it joins the ledger, of which one medicine may hold much.
+    first_delete = stage(targeted.where(F.col("action") == "delete")
+                         .join(born, "medicine_id").where(F.col("request_seq") > F.col("_born"))
+                         .join(billed, "medicine_id", "left_anti")
+                         .groupBy("medicine_id").agg(F.min("request_seq").alias("_deleted_at")), "deleted-medicines")
     facts = born.join(first_delete, "medicine_id", "left").join(billed, "medicine_id", "left")
     targeted = targeted.join(facts, "medicine_id", "left")
     exists = (F.col("_born").isNotNull() & (F.col("_born") < F.col("request_seq"))
@@ -185,8 +186,7 @@ def apply_medicine_requests(t, requests: DataFrame) -> tuple[dict[str, DataFrame
                         F.coalesce("reorder_level", F.lit(DEFAULT_REORDER_LEVEL)).cast("bigint").alias("reorder_level"),
                         F.lit(1).cast("bigint").alias("is_active"),
                         F.col("requested_at").alias("created_at")))
-    # Staged, so that Spark knows how few there are before it joins the ledger, of which one medicine may hold much.
-    deleted = stage(first_delete.select("medicine_id"), "deleted-medicines")
+    deleted = first_delete.select("medicine_id")
     base = meds.unionByName(new_rows).join(deleted, "medicine_id", "left_anti")
     v = F.coalesce(F.col("s._set"), F.col("is_active"))
     first_flip = F.when(v == 1, F.lit(0)).otherwise(F.lit(1))

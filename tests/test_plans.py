@@ -47,6 +47,21 @@ def test_catalogue_changes_sort_the_catalogue_a_few_times_at_most(spark, small_r
     assert plan.count("Sort [") + plan.count("BroadcastExchange") <= 6
 
 
+def test_catalogue_requests_are_judged_with_few_sorts(spark, small_root, monkeypatch):
+    """The joins share their key, so one task holds the memory of all their sorts."""
+    plans = {}
+
+    def stage(df, label):
+        plans[label] = _plan(df)
+        return session.stage(df, label)
+
+    monkeypatch.setattr(requests, "stage", stage)
+    t = versions.load(spark, small_root)
+    requests.apply_medicine_requests(t, t.medicine_requests)
+    plan = plans["medicine-requests"]
+    assert plan.count("Sort [") + plan.count("BroadcastExchange") <= 10
+
+
 def test_later_admission_rounds_take_up_undecided_orders_only(spark, medium_root, monkeypatch):
     rounds = []
 
