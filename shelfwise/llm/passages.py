@@ -9,9 +9,12 @@ it was pasted and however it is punctuated.
    as many as two similar paragraphs need to meet under at least one.
 2. Paragraphs that meet may just share a frequent phrase. A sketch of 64 bits tells which of them
    have another that they may be similar to; it never rules out a similar one.
-3. Those are joined exactly, by the similarity of their shingles. Linked paragraphs form
-   clusters. Each cluster stays in the document with the smallest id and is marked for removal
-   everywhere else.
+3. Nearly all similar paragraphs differ only at their ends. They share a run of shingles that is
+   long enough to make them similar, so grouping by such runs links them. Where a short phrase
+   repeats throughout, equal sets of shingles do so.
+4. Those that may be similar in another way, as where a phrase moves, are joined exactly, by the
+   similarity of their shingles. Linked paragraphs form clusters. Each cluster
+   stays in the document with the smallest id and is marked for removal everywhere else.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.group_facts import join_group_facts
 from shelfwise.llm.ngram_join import shingle_join
 from shelfwise.llm.words import SHINGLE_WORDS, iter_words, mix, shingles
+from shelfwise.operators.components import connected_components
 from shelfwise.session import stage
 
 PARAGRAPH_WORDS = 25
@@ -37,8 +41,13 @@ _SPAN = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 MOST_DIFFERENT = math.floor(2 * _SPAN * (1 - SIMILARITY) / (1 + SIMILARITY))
 #: Each of two similar paragraphs has at most half of those, so one of its lowest hashes is common to both.
 LOWEST_HASHES = MOST_DIFFERENT // 2 + 1
+#: Two paragraphs that have a run of so many different shingles in common are similar, whatever else they hold.
+RUN_SHINGLES = _SPAN - MOST_DIFFERENT // 2
+_RUNS = _SPAN - RUN_SHINGLES + 1
 #: Paragraphs under one hash that each is compared with; longer lists go to the exact join whole.
 NEIGHBOURS = 256
+_LISTED = "key long, content long, sketch long"
+_CLOSELY = ", ".join([_LISTED, "second long, size long", *(f"run{k} long" for k in range(_RUNS))])
 
 
 def _sliding(function, values: np.ndarray, width: int) -> np.ndarray:
@@ -74,8 +83,7 @@ def _paragraphs(words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     at = at[at + PARAGRAPH_WORDS <= words.bounds[text[at] + 1]]
     text = text[at]
     own = hashes[(at - words.bounds[text] + bounds[text])[:, None] + np.arange(_SPAN)]
-    content = mix((own * (2 * np.arange(_SPAN, dtype=np.uint64) + np.uint64(1))).sum(1, dtype=np.uint64))
-    return at, text, content, own
+    return at, text, _ordered_hash(own), own
 
 
 def _places(batches):
@@ -89,32 +97,84 @@ def _places(batches):
                  pa.array(content.view(np.int64))], ["doc_id", "at", "content"])
 
 
-def _listed(batches):
-    """Every paragraph under its lowest hashes, with its sketch; repeated paragraphs leave a slice of text once."""
+def _ordered_hash(hashes: np.ndarray) -> np.ndarray:
+    """One hash for each row of hashes and their order."""
+    return mix((hashes * (2 * np.arange(hashes.shape[1], dtype=np.uint64) + np.uint64(1))).sum(1, dtype=np.uint64))
+
+
+def _sets(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of every paragraph in order of their hashes, and which of them are the first of their kind."""
+    own = np.sort(own, axis=1)
+    return own, np.pad(own[:, 1:] != own[:, :-1], ((0, 0), (1, 0)), constant_values=True)
+
+
+def _kinds(content: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The content of every paragraph, or the hash of its set if it repeats shingles: many such have equal sets."""
+    ordered, new = _sets(own)
+    return np.where(new.all(1), content, mix(mix(np.where(new, ordered, np.uint64(0))).sum(1, dtype=np.uint64)))
+
+
+def _runs(content: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
+    """The hashes of every paragraph's runs. One that repeats shingles has its kind instead."""
+    kind = _kinds(content, own)
+    return [np.where(kind == content, _ordered_hash(own[:, k:k + RUN_SHINGLES]), kind) for k in range(_RUNS)]
+
+
+def _sketch(own: np.ndarray, new: np.ndarray, shift: int) -> np.ndarray:
+    """64 bits of which each shingle flips one, so no more bits of two sketches differ than shingles do."""
+    bit = np.uint64(1) << ((own >> np.uint64(shift)) & np.uint64(63))
+    return np.bitwise_xor.reduce(np.where(new, bit, np.uint64(0)), axis=1)
+
+
+def _by_run(batches):
+    """Every paragraph under each of its runs."""
+    for batch in batches:
+        for words in iter_words(batch.column("text")):
+            _, _, content, own = _paragraphs(words)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(_runs(content, own)).view(np.int64)),
+                                              pa.array(np.tile(content, _RUNS).view(np.int64))], ["run", "content"])
+
+
+def _listed(batches, closely: bool = False):
+    """Every paragraph under its lowest hashes, with its sketch; repeated paragraphs leave a slice of text once.
+
+    ``closely`` lists kinds of paragraphs, with what tells more exactly which of them may be similar.
+    """
     for batch in batches:
         for words in iter_words(batch.column("text")):
             _, _, content, own = _paragraphs(words)
-            content, first = np.unique(content, return_index=True)
-            own = np.sort(own[first], axis=1)
-            new = np.pad(own[:, 1:] != own[:, :-1], ((0, 0), (1, 0)), constant_values=True)
-            # Each shingle flips one of 64 bits, so no more bits of two sketches differ than shingles do.
-            sketch = np.bitwise_xor.reduce(np.where(new, np.uint64(1) << (own >> np.uint64(58)), np.uint64(0)), axis=1)
+            runs = _runs(content, own) if closely else []
+            content, first = np.unique(_kinds(content, own) if closely else content, return_index=True)
+            own, new = _sets(own[first])
+            more = [_sketch(own, new, 52), new.sum(1).astype(np.uint64), *(run[first] for run in runs)] if closely else []
             # A paragraph that repeats shingles has a smaller set: it is listed under all of them.
             row, at = np.nonzero(new & ((np.arange(_SPAN) < LOWEST_HASHES) | ~new.all(1)[:, None]))
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)) for values in (
-                own[row, at], content[row], sketch[row])], ["key", "content", "sketch"])
+                own[row, at], content[row], _sketch(own, new, 58)[row], *(values[row] for values in more))],
+                (_CLOSELY if closely else _LISTED).replace(" long", "").split(", "))
+
+
+def _may_link(rows: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether listed paragraphs ``a`` and ``b`` may be similar, and are not known to be so by a run."""
+    differ = np.bitwise_count((rows[2, a] ^ rows[2, b]).view(np.uint64))
+    if len(rows) == 3:
+        return differ <= MOST_DIFFERENT
+    second, size, runs = rows[3], rows[4], rows[5:]
+    differ = np.maximum(differ, np.bitwise_count((second[a] ^ second[b]).view(np.uint64)))
+    return ((differ * (1 + SIMILARITY) <= (size[a] + size[b]) * (1 - SIMILARITY))
+            & ~(runs[:, None, a] == runs[None, :, b]).any((0, 1)))
 
 
 def _with_neighbours(batches):
     """Paragraphs that may be similar to another one under the same key; rows come in order of key and content."""
-    held = [np.empty(0, np.int64)] * 3
+    held = None
     for batch in batches:
-        key, content, sketch = (np.concatenate([old, batch.column(c).to_numpy()])
-                                for old, c in zip(held, ("key", "content", "sketch")))
-        if not len(key):
+        rows = np.array([column.to_numpy() for column in batch.columns])
+        rows = rows if held is None else np.concatenate([held, rows], axis=1)
+        if not rows.size:
             continue
-        new = np.concatenate([[True], (key[1:] != key[:-1]) | (content[1:] != content[:-1])])
-        key, content, sketch = key[new], content[new], sketch[new]
+        rows = rows[:, np.concatenate([[True], (rows[:2, 1:] != rows[:2, :-1]).any(0)])]
+        key, content = rows[:2]
         near, at = np.zeros(len(key), bool), np.arange(len(key))
         for step in range(1, NEIGHBOURS + 1):
             at = at[:np.searchsorted(at, len(key) - step)]
@@ -122,14 +182,19 @@ def _with_neighbours(batches):
             if not len(at):
                 break
             open_ = at[~(near[at] & near[at + step])]
-            open_ = open_[np.bitwise_count((sketch[open_] ^ sketch[open_ + step]).view(np.uint64)) <= MOST_DIFFERENT]
+            open_ = open_[_may_link(rows, open_, open_ + step)]
             near[open_] = near[open_ + step] = True
         if len(at):
             near |= np.isin(key, key[at])
         yield pa.RecordBatch.from_arrays([pa.array(content[near])], ["content"])
         # The last list may go on in the next batch. If it is long already, a part is enough to tell.
         start = max(np.searchsorted(key, key[-1]), len(key) - NEIGHBOURS - 1)
-        held = [key[start:], content[start:], sketch[start:]]
+        held = rows[:, start:]
+
+
+def _met(listed: DataFrame) -> DataFrame:
+    """The contents of listed paragraphs that may be similar to another one."""
+    return listed.repartition("key").sortWithinPartitions("key", "content").mapInArrow(_with_neighbours, "content long").distinct()
 
 
 def _texts_of_paragraphs(batches):
@@ -137,31 +202,39 @@ def _texts_of_paragraphs(batches):
     for batch in batches:
         wanted = batch.column("wanted")
         for words in iter_words(batch.column("text")):
-            at, text, content, _ = _paragraphs(words)
+            at, text, content, own = _paragraphs(words)
+            kinds = _kinds(content, own).view(np.int64)
             content, own = content.view(np.int64), wanted.slice(words.rows.start, len(words.rows))
             ends = np.searchsorted(text, np.arange(len(words.rows) + 1))
             keep = np.concatenate([np.isin(content[i:j], own[k].values.to_numpy()) for k, (i, j) in enumerate(zip(ends[:-1], ends[1:]))])
-            at, content = at[keep], content[keep]
+            content, first = np.unique(content[keep], return_index=True)
+            at, kinds = at[keep][first], kinds[keep][first]
             texts = [words.data[a:b].tobytes().decode() for a, b in zip(words.starts[at], words.ends[at + PARAGRAPH_WORDS - 1])]
-            yield pa.RecordBatch.from_arrays([pa.array(content), pa.array(texts, pa.string())], ["content", "text"])
+            yield pa.RecordBatch.from_arrays([pa.array(content), pa.array(kinds), pa.array(texts, pa.string())], ["content", "kind", "text"])
 
 
 def _paragraph_texts(texts: DataFrame, places: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(content, text)`` of the wanted paragraphs, each read from the first document that has it."""
+    """``(content, kind, text)`` of the wanted paragraphs, each read from the first document that has it.
+
+    Rows that repeat a document repeat its paragraphs.
+    """
     sources = (places.join(wanted, "content", "left_semi").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
                .groupBy("doc_id").agg(F.collect_list("content").alias("wanted")))  # no more than the document's own paragraphs
-    return (texts.join(sources, "doc_id").select("text", "wanted").mapInArrow(_texts_of_paragraphs, "content long, text string")
-            .dropDuplicates(["content"]))
+    return texts.join(sources, "doc_id").select("text", "wanted").mapInArrow(_texts_of_paragraphs, "content long, kind long, text string")
 
 
 def _clusters(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """``(content, component)`` for every paragraph that may be similar to a different one."""
-    listed = texts.select("text").mapInArrow(_listed, "key long, content long, sketch long")
-    wanted = stage(listed.repartition("key").sortWithinPartitions("key", "content")
-                   .mapInArrow(_with_neighbours, "content long").distinct(), "met-paragraphs")
+    """``(content, component)`` for every paragraph that is similar to a different one."""
+    wanted = stage(_met(texts.select("text").mapInArrow(_listed, _LISTED)), "met-paragraphs")
     known = stage(_paragraph_texts(texts, places, wanted), "paragraph-texts")
-    joined = shingle_join(known.withColumnRenamed("content", "doc_id"), round(100 * SIMILARITY))
-    return joined.select(F.col("doc_id").alias("content"), F.col("component_id").alias("component"))
+    alike = (known.select("text").mapInArrow(_by_run, "run long, content long")
+             .select(F.col("content").alias("a"), F.min("content").over(Window.partitionBy("run").orderBy("content")).alias("b"))
+             .where("a != b"))
+    other = _met(known.select("text").mapInArrow(lambda batches: _listed(batches, closely=True), _CLOSELY))
+    compared = stage(known.join(other.withColumnRenamed("content", "kind"), "kind", "left_semi").dropDuplicates(["kind"])
+                     .select(F.col("content").alias("doc_id"), "text"), "compared-paragraphs")
+    joined = shingle_join(compared, round(100 * SIMILARITY)).select("doc_id", "component_id")
+    return connected_components(alike.union(joined)).withColumnRenamed("node", "content")
 
 
 def shared_paragraphs(documents: DataFrame) -> DataFrame:
