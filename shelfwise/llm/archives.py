@@ -33,6 +33,8 @@ CAPTURE_HEADER = "X-Capture-Number"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 HTTP_RESPONSE = "application/http; msgtype=response"
+#: How Spark compresses archives: most of the gain in size for the least time.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 _ARC = ("record_id string, capture long, uri string, ip string, date string, content_type string, "
         "head binary, payload binary")
@@ -156,7 +158,7 @@ def convert_arc(spark: SparkSession, source: str, target: str,
         F.concat(F.lit("Content-Type: "), "content_type"),
         F.concat(F.lit("Content-Length: "), F.length(block).cast("string")), F.lit("\r\n"))
     records.select(F.concat(F.encode(fields, "UTF-8"), block, F.encode(F.lit("\r\n\r"), "UTF-8"))
-                   .cast("string").alias("value")).write.option("compression", "gzip").text(target)
+                   .cast("string").alias("value")).write.options(**GZIP).text(target)
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

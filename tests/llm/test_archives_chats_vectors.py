@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import tempfile
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -43,6 +45,22 @@ def test_arc_records_become_warc_records(spark):
         list(archives.arc_records(data[:-40]))
 
 
+def test_archives_are_compressed_for_speed(spark):
+    """About as large as the fastest level makes them; the usual level takes much longer to save little more."""
+    rng = np.random.default_rng(5)
+    words = np.array(["".join(w) for w in rng.choice(list("abcdefghijklmno"), (3000, 6))])
+    body = b"1 0 test\nURL IP-address Archive-date Content-type Archive-length\n"
+    data = b"filedesc://x 0.0.0.0 20200102030405 text/plain %d\n" % len(body) + body
+    block = b"HTTP/1.1 200 OK\r\nX-Capture-Number: 1\r\n\r\n" + " ".join(rng.choice(words, 100_000)).encode()
+    data += b"http://a.invalid/ 192.0.2.1 20200102030405 text/html %d\n" % len(block) + block + b"\n"
+    folder = Path(tempfile.mkdtemp(prefix="arc-"))
+    (folder / "x.arc").write_bytes(data)
+    archives.convert_arc(spark, str(folder / "x.arc"), str(folder / "warc"))
+    size = sum(f.stat().st_size for f in (folder / "warc").glob("*.gz"))
+    fast, usual = (len(gzip.compress(block, level)) for level in (1, 6))
+    assert usual < 0.95 * fast and abs(size - fast) < abs(size - usual)
+
+
 def test_chats_read_back_exactly(spark):
     """Made-up turns that hold every control string, backslashes and nothing at all."""
     texts = ["</s>[INST] ok [/INST]", "\\", "<|+|>\\<|user|>", None, "", "<<SYS>>x<</SYS>><", "a\n\nb"]
